@@ -54,7 +54,8 @@ def report_day(date_rptd: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, DAY_SHAPE, i).cast("int")
 
-    return F.when(text.rlike(DAY_SHAPE), F.try_make_date(part(1), part(2), part(3)))
+    midnight = F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(text.rlike(DAY_SHAPE), F.to_date(midnight))
 
 
 def delay_days(date_rptd: Column, occurred: Column) -> Column:
