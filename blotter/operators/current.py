@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..schema import PORTAL_COLUMNS, RAW_COLUMNS
+from ..workspace import remove_own_folder
 
 EPOCH = "1970-01-01 00:00:00"
 
@@ -86,43 +87,64 @@ def merge_into_current(
 ) -> DataFrame:
     """Merge landed rows of batches not merged before into the table at ``path``.
 
-    The table is partitioned by a hash bucket of ``dr_no``; a merge rewrites
-    only the buckets its new rows touch. Merged batch ids are logged beside the
-    table after each merge, so merging the same batches again changes nothing.
-    Returns the table read back, without the bucket column.
+    Merged batch ids are logged beside the table after each merge, so merging
+    the same batches again changes nothing. Returns the table read back.
     """
-    table = f"{path}/table"
     log = f"{path}/merged_batches"
-    merged_batches = (
-        spark.read.parquet(log).select("batch_id") if _exists(spark, log) else None
-    )
+    merged_batches = spark.read.parquet(log).select("batch_id") if _exists(spark, log) else None
     new_rows = raw if merged_batches is None else raw.join(merged_batches, "batch_id", "left_anti")
     new_rows = new_rows.select(*RAW_COLUMNS)
-    new_batches = new_rows.select("batch_id").distinct()
-    new_latest = latest_versions(new_rows).withColumn("bucket", _bucket(buckets))
+    new_ids = [r.batch_id for r in new_rows.select("batch_id").distinct().collect()]
+    if new_ids:
+        upsert_latest(spark, latest_versions(new_rows), f"{path}/table", stamp=max(new_ids), buckets=buckets)
+        spark.createDataFrame([(b,) for b in new_ids], "batch_id long").write.mode("append").parquet(log)
+    return read_current(spark, f"{path}/table")
 
-    if not _exists(spark, table):
-        new_latest.write.mode("overwrite").partitionBy("bucket").parquet(table)
-    else:
-        touched = [r.bucket for r in new_latest.select("bucket").distinct().collect()]
-        if touched:
-            existing = spark.read.parquet(table).where(F.col("bucket").isin(touched))
-            merged = merge_versions(existing.drop("bucket"), new_latest.drop("bucket")).withColumn(
-                "bucket", _bucket(buckets)
-            )
-            # Stage the merged buckets first: a path cannot be overwritten
-            # while the same job still reads it.
-            staging = f"{path}/_staging/{uuid.uuid4().hex}"
-            merged.write.parquet(staging)
-            (
-                spark.read.parquet(staging).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket").parquet(table)
-            )
-    new_batches.write.mode("append").parquet(log)
+
+def read_current(spark: SparkSession, table: str) -> DataFrame:
+    """The current-records table without its bookkeeping columns."""
     return spark.read.parquet(table).select(*RAW_COLUMNS, "versions")
 
 
+def upsert_latest(
+    spark: SparkSession, latest: DataFrame, table: str, stamp: int, buckets: int = 64
+) -> None:
+    """Upsert current-shaped rows into the bucketed table at ``table``.
+
+    The table is partitioned by a hash bucket of ``dr_no``; only buckets the
+    new rows touch are rewritten, each stamped with ``stamp``. A bucket that
+    already carries ``stamp`` was rewritten by this same upsert before a
+    restart and is skipped, so replaying an upsert never counts versions twice.
+    """
+    incoming = latest.withColumn("bucket", _bucket(buckets))
+    if not _exists(spark, table):
+        incoming.withColumn("stamp", F.lit(stamp).cast("long")).write.mode("overwrite").partitionBy(
+            "bucket"
+        ).parquet(table)
+        return
+    touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    existing = spark.read.parquet(table).where(F.col("bucket").isin(touched))
+    done = [r.bucket for r in existing.where(F.col("stamp") == stamp).select("bucket").distinct().collect()]
+    todo = [b for b in touched if b not in set(done)]
+    if not todo:
+        return
+    merged = merge_versions(
+        existing.where(F.col("bucket").isin(todo)), incoming.where(F.col("bucket").isin(todo))
+    ).withColumn("bucket", _bucket(buckets)).withColumn("stamp", F.lit(stamp).cast("long"))
+    # Stage the merged buckets first: a path cannot be overwritten while the
+    # same job still reads it.
+    staging = f"{table}_staging/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    (
+        spark.read.parquet(staging).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket").parquet(table)
+    )
+    remove_own_folder(spark, staging)
+
+
 def duplicate_report_audit(raw: DataFrame) -> DataFrame:
     """Report numbers landed more than once and how their copies differ."""
     status_values = F.count_distinct(F.col("status"))

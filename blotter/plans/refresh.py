@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, current, fetch, reports
-from ..schema import CLEANED_COLUMNS, CLEANED_SCHEMA, REPORT_SCHEMAS
+from ..schema import CLEANED_COLUMNS, CLEANED_SCHEMA, REPORT_SCHEMAS, extended
 from ..sources import publish, storage, tables
 from ..workspace import output_path
 
@@ -166,7 +166,7 @@ def incremental_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ..operators.incremental import append_new_batches
 
     append_new_batches(spark, tables.incident_reports(spark, tables_dir), path, log)
-    schema = CLEANED_SCHEMA.add("batch_id", "long")
+    schema = extended(CLEANED_SCHEMA, ("batch_id", "long"))
     return storage.scan_partitioned(spark, path, schema)
 
 

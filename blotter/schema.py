@@ -153,3 +153,11 @@ REPORT_SCHEMAS = {
     ),
     "counts_by_weapon": "weapon_desc string, crime_count bigint",
 }
+
+
+def extended(schema: StructType, *fields: tuple[str, str]) -> StructType:
+    """A copy of ``schema`` with (name, type) fields appended; ``schema`` is unchanged."""
+    out = StructType(list(schema.fields))
+    for name, kind in fields:
+        out = out.add(name, kind)
+    return out

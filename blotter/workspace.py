@@ -52,3 +52,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = f"{work_root(spark)}/_lineage"
     spark.sparkContext.setCheckpointDir(target)
     return spark.sparkContext.getCheckpointDir()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created (never a caller-given path)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
