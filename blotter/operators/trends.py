@@ -141,16 +141,23 @@ def daily_count_anomalies(cleaned: DataFrame, trailing_days: int = 28, sigmas: f
         COUNT, F.coalesce(F.col(COUNT), F.lit(0).cast("long"))
     )
     prior = Window.partitionBy("area_name").orderBy("day").rowsBetween(-trailing_days, -1)
+    n = trailing_days
     stats = filled.select(
         "area_name", "day", COUNT,
         F.avg(COUNT).over(prior).alias("trailing_mean"),
         F.stddev_pop(COUNT).over(prior).alias("trailing_std"),
         F.count(F.lit(1)).over(prior).alias("n_prior"),
+        F.sum(COUNT).over(prior).alias("s"),
+        F.sum(F.col(COUNT) * F.col(COUNT)).over(prior).alias("q"),
     )
+    # count > mean + k * std, decided exactly on integer sums:
+    # n * count - S > 0 and (n * count - S)^2 > k^2 * (n * Q - S^2).
+    excess = F.lit(n) * F.col(COUNT) - F.col("s")
+    k2 = F.lit(int(sigmas * sigmas)) if float(sigmas * sigmas).is_integer() else F.lit(sigmas * sigmas)
+    spread = F.lit(n) * F.col("q") - F.col("s") * F.col("s")
     return stats.where(
-        (F.col("n_prior") == trailing_days)
-        & (F.col(COUNT) > F.col("trailing_mean") + F.lit(sigmas) * F.col("trailing_std"))
-    ).drop("n_prior")
+        (F.col("n_prior") == n) & (excess > 0) & (excess * excess > k2 * spread)
+    ).drop("n_prior", "s", "q")
 
 
 def clearance_rate_by_area(current: DataFrame) -> DataFrame:
