@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The joined day and time as they must read: yyyy-MM-dd HHmm.
-OCCURRENCE_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2})([0-9]{2})$"
+OCCURRENCE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{4}$"
 
 # A reported day after the suffix is cut: yyyy-MM-dd.
-DAY_SHAPE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def pad_time(time_occ: Column) -> Column:
@@ -35,27 +35,20 @@ def occurrence_text(date_occ: Column, time_occ: Column) -> Column:
 
 
 def occurrence_timestamp(date_occ: Column, time_occ: Column) -> Column:
-    """Occurrence as TIMESTAMP_NTZ, or NULL when the text is not a real minute."""
-    text = occurrence_text(date_occ, time_occ)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, OCCURRENCE_SHAPE, i).cast("int")
+    """Occurrence as TIMESTAMP_NTZ, or NULL when the text is not a real minute.
 
-    return F.when(
-        text.rlike(OCCURRENCE_SHAPE),
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
-    )
+    One regular expression checks the layout; the checked text is then cast
+    as 'yyyy-MM-dd HH:mm:00', which rejects impossible days, hours and minutes.
+    """
+    text = occurrence_text(date_occ, time_occ)
+    iso = F.concat(F.substring(text, 1, 13), F.lit(":"), F.substring(text, 14, 2), F.lit(":00"))
+    return F.when(text.rlike(OCCURRENCE_SHAPE), iso.try_cast("timestamp_ntz"))
 
 
 def report_day(date_rptd: Column) -> Column:
     """Reported day: date_rptd up to its first 'T' read exactly as yyyy-MM-dd."""
     text = strip_time_suffix(date_rptd)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, DAY_SHAPE, i).cast("int")
-
-    midnight = F.try_make_timestamp_ntz(part(1), part(2), part(3), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(text.rlike(DAY_SHAPE), F.to_date(midnight))
+    return F.when(text.rlike(DAY_SHAPE), text.try_cast("date"))
 
 
 def delay_days(date_rptd: Column, occurred: Column) -> Column:

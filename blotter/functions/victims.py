@@ -18,7 +18,7 @@ def parse_age(vict_age: Column) -> Column:
     '12.5' gives 12 and ' 25 ' gives 25; there is no range check, so 0 and
     negative ages are kept as they are.
     """
-    whole = F.regexp_extract(vict_age, AGE_SHAPE, 1)
+    whole = F.substring_index(F.trim(vict_age), ".", 1)
     return F.when(vict_age.rlike(AGE_SHAPE), whole.try_cast("int"))
 
 

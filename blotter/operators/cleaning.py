@@ -127,3 +127,16 @@ def first_n_records(raw: DataFrame, n: int = 1000) -> DataFrame:
     top = raw.orderBy(*landing_order()).limit(n)
     numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*landing_order())).cast("long"))
     return numbered.select("position", *raw.columns)
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate landed batches as UNION ALL, matching columns by name.
+
+    Duplicates stay; a column missing from a batch is NULL in its rows.
+    """
+    if not batches:
+        raise ValueError("union_batches needs at least one batch")
+    out = batches[0]
+    for batch in batches[1:]:
+        out = out.unionByName(batch, allowMissingColumns=True)
+    return out

@@ -103,3 +103,12 @@ def test_refresh_stops_at_a_failed_stage(spark, scratch, sf001):
     from blotter.workspace import output_path
 
     assert not os.path.exists(output_path(spark, f"{scratch}/tables", "refresh", "reports").replace("file:", ""))
+
+
+def test_union_batches_fills_missing_columns(spark):
+    from blotter.operators.cleaning import union_batches
+
+    a = spark.createDataFrame([("1", "knife"), ("2", None)], "dr_no string, weapon_desc string")
+    b = spark.createDataFrame([("2",), ("3",)], "dr_no string")
+    got = sorted(map(tuple, union_batches(a, b).collect()), key=str)
+    assert got == sorted([("1", "knife"), ("2", None), ("2", None), ("3", None)], key=str)
