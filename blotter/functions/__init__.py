@@ -4,6 +4,8 @@ from .geo import coordinate_class, exact_decimal, grid_cell, haversine_m
 from .labels import digits_as_int, is_arrest, normalize_label, normalize_location, status_code
 from .mocodes import mo_code_set
 from .occurrence import (
+    clock_micros,
+    hours_between,
     delay_days,
     occurrence_text,
     occurrence_timestamp,
@@ -14,7 +16,7 @@ from .occurrence import (
 from .victims import age_band, parse_age, victim_age_group
 
 __all__ = [
-    "age_band", "coordinate_class", "delay_days", "digits_as_int", "exact_decimal",
+    "age_band", "clock_micros", "coordinate_class", "hours_between", "delay_days", "digits_as_int", "exact_decimal",
     "grid_cell", "haversine_m", "is_arrest", "mo_code_set", "normalize_label",
     "normalize_location", "occurrence_text", "occurrence_timestamp", "pad_time",
     "parse_age", "report_day", "status_code", "strip_time_suffix", "victim_age_group",

@@ -54,3 +54,21 @@ def report_day(date_rptd: Column) -> Column:
 def delay_days(date_rptd: Column, occurred: Column) -> Column:
     """Whole days from the occurrence day to the reported day (may be negative)."""
     return F.datediff(report_day(date_rptd), F.to_date(occurred))
+
+
+def clock_micros(ts: Column) -> Column:
+    """Microseconds since 1970 of a TIMESTAMP_NTZ, from its clock fields.
+
+    Day number, hours, minutes and seconds of a clock time do not depend on a
+    time zone, so neither does the result (a zoned cast would merge or swap
+    clock times around daylight-saving changes).
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60
+    fraction = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + seconds.cast("long") * 1_000_000 + fraction
+
+
+def hours_between(later: Column, earlier: Column) -> Column:
+    """Hours from one clock time to another, as a double, independent of time zones."""
+    return (clock_micros(later) - clock_micros(earlier)) / F.lit(3_600_000_000.0)

@@ -16,25 +16,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions import clock_micros
 from ..schema import PORTAL_COLUMNS, RAW_COLUMNS
 from ..workspace import remove_own_folder
-
-EPOCH = "1970-01-01 00:00:00"
-
-
-def _micros(ts: Column) -> Column:
-    """Microseconds since 1970 of a TIMESTAMP_NTZ, independent of time zones."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), ts)
-
+from .sequences import with_previous
 
 def version_key() -> Column:
     """Struct whose least value is the current version of a report number."""
     fields = [
-        (-_micros(F.col("fetched_at"))).alias("k_time"),
+        (-clock_micros(F.col("fetched_at"))).alias("k_time"),
         (-F.col("batch_id")).alias("k_batch"),
         *[F.col(c) for c in PORTAL_COLUMNS],
         F.col("batch_id"),
@@ -165,14 +159,21 @@ def duplicate_report_audit(raw: DataFrame) -> DataFrame:
 
 
 def status_transitions(raw: DataFrame) -> DataFrame:
-    """Counts of case-status changes between successive landed versions."""
-    rows = raw.where(F.col("dr_no").isNotNull() & F.col("status").isNotNull()).select(
-        "dr_no", "fetched_at", "batch_id", "status"
+    """Counts of case-status changes between successive landed versions.
+
+    Exact repeats of (dr_no, fetched_at, batch_id, status) are merged first:
+    they sit next to each other in the order and change nothing. The ordered
+    scan is range-partitioned, so a report number landed very many times is
+    spread over many tasks.
+    """
+    rows = (
+        raw.where(F.col("dr_no").isNotNull() & F.col("status").isNotNull())
+        .select("dr_no", "fetched_at", "batch_id", "status")
+        .distinct()
     )
-    order = Window.partitionBy("dr_no").orderBy("fetched_at", "batch_id", "status")
-    steps = rows.withColumn("from_status", F.lag("status").over(order)).where(
-        F.col("from_status").isNotNull() & (F.col("from_status") != F.col("status"))
+    steps = with_previous(rows, "dr_no", ["fetched_at", "batch_id", "status"], ["status"]).where(
+        F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))
     )
-    return steps.groupBy("from_status", F.col("status").alias("to_status")).agg(
+    return steps.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("dr_no").alias("reports")
     )

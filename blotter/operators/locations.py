@@ -2,16 +2,26 @@
 
 A location is the address text with white-space runs collapsed, trimmed and
 upper-cased. Groupings by location use aggregates (partially combined before
-the shuffle) and joins back to the records; sequences within a location use a
-window ordered by occurrence time.
+the shuffle) and joins back to the records; sequences within a location use
+the range-partitioned ordered scans of :mod:`blotter.operators.sequences`, so
+one very busy address does not fall on a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import coordinate_class, haversine_m, normalize_label, normalize_location, occurrence_timestamp
+from ..functions import (
+    clock_micros,
+    coordinate_class,
+    haversine_m,
+    hours_between,
+    normalize_label,
+    normalize_location,
+    occurrence_timestamp,
+)
+from .sequences import fill_forward, with_previous
 
 
 def located(current: DataFrame) -> DataFrame:
@@ -42,22 +52,15 @@ def repeat_locations(current: DataFrame, min_incidents: int = 10) -> DataFrame:
     )
 
 
-def _hours_between(later, earlier):
-    return F.timestamp_diff("SECOND", earlier, later) / F.lit(3600.0)
-
-
 def location_gap_sequence(current: DataFrame) -> DataFrame:
     """For each record at a location, the hours since the previous record there."""
-    rows = located(current).where(F.col("location").isNotNull() & F.col("datetime_occurrence").isNotNull())
-    order = Window.partitionBy("location").orderBy("datetime_occurrence", "dr_no")
-    seq = rows.select(
-        "location", "dr_no", "datetime_occurrence",
-        F.lag("dr_no").over(order).alias("prev_dr_no"),
-        F.lag("datetime_occurrence").over(order).alias("prev_time"),
-    )
+    rows = located(current).where(
+        F.col("location").isNotNull() & F.col("datetime_occurrence").isNotNull()
+    ).select("location", "dr_no", "datetime_occurrence")
+    seq = with_previous(rows, "location", ["datetime_occurrence", "dr_no"], ["dr_no", "datetime_occurrence"])
     return seq.where(F.col("prev_dr_no").isNotNull()).select(
         "location", "dr_no", "datetime_occurrence", "prev_dr_no",
-        _hours_between(F.col("datetime_occurrence"), F.col("prev_time")).alias("gap_hours"),
+        hours_between(F.col("datetime_occurrence"), F.col("prev_datetime_occurrence")).alias("gap_hours"),
     )
 
 
@@ -88,11 +91,12 @@ def linked_incident_groups(current: DataFrame, max_hours: float = 24.0) -> DataF
     rows = located(current).where(F.col("location").isNotNull() & F.col("datetime_occurrence").isNotNull()).select(
         "dr_no", "location", "datetime_occurrence"
     )
-    order = Window.partitionBy("location").orderBy("datetime_occurrence", "dr_no")
-    gap = _hours_between(F.col("datetime_occurrence"), F.lag("datetime_occurrence").over(order))
-    marked = rows.withColumn("starts", F.when(gap.isNull() | (gap > max_hours), 1).otherwise(0))
-    runs = marked.withColumn(
-        "run", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    order = ["datetime_occurrence", "dr_no"]
+    seq = with_previous(rows, "location", order, ["datetime_occurrence"])
+    gap = hours_between(F.col("datetime_occurrence"), F.col("prev_datetime_occurrence"))
+    starts = F.col("prev_datetime_occurrence").isNull() | (gap > max_hours)
+    runs = fill_forward(
+        seq, "location", order, F.when(starts, F.struct("datetime_occurrence", "dr_no")), "run"
     )
     grouped = runs.groupBy("location", "run").agg(
         F.min("dr_no").alias("group_id"), F.count(F.lit(1)).alias("group_size")
@@ -127,10 +131,7 @@ def near_repeat_pairs(
             F.col("lat").cast("double").alias("la"), F.col("lon").cast("double").alias("lo"),
         )
         .withColumn("band", F.floor(F.col("la") / band_deg))
-        .withColumn(
-            "hour", F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                                     F.col("datetime_occurrence")) / F.lit(3600.0)
-        )
+        .withColumn("hour", clock_micros(F.col("datetime_occurrence")) / F.lit(3_600_000_000.0))
         .withColumn("tb", F.floor(F.col("hour") / max_hours))
     )
 

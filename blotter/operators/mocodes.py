@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import mo_code_set
+from ..workspace import ensure_checkpoint_dir
 from .joins import small_side
 
 
@@ -72,7 +73,8 @@ def frequent_itemsets_model(current: DataFrame, min_support: float = 0.01, min_c
     """
     from pyspark.ml.fpm import FPGrowth
 
-    records = coded_records(current).where(F.size("codes") > 0).select("codes")
+    ensure_checkpoint_dir(current.sparkSession)
+    records = coded_records(current).where(F.size("codes") > 0).select("codes").checkpoint(eager=True)
     n = records.count()
     model = FPGrowth(itemsCol="codes", minSupport=min_support, minConfidence=min_confidence).fit(records)
     return model, n

@@ -11,10 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import age_band, is_arrest, mo_code_set, normalize_label, occurrence_timestamp, parse_age
+from ..workspace import ensure_checkpoint_dir
 from .joins import small_side
 from .trends import offense_categories
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder, so the several passes of
+    a fit read it back instead of recomputing the current records each time."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def held_out(dr_no) -> F.Column:
     """Records kept for scoring: report numbers ending in 0 or 1."""
     return F.substring(dr_no, -1, 1).isin("0", "1")
@@ -70,8 +78,10 @@ def arrest_classifier(current: DataFrame) -> DataFrame:
     from pyspark.ml.feature import CountVectorizer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = record_features(current).where(F.col("status").isNotNull()).withColumn(
-        "label", is_arrest(F.col("status")).cast("double")
+    rows = cut_lineage(
+        record_features(current).where(F.col("status").isNotNull()).withColumn(
+            "label", is_arrest(F.col("status")).cast("double")
+        )
     )
     cats = ["area", "offence", "premis_desc", "weapon_desc", "vict_sex", "vict_descent",
             "age_band", "hour", "year"]
@@ -100,7 +110,7 @@ def offense_category_from_mocodes(current: DataFrame, codes: DataFrame) -> DataF
     from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer, VectorAssembler
 
     cats = small_side(offense_categories(codes))
-    rows = record_features(current).join(cats, "crm_cd_desc")
+    rows = cut_lineage(record_features(current).join(cats, "crm_cd_desc"))
     label = StringIndexer(inputCol="category", outputCol="label")
     stages, vecs = _categorical_stages(["premis_desc", "weapon_desc"])
     code_vec = CountVectorizer(inputCol="codes", outputCol="codes_vec", binary=True, minDF=2.0)
@@ -124,7 +134,7 @@ def monthly_count_forecast(cleaned: DataFrame, horizon: int = 6, history: int =
     """
     rows = cleaned.where(F.col("year").isNotNull() & F.col("area_name").isNotNull())
     idx = F.col("year") * 12 + F.col("month") - 1
-    counts = rows.groupBy("area_name", idx.alias("t")).agg(F.count(F.lit(1)).alias("y"))
+    counts = cut_lineage(rows.groupBy("area_name", idx.alias("t")).agg(F.count(F.lit(1)).alias("y")))
     last_t = counts.agg(F.max("t")).first()[0]
     if last_t is None:
         return cleaned.sparkSession.createDataFrame(
