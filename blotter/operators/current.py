@@ -106,15 +106,20 @@ def upsert_latest(
     """Upsert current-shaped rows into the bucketed table at ``table``.
 
     The table is partitioned by a hash bucket of ``dr_no``; only buckets the
-    new rows touch are rewritten, each stamped with ``stamp``. A bucket that
+    new rows touch are rewritten, each stamped with ``stamp``. Writes are
+    rebalanced on the bucket, so adaptive execution sizes the files of each
+    bucket (splitting a large bucket over several tasks) instead of every
+    task writing a small file into every bucket. A bucket that
     already carries ``stamp`` was rewritten by this same upsert before a
     restart and is skipped, so replaying an upsert never counts versions twice.
     """
     incoming = latest.withColumn("bucket", _bucket(buckets))
     if not _exists(spark, table):
-        incoming.withColumn("stamp", F.lit(stamp).cast("long")).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(table)
+        (
+            incoming.withColumn("stamp", F.lit(stamp).cast("long"))
+            .hint("rebalance", "bucket")
+            .write.mode("overwrite").partitionBy("bucket").parquet(table)
+        )
         return
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
     if not touched:
@@ -130,7 +135,7 @@ def upsert_latest(
     # Stage the merged buckets first: a path cannot be overwritten while the
     # same job still reads it.
     staging = f"{table}_staging/{uuid.uuid4().hex}"
-    merged.write.parquet(staging)
+    merged.hint("rebalance", "bucket").write.parquet(staging)
     (
         spark.read.parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -33,10 +33,15 @@ def work_root(spark: SparkSession) -> str:
     return checkpoint.rstrip("/") + "/blotter"
 
 
+# Version of the layout and meaning of the written tables; a new version
+# writes to new folders, so tables written by older code are never read.
+LAYOUT_VERSION = 1
+
+
 def dataset_root(spark: SparkSession, tables_dir: str) -> str:
     """Folder for tables derived from one input folder, so inputs never mix."""
     tag = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/{tag}"
+    return f"{work_root(spark)}/v{LAYOUT_VERSION}/{tag}"
 
 
 def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
