@@ -246,6 +246,181 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT dr_no) AS
 ) AS steps WHERE from_status IS NOT NULL AND from_status <> to_status GROUP BY ALL
 """
 
+# Current records with the cleaned-style columns several analyses use.
+CURRENT_ROWS_CTE = "WITH cur AS (" + UPSERT_LATEST_INCIDENTS_SQL + r"""),
+cur_x AS (
+  SELECT *,
+    nullif(upper(trim(regexp_replace(location, '[ \t\xa0]+', ' ', 'g'), ' ')), '') AS loc,
+    trim(upper(crm_cd_desc), ' ') AS desc_clean,
+    trim(upper(area_name), ' ') AS area_clean,
+    CASE WHEN regexp_matches(split_part(date_occ, 'T', 1) || ' ' || lpad(time_occ, 4, '0'),
+                             '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{4}$')
+         THEN try_strptime(split_part(date_occ, 'T', 1) || ' ' || lpad(time_occ, 4, '0'), '%Y-%m-%d %H%M')
+    END AS ts
+  FROM cur
+)
+"""
+
+NEAR_DUPLICATE_REPORTS_SQL = CURRENT_ROWS_CTE + """
+, keyed AS (SELECT dr_no, loc, ts, desc_clean FROM cur_x
+            WHERE loc IS NOT NULL AND ts IS NOT NULL AND desc_clean IS NOT NULL),
+groups AS (SELECT loc, ts, desc_clean, min(dr_no) AS group_id, count(*) AS group_size
+           FROM keyed GROUP BY ALL HAVING count(DISTINCT dr_no) >= 2)
+SELECT dr_no, group_id, group_size FROM keyed JOIN groups USING (loc, ts, desc_clean)
+"""
+
+REPEAT_LOCATIONS_SQL = CURRENT_ROWS_CTE + """
+SELECT loc AS location, count(*) AS incidents, count(DISTINCT desc_clean) AS offenses,
+       min(ts) AS first_occurrence, max(ts) AS last_occurrence
+FROM cur_x WHERE loc IS NOT NULL GROUP BY loc HAVING count(*) >= 10
+"""
+
+CLEARANCE_RATE_BY_AREA_SQL = CURRENT_ROWS_CTE + """
+SELECT area_clean AS area_name, CAST(year(ts) AS INTEGER) AS year, count(*) AS records,
+       count(*) FILTER (WHERE upper(trim(status, ' ')) IN ('AR', 'AJ')) AS arrests,
+       arrests / records AS arrest_rate
+FROM cur_x WHERE date_occ IS NOT NULL AND time_occ IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
+"""
+
+# Coordinates: readable decimal text, classed in a fixed order of checks.
+COORD_CLASS_EXPR = r"""CASE
+    WHEN lat IS NULL OR lon IS NULL THEN 'missing'
+    WHEN NOT regexp_matches(lat, '^-?[0-9]+(\.[0-9]+)?$') OR NOT regexp_matches(lon, '^-?[0-9]+(\.[0-9]+)?$')
+      THEN 'malformed'
+    WHEN CAST(lat AS DECIMAL(38, 18)) = 0 AND CAST(lon AS DECIMAL(38, 18)) = 0 THEN 'zero'
+    WHEN abs(CAST(lat AS DECIMAL(38, 18))) > 90 OR abs(CAST(lon AS DECIMAL(38, 18))) > 180 THEN 'out_of_range'
+    ELSE 'valid' END"""
+
+COORDINATE_VALIDITY_SQL = CLEANED_ROWS_CTE + f"""
+SELECT area_name, {COORD_CLASS_EXPR} AS coord_class, count(*) AS rows FROM cleaned GROUP BY ALL
+"""
+
+GRID_CELL_DENSITY_SQL = CLEANED_ROWS_CTE + f"""
+SELECT CAST(floor(CAST(lat AS DECIMAL(38, 18)) * 100) AS INTEGER) AS cell_lat,
+       CAST(floor(CAST(lon AS DECIMAL(38, 18)) * 100) AS INTEGER) AS cell_lon,
+       count(*) AS crime_count, CAST(count(DISTINCT area_name) AS INTEGER) AS areas
+FROM cleaned WHERE {COORD_CLASS_EXPR} = 'valid' GROUP BY ALL
+"""
+
+HOTSPOT_CELLS_PER_MONTH_SQL = CLEANED_ROWS_CTE + f"""
+, cells AS (
+  SELECT year, month, CAST(floor(CAST(lat AS DECIMAL(38, 18)) * 100) AS INTEGER) AS cell_lat,
+         CAST(floor(CAST(lon AS DECIMAL(38, 18)) * 100) AS INTEGER) AS cell_lon, count(*) AS crime_count
+  FROM cleaned WHERE {COORD_CLASS_EXPR} = 'valid' AND year IS NOT NULL GROUP BY ALL)
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY year, month ORDER BY crime_count DESC) AS INTEGER) AS cell_rank
+  FROM cells) AS r
+WHERE cell_rank <= 10
+"""
+
+MO_CODE_FREQUENCIES_SQL = CURRENT_ROWS_CTE + """
+, codes AS (
+  SELECT dr_no, list_distinct(list_transform(
+           list_filter(string_split_regex(coalesce(mocodes, ''), ' +'), lambda t: regexp_matches(t, '^[0-9]{1,4}$')),
+           lambda t: CAST(t AS INTEGER))) AS codes
+  FROM cur_x),
+coded AS (SELECT * FROM codes WHERE len(codes) > 0),
+counts AS (SELECT mo_cd, count(*) AS records FROM (SELECT unnest(codes) AS mo_cd FROM coded) AS u GROUP BY mo_cd)
+SELECT c.mo_cd, m.mo_desc, c.records, c.records / (SELECT count(*) FROM coded) AS share
+FROM counts AS c LEFT JOIN mo_codes AS m USING (mo_cd)
+"""
+
+OFFENSE_CODE_MISMATCHES_SQL = """
+SELECT crm_cd, crm_cd_desc, reason, count(*) AS rows FROM (
+  SELECT r.crm_cd, trim(upper(r.crm_cd_desc), ' ') AS crm_cd_desc,
+    CASE WHEN NOT coalesce(regexp_matches(r.crm_cd, '^[0-9]{1,9}$'), false) THEN 'missing_code'
+         WHEN o.crm_cd IS NULL THEN 'unknown_code'
+         WHEN r.crm_cd_desc IS NULL OR trim(upper(r.crm_cd_desc), ' ') <> o.crm_cd_desc THEN 'description_differs'
+    END AS reason
+  FROM incident_reports AS r
+  LEFT JOIN offense_codes AS o
+    ON CASE WHEN regexp_matches(r.crm_cd, '^[0-9]{1,9}$') THEN CAST(r.crm_cd AS INTEGER) END = o.crm_cd
+) AS t WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+AREA_CODE_MISMATCHES_SQL = """
+SELECT area, area_name, reason, count(*) AS rows FROM (
+  SELECT r.area, trim(upper(r.area_name), ' ') AS area_name,
+    CASE WHEN NOT coalesce(regexp_matches(r.area, '^[0-9]{1,9}$'), false) THEN 'missing_code'
+         WHEN p.area_code IS NULL THEN 'unknown_code'
+         WHEN r.area_name IS NULL OR trim(upper(r.area_name), ' ') <> upper(p.area_name) THEN 'name_differs'
+    END AS reason
+  FROM incident_reports AS r
+  LEFT JOIN police_areas AS p
+    ON CASE WHEN regexp_matches(r.area, '^[0-9]{1,9}$') THEN CAST(r.area AS INTEGER) END = p.area_code
+) AS t WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+COLUMN_QUALITY_PROFILE_SQL = r"""
+WITH portal AS (SELECT * EXCLUDE (batch_id, fetched_at) FROM incident_reports)
+SELECT column_name, count(*) AS total_rows,
+  count(*) FILTER (WHERE value IS NULL) AS null_count,
+  count(*) FILTER (WHERE regexp_matches(value, '^[ \t\xa0]*$')) AS blank_count,
+  count(DISTINCT value) AS distinct_count,
+  CAST(max(length(value)) AS INTEGER) AS max_chars,
+  count(*) FILTER (WHERE starts_with(value, ' ') OR ends_with(value, ' ')) AS untrimmed_count
+FROM portal UNPIVOT INCLUDE NULLS (value FOR column_name IN (
+  dr_no, date_rptd, date_occ, time_occ, area, area_name, rpt_dist_no, crm_cd, crm_cd_desc, mocodes,
+  vict_age, vict_sex, vict_descent, premis_cd, premis_desc, weapon_used_cd, weapon_desc, status,
+  status_desc, location, cross_street, lat, lon))
+GROUP BY column_name
+"""
+
+VICTIM_PROFILE_ROLLUP_SQL = CLEANED_ROWS_CTE + f"""
+SELECT vict_sex, vict_descent, victim_age_group,
+       CAST(3 - bit_count(CAST(GROUPING(vict_sex, vict_descent, victim_age_group) AS INTEGER)) AS INTEGER) AS level,
+       count(*) AS crime_count
+FROM (SELECT vict_sex, vict_descent, {AGE_GROUP_EXPR} AS victim_age_group FROM cleaned) AS v
+GROUP BY ROLLUP (vict_sex, vict_descent, victim_age_group)
+"""
+
+DELAYED_ROWS_CTE = CLEANED_ROWS_CTE + r"""
+, delayed AS (
+  SELECT *,
+    CAST(CASE WHEN regexp_matches(split_part(date_rptd, 'T', 1), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+              THEN try_strptime(split_part(date_rptd, 'T', 1), '%Y-%m-%d') END AS DATE)
+      - CAST(datetime_occurrence AS DATE) AS delay_days
+  FROM cleaned)
+"""
+
+LATE_REPORT_SHARE_SQL = DELAYED_ROWS_CTE + """
+SELECT year, month, count(*) AS rows, count(delay_days) AS with_delay,
+  count(*) FILTER (WHERE delay_days >= 30) AS late_30, count(*) FILTER (WHERE delay_days >= 365) AS late_365,
+  count(*) FILTER (WHERE delay_days < 0) AS negative,
+  CASE WHEN with_delay > 0 THEN late_30 / with_delay END AS late_30_share
+FROM delayed WHERE year IS NOT NULL GROUP BY ALL
+"""
+
+REPORT_DELAY_BY_AREA_SQL = DELAYED_ROWS_CTE + """
+SELECT area_name, count(*) AS reports, CAST(min(delay_days) AS INTEGER) AS min_days,
+  CAST(max(delay_days) AS INTEGER) AS max_days, avg(delay_days) AS mean_days,
+  CAST(quantile_disc(delay_days, 0.5) AS INTEGER) AS median_days,
+  CAST(quantile_disc(delay_days, 0.9) AS INTEGER) AS p90_days
+FROM delayed WHERE delay_days IS NOT NULL GROUP BY ALL
+"""
+
+ROLLING_12_MONTH_COUNTS_SQL = CLEANED_ROWS_CTE + """
+, counts AS (SELECT year * 12 + month - 1 AS idx, count(*) AS n FROM cleaned WHERE year IS NOT NULL GROUP BY ALL),
+months AS (SELECT range AS idx FROM range((SELECT min(idx) FROM counts), (SELECT max(idx) FROM counts) + 1)),
+filled AS (SELECT m.idx, coalesce(c.n, 0) AS crime_count FROM months AS m LEFT JOIN counts AS c USING (idx))
+SELECT CAST(idx // 12 AS INTEGER) AS year, CAST(idx % 12 + 1 AS INTEGER) AS month, crime_count,
+  sum(crime_count) OVER (ORDER BY idx ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) AS rolling_12,
+  CAST(least(12, idx - (SELECT min(idx) FROM counts) + 1) AS INTEGER) AS months_covered
+FROM filled
+"""
+
+FIRST_N_RECORDS_SQL = """
+SELECT row_number() OVER (ORDER BY fetched_at, batch_id, dr_no NULLS FIRST, date_rptd NULLS FIRST,
+    date_occ NULLS FIRST, time_occ NULLS FIRST, area NULLS FIRST, area_name NULLS FIRST,
+    rpt_dist_no NULLS FIRST, crm_cd NULLS FIRST, crm_cd_desc NULLS FIRST, mocodes NULLS FIRST,
+    vict_age NULLS FIRST, vict_sex NULLS FIRST, vict_descent NULLS FIRST, premis_cd NULLS FIRST,
+    premis_desc NULLS FIRST, weapon_used_cd NULLS FIRST, weapon_desc NULLS FIRST, status NULLS FIRST,
+    status_desc NULLS FIRST, location NULLS FIRST, cross_street NULLS FIRST, lat NULLS FIRST,
+    lon NULLS FIRST) AS position, *
+FROM incident_reports
+ORDER BY position LIMIT 1000
+"""
+
 # Every reference query, by the name of the job it checks.
 REFERENCE_SQL = {
     "clean_incidents": CLEAN_INCIDENTS_SQL,
@@ -275,4 +450,19 @@ REFERENCE_SQL = {
     "duplicate_report_audit": DUPLICATE_REPORT_AUDIT_SQL,
     "upsert_latest_incidents": UPSERT_LATEST_INCIDENTS_SQL,
     "status_transitions": STATUS_TRANSITIONS_SQL,
+    "near_duplicate_reports": NEAR_DUPLICATE_REPORTS_SQL,
+    "repeat_locations": REPEAT_LOCATIONS_SQL,
+    "clearance_rate_by_area": CLEARANCE_RATE_BY_AREA_SQL,
+    "coordinate_validity": COORDINATE_VALIDITY_SQL,
+    "grid_cell_density": GRID_CELL_DENSITY_SQL,
+    "hotspot_cells_per_month": HOTSPOT_CELLS_PER_MONTH_SQL,
+    "mo_code_frequencies": MO_CODE_FREQUENCIES_SQL,
+    "offense_code_mismatches": OFFENSE_CODE_MISMATCHES_SQL,
+    "area_code_mismatches": AREA_CODE_MISMATCHES_SQL,
+    "column_quality_profile": COLUMN_QUALITY_PROFILE_SQL,
+    "victim_profile_rollup": VICTIM_PROFILE_ROLLUP_SQL,
+    "late_report_share": LATE_REPORT_SHARE_SQL,
+    "report_delay_by_area": REPORT_DELAY_BY_AREA_SQL,
+    "rolling_12_month_counts": ROLLING_12_MONTH_COUNTS_SQL,
+    "first_n_records": FIRST_N_RECORDS_SQL,
 }
