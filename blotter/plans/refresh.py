@@ -146,11 +146,17 @@ def landed_record_schema():
 
 
 def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Set aside raw rows that fail a cleaning check, in a table beside the cleaned one."""
+    """Set aside raw rows that fail a cleaning check, in a table beside the cleaned one.
+
+    The count of each reason is written beside it (``quarantine_reasons``),
+    computed from the stored quarantine table rather than from the raw rows.
+    """
     path = output_path(spark, tables_dir, "quarantine")
     quarantined = cleaning.quarantine_invalid_records(tables.incident_reports(spark, tables_dir))
     quarantined.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    cleaning.reason_counts(stored).write.mode("overwrite").parquet(output_path(spark, tables_dir, "quarantine_reasons"))
+    return stored
 
 
 def upsert_latest_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

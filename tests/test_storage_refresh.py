@@ -112,3 +112,15 @@ def test_union_batches_fills_missing_columns(spark):
     b = spark.createDataFrame([("2",), ("3",)], "dr_no string")
     got = sorted(map(tuple, union_batches(a, b).collect()), key=str)
     assert got == sorted([("1", "knife"), ("2", None), ("2", None), ("3", None)], key=str)
+
+
+def test_quarantine_reports_reason_counts(spark, sf001):
+    from blotter.workspace import output_path
+
+    stored = refresh.quarantine_invalid_records(spark, sf001)
+    counts = {r.reason: r["count"] for r in spark.read.parquet(output_path(spark, sf001, "quarantine_reasons")).collect()}
+    want = {}
+    for r in stored.collect():
+        for reason in r.reasons:
+            want[reason] = want.get(reason, 0) + 1
+    assert counts == want and "bad_occurrence_time" in counts
