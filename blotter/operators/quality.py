@@ -131,3 +131,17 @@ def report_delay_by_area(cleaned_with_rptd: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_days)").cast("int").alias("median_days"),
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY delay_days)").cast("int").alias("p90_days"),
     )
+
+
+def report_latency_trend(cleaned_with_rptd: DataFrame) -> DataFrame:
+    """Per area and month of occurrence: delays recorded and their median and 90th percentile.
+
+    Shows whether incidents are reported later over time. The percentiles are
+    exact, as in :func:`report_delay_by_area`.
+    """
+    delays = with_delay(cleaned_with_rptd).where(F.col("delay_days").isNotNull() & F.col("year").isNotNull())
+    return delays.groupBy("area_name", "year", "month").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY delay_days)").cast("int").alias("median_days"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY delay_days)").cast("int").alias("p90_days"),
+    )

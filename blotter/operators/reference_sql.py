@@ -399,6 +399,13 @@ SELECT area_name, count(*) AS reports, CAST(min(delay_days) AS INTEGER) AS min_d
 FROM delayed WHERE delay_days IS NOT NULL GROUP BY ALL
 """
 
+REPORT_LATENCY_TREND_SQL = DELAYED_ROWS_CTE + """
+SELECT area_name, year, month, count(*) AS reports,
+  CAST(quantile_disc(delay_days, 0.5) AS INTEGER) AS median_days,
+  CAST(quantile_disc(delay_days, 0.9) AS INTEGER) AS p90_days
+FROM delayed WHERE delay_days IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+"""
+
 ROLLING_12_MONTH_COUNTS_SQL = CLEANED_ROWS_CTE + """
 , counts AS (SELECT year * 12 + month - 1 AS idx, count(*) AS n FROM cleaned WHERE year IS NOT NULL GROUP BY ALL),
 months AS (SELECT range AS idx FROM range((SELECT min(idx) FROM counts), (SELECT max(idx) FROM counts) + 1)),
@@ -464,5 +471,6 @@ REFERENCE_SQL = {
     "late_report_share": LATE_REPORT_SHARE_SQL,
     "report_delay_by_area": REPORT_DELAY_BY_AREA_SQL,
     "rolling_12_month_counts": ROLLING_12_MONTH_COUNTS_SQL,
+    "report_latency_trend": REPORT_LATENCY_TREND_SQL,
     "first_n_records": FIRST_N_RECORDS_SQL,
 }

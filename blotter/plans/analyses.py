@@ -123,22 +123,32 @@ def area_code_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Cleaned-row analyses
 
 def coordinate_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per area and coordinate class."""
     return quality.coordinate_validity(_cleaned(spark, tables_dir))
 
 
 def late_report_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of occurrence, how many incidents were reported 30 or 365 days late."""
     return quality.late_report_share(_cleaned(spark, tables_dir, keep=["date_rptd"]))
 
 
 def report_delay_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area: extremes, mean, median and 90th percentile of the reporting delay."""
     return quality.report_delay_by_area(_cleaned(spark, tables_dir, keep=["date_rptd"]))
 
 
+def report_latency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly median and 90th-percentile reporting delay per area."""
+    return quality.report_latency_trend(_cleaned(spark, tables_dir, keep=["date_rptd"]))
+
+
 def approx_report_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the reporting delay per area."""
     return approx.approx_report_delay_quantiles(_cleaned(spark, tables_dir, keep=["date_rptd"]))
 
 
 def approx_victim_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate deciles of victim ages of 1 or more, per victim sex."""
     return approx.approx_victim_age_quantiles(_cleaned(spark, tables_dir))
 
 
@@ -151,157 +161,195 @@ def stratified_incident_sample(spark: SparkSession, tables_dir: str, seed: int =
 
 
 def monthly_trend_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per police area and calendar month (NULL area and period included)."""
     return trends.monthly_trend_by_area(_cleaned(spark, tables_dir))
 
 
 def monthly_trend_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents per offence category and month; unmatched descriptions are 'UNCODED'."""
     return trends.monthly_trend_by_category(_cleaned(spark, tables_dir), tables.offense_codes(spark, tables_dir))
 
 
 def year_over_year_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and year: the count, the previous year's count and the change in percent."""
     return trends.year_over_year_by_area(_cleaned(spark, tables_dir))
 
 
 def rolling_12_month_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar month in the observed range: its count and the trailing 12-month total."""
     return trends.rolling_12_month_counts(_cleaned(spark, tables_dir))
 
 
 def month_pivot_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per year with the twelve monthly counts side by side and the total."""
     return trends.month_pivot_by_year(_cleaned(spark, tables_dir))
 
 
 def year_to_date_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and month: its count and the running total since January."""
     return trends.year_to_date_counts(_cleaned(spark, tables_dir))
 
 
 def area_rank_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas ranked by count within each year (ties share a rank), with their share."""
     return trends.area_rank_per_year(_cleaned(spark, tables_dir))
 
 
 def weapon_involvement_by_area_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and year, the share of incidents with a recorded weapon."""
     return trends.weapon_involvement_by_area_year(_cleaned(spark, tables_dir))
 
 
 def daily_count_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Area-days whose count exceeds the mean plus ``sigmas`` deviations of the prior weeks."""
     return trends.daily_count_anomalies(_cleaned(spark, tables_dir))
 
 
 def monthly_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next ``horizon`` monthly counts per area from a least-squares trend."""
     return models.monthly_count_forecast(_cleaned(spark, tables_dir))
 
 
 def hour_of_day_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and shares per hour 0-23 of the recorded clock time."""
     return profiles.hour_of_day_profile(spark, _cleaned(spark, tables_dir))
 
 
 def weekday_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts for every weekday (1 = Monday … 7 = Sunday) and hour, zeros included."""
     return profiles.weekday_hour_matrix(spark, _cleaned(spark, tables_dir))
 
 
 def day_of_month_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per day of month 1-31 and how many observed months have that day."""
     return profiles.day_of_month_profile(spark, _cleaned(spark, tables_dir))
 
 
 def weapon_by_type_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per offence and weapon, with the weapon's share within the offence."""
     return profiles.weapon_by_type_matrix(_cleaned(spark, tables_dir))
 
 
 def victim_profile_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Victim profile counts with subtotals per sex and descent, per sex, and overall."""
     return profiles.victim_profile_rollup(_cleaned(spark, tables_dir))
 
 
 def victim_age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per victim sex and single year of age (NULL for unreadable ages)."""
     return profiles.victim_age_histogram(_cleaned(spark, tables_dir))
 
 
 def premises_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per premises type and hour, with the hour's share within the premises."""
     return profiles.premises_by_hour(_cleaned(spark, tables_dir))
 
 
 def type_share_within_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per area and offence, the area's total and the offence's share of it."""
     return profiles.type_share_within_area(_cleaned(spark, tables_dir))
 
 
 def top_types_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` most frequent offences of each area; ties at the cut are kept."""
     return profiles.top_types_per_area(_cleaned(spark, tables_dir))
 
 
 def bureau_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per bureau and month; areas missing from the list are 'UNMATCHED'."""
     return profiles.bureau_monthly_counts(_cleaned(spark, tables_dir), tables.police_areas(spark, tables_dir))
 
 
 def district_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts per raw reporting district and year, marking districts absent from the area list."""
     kept = _cleaned(spark, tables_dir, keep=["rpt_dist_no"])
     return profiles.district_counts(kept, tables.police_areas(spark, tables_dir))
 
 
 def grid_cell_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents and distinct areas per 0.01-degree grid cell."""
     return spatial.grid_cell_density(_cleaned(spark, tables_dir))
 
 
 def hotspot_cells_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` busiest cells of each month; ties at the cut are kept."""
     return spatial.hotspot_cells_per_month(_cleaned(spark, tables_dir))
 
 
 def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k spatial hotspots per police area: centre and number of incidents."""
     return spatial.hotspot_clusters(_cleaned(spark, tables_dir))
 
 
 # Current-record analyses
 
 def clearance_rate_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and year, the share of current case records closed by an arrest."""
     return trends.clearance_rate_by_area(current_records(spark, tables_dir))
 
 
 def approx_distinct_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct street locations per area and year of the current records."""
     return approx.approx_distinct_locations(current_records(spark, tables_dir))
 
 
 def approx_heavy_hitter_mocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the codes held by at least ``min_share`` of that year's coded records."""
     return approx.heavy_hitter_mocodes(current_records(spark, tables_dir))
 
 
 def repeat_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations with at least ``min_incidents`` current records, their span and offences."""
     return locations.repeat_locations(current_records(spark, tables_dir))
 
 
 def location_gap_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each record at a location, the hours since the previous record there."""
     return locations.location_gap_sequence(current_records(spark, tables_dir))
 
 
 def near_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different report numbers with the same location, occurrence time and offence."""
     return locations.near_duplicate_reports(current_records(spark, tables_dir))
 
 
 def linked_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of records at one location linked by occurrences at most ``max_hours`` apart."""
     return locations.linked_incident_groups(current_records(spark, tables_dir))
 
 
 def near_repeat_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of ``offence`` records within ``max_metres`` and ``max_hours`` of each other."""
     return locations.near_repeat_pairs(current_records(spark, tables_dir))
 
 
 def mo_code_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many current records hold each code, and their share of coded records."""
     return mocodes.mo_code_frequencies(current_records(spark, tables_dir), tables.mo_codes(spark, tables_dir))
 
 
 def mo_code_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records holding each pair of distinct codes, and the pair's Jaccard index."""
     return mocodes.mo_code_pairs(current_records(spark, tables_dir))
 
 
 def frequent_mo_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code sets held together by at least ceil(min_support * N) coded records."""
     return mocodes.frequent_mo_itemsets(current_records(spark, tables_dir))
 
 
 def mo_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules antecedent → one code with confidence at least ``min_confidence``."""
     return mocodes.mo_association_rules(current_records(spark, tables_dir))
 
 
 def arrest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that a case ends in an arrest, learned from its other fields."""
     return models.arrest_classifier(current_records(spark, tables_dir))
 
 
 def offense_category_from_mocodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offence category predicted from modus-operandi codes, premises and weapon."""
     return models.offense_category_from_mocodes(
         current_records(spark, tables_dir), tables.offense_codes(spark, tables_dir)
     )

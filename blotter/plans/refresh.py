@@ -133,6 +133,7 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_record_schema():
+    """Schema of a landed snapshot line: provenance and the record's 13 fields."""
     from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
     from ..schema import RECORD_SCHEMA

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations
 
 import pandas as pd
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions import mo_code_set, normalize_label, normalize_location, occurrence_timestamp
-from blotter.operators import approx, locations, mocodes, spatial
+from blotter.operators import spatial
 from blotter.plans import analyses, refresh
 
 
