@@ -252,3 +252,32 @@ def test_forecast_shape(spark, sf001):
     per_area = Counter(r.area_name for r in fc)
     assert per_area and set(per_area.values()) == {6}
     assert all(r.forecast >= 0 for r in fc)
+
+
+def _within_rank_bounds(values, p, v):
+    n = len(values)
+    at_most = sum(1 for x in values if x <= v)
+    at_least = sum(1 for x in values if x >= v)
+    return v in set(values) and at_most >= (p - 0.01) * n and at_least >= (1 - p - 0.01) * n
+
+
+def test_approximate_quantiles_meet_rank_bounds(spark, sf001, cleaned_pd):
+    from blotter.functions import parse_age
+
+    ages = refresh.cleaned_rows(spark, sf001).select("vict_sex", parse_age(F.col("vict_age")).alias("age")).where(
+        F.col("age") >= 1
+    ).toPandas()
+    for r in analyses.approx_victim_age_quantiles(spark, sf001).collect():
+        values = list(ages[ages.vict_sex == r.vict_sex].age)
+        assert r.ages == len(values)
+        for i, v in enumerate(r.deciles):
+            assert _within_rank_bounds(values, round(0.1 * (i + 1), 1), v)
+    df = cleaned_pd.copy()
+    rpt = pd.to_datetime(df.date_rptd.str.split("T").str[0], format="%Y-%m-%d", errors="coerce")
+    df["delay"] = (rpt - pd.to_datetime(df.datetime_occurrence).dt.normalize()).dt.days
+    df = df.dropna(subset=["delay"])
+    df["area"] = df.area_name.fillna("(none)")
+    for r in analyses.approx_report_delay_quantiles(spark, sf001).collect():
+        values = [int(x) for x in df[df.area == (r.area_name if r.area_name is not None else "(none)")].delay]
+        for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _within_rank_bounds(values, p, v)
