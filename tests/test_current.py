@@ -116,14 +116,14 @@ def test_duplicate_audit_and_transitions(spark):
 
 
 def test_latest_version_ignores_session_time_zone(spark):
-    # 02:30 does not exist on 2021-03-14 in Los Angeles; a zoned cast would tie it with 03:30.
+    # 02:30 does not exist on 2021-03-14 in New York; a zoned cast would tie it with 03:30.
     rows = [
         {"dr_no": "Z", "status": "IC", "batch_id": 7, "fetched_at": dt.datetime(2021, 3, 14, 2, 30)},
         {"dr_no": "Z", "status": "AA", "batch_id": 1, "fetched_at": dt.datetime(2021, 3, 14, 3, 30)},
         {"dr_no": "Y", "status": "IC", "batch_id": 1, "fetched_at": dt.datetime(2021, 1, 1, 0, 0, 0, 1)},
         {"dr_no": "Y", "status": "AA", "batch_id": 2, "fetched_at": dt.datetime(2021, 1, 1, 0, 0, 0, 0)},
     ]
-    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
         got = {r.dr_no: r.status for r in current.latest_versions(raw_frame(spark, rows)).collect()}
     finally:

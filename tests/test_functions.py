@@ -40,7 +40,7 @@ OCCURRENCE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("tz", ["UTC", "America/Los_Angeles"])
+@pytest.mark.parametrize("tz", ["UTC", "America/New_York"])
 def test_occurrence_timestamp(spark, tz):
     spark.conf.set("spark.sql.session.timeZone", tz)
     df = spark.createDataFrame([(d, t) for d, t, _ in OCCURRENCE_CASES], "d string, t string")
