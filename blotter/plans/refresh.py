@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, current, fetch, reports
-from ..schema import CLEANED_COLUMNS, CLEANED_SCHEMA, REPORT_SCHEMAS, extended
+from ..schema import CLEANED_COLUMNS, CLEANED_SCHEMA, FETCH_WINDOW, REPORT_SCHEMAS, extended
 from ..sources import publish, storage, tables
 from ..workspace import output_path
 
@@ -88,18 +88,15 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh in one application: fetch, land, clean, report, publish.
 
-    The records are those the latest complete fetch run delivered, with those
-    of every run it resumed. Each stage runs only after the one before it has
+    The records come from the live portal when ``blotter.portal.url`` is set
+    (see :func:`fetched_records`); otherwise they are those the latest
+    complete stored fetch run delivered, with those of every run it resumed.
+    Each stage runs only after the one before it has
     succeeded; an exception stops the refresh before anything later is
     written. Returns one row per report: report, row_count, crime_count_total.
     """
-    runs = tables.fetch_runs(spark, tables_dir)
-    pages = tables.fetch_pages(spark, tables_dir)
-    chain = fetch.run_chain(runs)
-    delivered = fetch.delivered_records(runs.join(chain, "run_id", "left_semi"), pages)
-
     landing = output_path(spark, tables_dir, "refresh", "raw_snapshot")
-    storage.land_raw(delivered.select("run_id", "page_id", "position", "record"), landing)
+    storage.land_raw(fetched_records(spark, tables_dir), landing)
 
     raw = storage.scan_json(spark, landing, landed_record_schema()).select("record.*")
     cleaned_path = output_path(spark, tables_dir, "refresh", "cleaned")
@@ -132,6 +129,39 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def fetched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records to land, with their provenance and JSON text (column ``record``).
+
+    With ``blotter.portal.url`` set, the portal is read through the paged
+    source, taking ``blotter.portal.page_size``, ``blotter.portal.where``,
+    ``blotter.portal.max_rows``, ``blotter.portal.parallelism`` and
+    ``blotter.portal.pause`` from the session. Otherwise the stored fetch is
+    replayed: the latest complete run and the runs it resumed.
+    """
+    url = spark.conf.get("blotter.portal.url", None)
+    if url:
+        from ..sources import portal
+
+        def setting(name, default=None):
+            return spark.conf.get(f"blotter.portal.{name}", default)
+
+        window = f"date_occ >= '{FETCH_WINDOW[0]}T00:00:00' AND date_occ <= '{FETCH_WINDOW[1]}T23:59:59'"
+        fetched = portal.read_portal(
+            spark, url,
+            page_size=setting("page_size", "1000"),
+            where=setting("where", window),
+            max_rows=setting("max_rows", "2000000"),
+            parallelism=setting("parallelism", "4"),
+            pause=setting("pause", "0.5"),
+        )
+        return fetched.select("page_offset", "position", "record")
+    runs = tables.fetch_runs(spark, tables_dir)
+    pages = tables.fetch_pages(spark, tables_dir)
+    chain = fetch.run_chain(runs)
+    delivered = fetch.delivered_records(runs.join(chain, "run_id", "left_semi"), pages)
+    return delivered.select("run_id", "page_id", "position", "record")
+
+
 def landed_record_schema():
     """Schema of a landed snapshot line: provenance and the record's 13 fields."""
     from pyspark.sql.types import IntegerType, LongType, StructField, StructType

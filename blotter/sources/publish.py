@@ -67,9 +67,11 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, target: Publis
     location = f"{target.location or spark.conf.get('spark.sql.warehouse.dir')}/{table}"
     df.write.mode("overwrite").parquet(location)
     qualified = f"`{target.catalog_database}`.`{table}`"
+    # The entry is an external table: dropping it keeps the files, and the new
+    # entry always points at the location just written.
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{target.catalog_database}`")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {qualified}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
 
 
 def read_published(spark: SparkSession, table: str, target: PublishTarget) -> DataFrame:

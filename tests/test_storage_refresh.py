@@ -124,3 +124,28 @@ def test_quarantine_reports_reason_counts(spark, sf001):
         for reason in r.reasons:
             want[reason] = want.get(reason, 0) + 1
     assert counts == want and "bad_occurrence_time" in counts
+
+
+def test_refresh_all_from_the_portal_source(spark, scratch, sf001):
+    # Made-up portal pages stored as files stand in for the live portal.
+    os.makedirs(f"{scratch}/pages")
+    records = [
+        {"dr_no": str(i), "date_occ": f"2022-0{1 + i % 9}-01T00:00:00.000", "time_occ": 1200 + i % 50,
+         "area_name": f"Area {i % 3}", "extra": {"k": i}}
+        for i in range(25)
+    ]
+    for n, offset in enumerate(range(0, 25, 10)):
+        write_text(f"{scratch}/pages/page_{offset}.json", json.dumps(records[offset:offset + 10]))
+    write_text(f"{scratch}/pages/page_30.json", "[]")
+    spark.conf.set("blotter.portal.url", f"file://{scratch}/pages/page_{{offset}}.json")
+    spark.conf.set("blotter.portal.page_size", "10")
+    spark.conf.set("blotter.portal.pause", "0")
+    try:
+        summary = {r.report: r for r in refresh.refresh_all(spark, f"{scratch}/tables").collect()}
+    finally:
+        for key in ("url", "page_size", "pause"):
+            spark.conf.unset(f"blotter.portal.{key}")
+    assert {r.crime_count_total for r in summary.values()} == {25}
+    assert summary["counts_by_area"].row_count == 3
+    published = spark.table("`incident_reports`.`counts_by_area`")
+    assert published.count() == 3 and published.agg(F.sum("crime_count")).first()[0] == 25
