@@ -7,6 +7,7 @@ writes what it produces below the session's work folder (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +66,12 @@ counts_by_weapon = report_job("counts_by_weapon")
 victim_profile = report_job("victim_profile")
 
 
+# Cleaned columns the dashboard reports group by.
+REPORT_INPUT_COLUMNS = [
+    "year", "month", "crm_cd_desc", "area_name", "weapon_desc", "vict_sex", "vict_descent", "vict_age",
+]
+
+
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the five dashboard reports, then publish each to a database table.
 
@@ -72,12 +79,18 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     :class:`blotter.sources.publish.PublishTarget`). Returns, per table read
     back after publishing, its row count and the sum of its counts.
     """
-    cleaned = cleaned_rows(spark, tables_dir)
+    # The five reports read the same few cleaned columns: keep them in executor
+    # memory (spilling to disk, recomputed from lineage if lost) for the five
+    # aggregations instead of cleaning the landed rows five times.
+    cleaned = cleaned_rows(spark, tables_dir).select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     stored = {}
-    for name in reports.PUBLISHED_REPORTS:
-        path = output_path(spark, tables_dir, "reports", name)
-        storage.write_report(reports.REPORTS[name][0](cleaned), path)
-        stored[name] = path
+    try:
+        for name in reports.PUBLISHED_REPORTS:
+            path = output_path(spark, tables_dir, "reports", name)
+            storage.write_report(reports.REPORTS[name][0](cleaned), path)
+            stored[name] = path
+    finally:
+        cleaned.unpersist()
     target = publish.PublishTarget.from_conf(spark, output_path(spark, tables_dir, "published"))
     return publish.publish_reports(
         spark, stored, target,
