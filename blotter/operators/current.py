@@ -20,10 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..functions import clock_micros
+from ..functions import clock_micros, hours_between
 from ..schema import PORTAL_COLUMNS, RAW_COLUMNS
 from ..workspace import remove_own_folder
-from .sequences import with_previous
+from .sequences import fill_forward, with_previous
 
 def version_key() -> Column:
     """Struct whose least value is the current version of a report number."""
@@ -182,3 +182,32 @@ def status_transitions(raw: DataFrame) -> DataFrame:
     return steps.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("dr_no").alias("reports")
     )
+
+
+def status_dwell_time(raw: DataFrame) -> DataFrame:
+    """How long cases stay in a status before it changes, per status left.
+
+    For each report number, its landed versions are ordered as in
+    :func:`status_transitions`; a status holds from the first landing that
+    shows it until the landing that shows a different one. One row per status
+    left at least once: changes (how often it was left), median_days and
+    p90_days (exact percentiles of the days it held, from fetched_at).
+    """
+    order = ["fetched_at", "batch_id", "status"]
+    rows = (
+        raw.where(F.col("dr_no").isNotNull() & F.col("status").isNotNull())
+        .select("dr_no", "fetched_at", "batch_id", "status")
+        .distinct()
+    )
+    seq = with_previous(rows, "dr_no", order, ["status"])
+    begins = F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status"))
+    held = fill_forward(seq, "dr_no", order, F.when(begins, F.col("fetched_at")), "held_since")
+    steps = with_previous(held.drop("prev_status"), "dr_no", order, ["status", "held_since"]).where(
+        F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))
+    )
+    days = hours_between(F.col("fetched_at"), F.col("prev_held_since")) / F.lit(24.0)
+    return steps.select(F.col("prev_status").alias("status"), days.alias("days")).groupBy("status").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").alias("median_days"),
+        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days)").alias("p90_days"),
+    )

@@ -101,6 +101,11 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.status_transitions(tables.incident_reports(spark, tables_dir))
 
 
+def status_dwell_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long cases stay in each status before it changes."""
+    return current.status_dwell_time(tables.incident_reports(spark, tables_dir))
+
+
 def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, blank, distinct, longest and untrimmed values of each portal column."""
     return quality.column_quality_profile(tables.incident_reports(spark, tables_dir))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pandas as pd
@@ -281,3 +281,26 @@ def test_approximate_quantiles_meet_rank_bounds(spark, sf001, cleaned_pd):
         values = [int(x) for x in df[df.area == (r.area_name if r.area_name is not None else "(none)")].delay]
         for p, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             assert _within_rank_bounds(values, p, v)
+
+
+def test_status_dwell_time_matches_python(spark, sf001):
+    from blotter.sources import tables
+
+    raw = tables.incident_reports(spark, sf001).where("dr_no IS NOT NULL AND status IS NOT NULL")
+    rows = sorted({(r.dr_no, r.fetched_at, r.batch_id, r.status) for r in raw.select("dr_no", "fetched_at", "batch_id", "status").collect()})
+    held = defaultdict(list)
+    last = {}
+    for dr, t, b, st in rows:
+        prev = last.get(dr)
+        if prev is None or prev[0] != st:
+            if prev is not None:
+                held[prev[0]].append((t - prev[1]).total_seconds() / 86400)
+            last[dr] = (st, t)
+    got = {r.status: r for r in analyses.status_dwell_time(spark, sf001).collect()}
+    assert set(got) == set(held)
+    for st, days in held.items():
+        d = sorted(days)
+        def q(p):
+            return next(v for i, v in enumerate(d) if (i + 1) >= p * len(d) - 1e-9)
+        assert got[st].changes == len(d)
+        assert abs(got[st].median_days - q(0.5)) < 1e-6 and abs(got[st].p90_days - q(0.9)) < 1e-6
