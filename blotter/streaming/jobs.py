@@ -1,7 +1,8 @@
 """Streaming jobs over the landed incident table.
 
 Each job streams ``incident_reports`` Parquet files from the landing folder
-``tables_dir`` until no file is left (an available-now trigger), keeps its
+``tables_dir`` until no file is left (an available-now trigger, in
+micro-batches of ``blotter.stream.max_files_per_trigger`` files when set), keeps its
 checkpoint and sink below the session's work folder, and returns the sink
 read back. Running a job again resumes from its checkpoint: files already
 processed are not read again.
@@ -26,8 +27,10 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
     return f"{base}/sink", f"{base}/checkpoint"
 
 
-def _source(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    return streams.landed_stream(spark, tables_dir, LANDED_FILES, max_files)
+def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files as a stream; ``blotter.stream.max_files_per_trigger`` sizes micro-batches."""
+    max_files = spark.conf.get("blotter.stream.max_files_per_trigger", None)
+    return streams.landed_stream(spark, tables_dir, LANDED_FILES, int(max_files) if max_files else None)
 
 
 def stream_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
