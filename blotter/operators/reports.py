@@ -89,3 +89,34 @@ def report_order(name: str, report: DataFrame) -> DataFrame:
     """Re-apply a report's stated row order (for example after reading it back)."""
     _, keys, chronological = REPORTS[name]
     return sort_chronological(report, keys) if chronological else sort_by_count(report, keys)
+
+
+def reports_in_one_pass(cleaned: DataFrame, names=None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Several named reports from one scan and one shuffle, using grouping sets.
+
+    Returns the combined aggregate (one row per group of every report, tagged
+    with ``grouping_id``) and, per name, the report cut from it in its stated
+    order. The combined aggregate holds only groups, so callers may persist it
+    while they store the reports.
+    """
+    names = list(names or REPORTS)
+    keys = {
+        "monthly_trend": ["year", "month"], "yearly_trend": ["year"],
+        "counts_by_type": ["crm_cd_desc"], "counts_by_area": ["area_name"],
+        "victim_profile": VICTIM_KEYS, "counts_by_weapon": ["weapon_desc"],
+    }
+    all_keys = list(dict.fromkeys(k for n in names for k in keys[n]))
+    rows = with_age_group(cleaned) if "victim_profile" in names else cleaned
+    combined = rows.groupingSets([keys[n] for n in names], *all_keys).agg(
+        F.count(F.lit(1)).alias(COUNT), F.grouping_id().alias("gid")
+    )
+
+    def gid(cols):
+        # grouping_id sets bit (n - 1 - i) for every key i left out of the set.
+        return sum(1 << (len(all_keys) - 1 - i) for i, k in enumerate(all_keys) if k not in cols)
+
+    cut = {}
+    for n in names:
+        part = combined.where(F.col("gid") == gid(keys[n])).select(*keys[n], COUNT)
+        cut[n] = report_order(n, part)
+    return combined, cut

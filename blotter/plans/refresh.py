@@ -66,12 +66,6 @@ counts_by_weapon = report_job("counts_by_weapon")
 victim_profile = report_job("victim_profile")
 
 
-# Cleaned columns the dashboard reports group by.
-REPORT_INPUT_COLUMNS = [
-    "year", "month", "crm_cd_desc", "area_name", "weapon_desc", "vict_sex", "vict_descent", "vict_age",
-]
-
-
 def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the five dashboard reports, then publish each to a database table.
 
@@ -79,18 +73,18 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     :class:`blotter.sources.publish.PublishTarget`). Returns, per table read
     back after publishing, its row count and the sum of its counts.
     """
-    # The five reports read the same few cleaned columns: keep them in executor
-    # memory (spilling to disk, recomputed from lineage if lost) for the five
-    # aggregations instead of cleaning the landed rows five times.
-    cleaned = cleaned_rows(spark, tables_dir).select(*REPORT_INPUT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    # The five reports come from one scan and one shuffle (grouping sets); only
+    # their combined groups are kept in memory while each report is stored.
+    combined, cut = reports.reports_in_one_pass(cleaned_rows(spark, tables_dir), reports.PUBLISHED_REPORTS)
+    combined.persist(StorageLevel.MEMORY_AND_DISK)
     stored = {}
     try:
         for name in reports.PUBLISHED_REPORTS:
             path = output_path(spark, tables_dir, "reports", name)
-            storage.write_report(reports.REPORTS[name][0](cleaned), path)
+            storage.write_report(cut[name], path)
             stored[name] = path
     finally:
-        cleaned.unpersist()
+        combined.unpersist()
     target = publish.PublishTarget.from_conf(spark, output_path(spark, tables_dir, "published"))
     return publish.publish_reports(
         spark, stored, target,
@@ -116,11 +110,16 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     storage.write_partitioned(cleaning.clean_incidents(raw), cleaned_path)
     cleaned = storage.scan_partitioned(spark, cleaned_path)
 
+    combined, cut = reports.reports_in_one_pass(cleaned)
+    combined.persist(StorageLevel.MEMORY_AND_DISK)
     stored = {}
-    for name in reports.REPORTS:
-        path = output_path(spark, tables_dir, "refresh", "reports", name)
-        storage.write_report(reports.REPORTS[name][0](cleaned), path)
-        stored[name] = path
+    try:
+        for name in reports.REPORTS:
+            path = output_path(spark, tables_dir, "refresh", "reports", name)
+            storage.write_report(cut[name], path)
+            stored[name] = path
+    finally:
+        combined.unpersist()
 
     target = publish.PublishTarget.from_conf(spark, output_path(spark, tables_dir, "refresh", "published"))
     publish.publish_reports(

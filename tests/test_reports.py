@@ -83,3 +83,10 @@ def test_cleaned_table_round_trip(spark, sf001):
     assert cleaned.columns[-3:] == ["datetime_occurrence", "year", "month"]
     assert cleaned.count() == refresh.cleaned_rows(spark, sf001).count()
     assert cleaned.where(F.col("year").isNull()).count() > 0
+
+
+def test_reports_in_one_pass_equal_separate_reports(spark, odd):
+    cleaned = refresh.cleaned_rows(spark, odd)
+    _, cut = reports.reports_in_one_pass(cleaned)
+    for name, (builder, _, _) in reports.REPORTS.items():
+        assert [tuple(r) for r in cut[name].collect()] == [tuple(r) for r in builder(cleaned).collect()], name
