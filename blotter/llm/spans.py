@@ -72,11 +72,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """Hashes any span of a byte array in constant time after one pass over it."""
+    """Hashes any span of an array of bytes or 64-bit hashes in constant time after one pass over it."""
 
     def __init__(self, data: np.ndarray):
+        codes = _BYTE_CODES[data] if data.dtype == np.uint8 else data
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * powers(_BASE, len(data)), out=self.sums[1:])
+        np.cumsum(codes * powers(_BASE, len(data)), out=self.sums[1:])
         self.back = powers(_INVERSE, len(data) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
