@@ -60,10 +60,16 @@ def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, kinds[k]) for c, (_, k) in zip(columns, fields)], [n for n, _ in fields])
 
 
-def _deal(found: Spans, buckets: int) -> pa.RecordBatch:
+def repeated(found: Spans) -> np.ndarray:
+    """Marks every span whose key occurs more than once."""
+    _, which, counts = np.unique(found.keys, return_inverse=True, return_counts=True)
+    return counts[which] > 1
+
+
+def _deal(found: Spans, buckets: int, all_of_them: bool) -> pa.RecordBatch:
     """One row per bucket of firsts to compare elsewhere, and one of repeats settled here."""
     later = not_first(found)
-    settled, firsts = found.take(later), found.take(~later)
+    settled, firsts = found.take(repeated(found) if all_of_them else later), found.take(~later)
     to = ((firsts.keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(to, kind="stable")
     parts = np.split(order, np.searchsorted(to[order], np.arange(1, buckets)))
@@ -100,10 +106,10 @@ def repeated_ranges(docs: DataFrame, find: Callable[[spans.Chunk], tuple], all_o
                 held.append(Spans(keys, doc_ids[chunk.first_row + rows], starts, ends))
                 size += len(chunk.data)
                 if size >= TEXTS_AT_ONCE:
-                    yield _deal(together(held), buckets)
+                    yield _deal(together(held), buckets, all_of_them)
                     held, size = [], 0
         if held:
-            yield _deal(together(held), buckets)
+            yield _deal(together(held), buckets, all_of_them)
 
     def compare(table: pa.Table) -> pa.Table:
         parts, found = [], []
@@ -116,8 +122,8 @@ def repeated_ranges(docs: DataFrame, find: Callable[[spans.Chunk], tuple], all_o
                 found.append(place)
         if parts:
             firsts = together(parts)
-            later = not_first(firsts)
-            found.append(tuple(firsts.take(later))[1:])
+            again = repeated(firsts) if all_of_them else not_first(firsts)
+            found.append(tuple(firsts.take(again))[1:])
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.Table.from_batches([_rows(ranges_by_document(*columns), RANGES)])
 
