@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -137,7 +137,7 @@ def _search(chunk: spans.Chunk, pieces: Pieces, share: float) -> list[list[tuple
 
 def _matcher(pieces: Pieces, share: float) -> callable:
     @pandas_udf("array<struct<item_id:long,edits:int,end:long>>")
-    def leaks(texts: pd.Series) -> pd.Series:
+    def found(texts: pd.Series) -> pd.Series:
         column = pc.utf8_lower(pa.array(texts, pa.large_string(), from_pandas=True))
         out: list[list] = []
         for chunk in spans.chunks(column):
@@ -145,36 +145,35 @@ def _matcher(pieces: Pieces, share: float) -> callable:
             out += [[{"item_id": i, "edits": e, "end": end} for i, e, end in row] for row in own]
         return pd.Series(out, dtype=object)
 
-    return leaks
+    return found
 
 
-def with_leaks(docs: DataFrame, items: DataFrame, text: str = "text", share: float = EDIT_SHARE) -> DataFrame:
-    """`docs` with `leaks`: the items found in each text, with edits needed and where each ends.
+def leaks(items: DataFrame, text: str = "text", share: float = EDIT_SHARE) -> Column:
+    """The items found in a text column, with the edits needed and where each ends.
 
     Case and the amount of white space don't matter. Each item is reported once per document, at its
-    closest match. Null texts and null or short items match nothing; items with a null id are reported
+    closest match. Null texts and null or short items match nothing; an item with a null id is reported
     with that id. Documents stay where they are: nothing is shuffled.
     """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
-    parts = []
+    parts = [F.array().cast("array<struct<item_id:long,edits:int,end:long>>")]
     for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block) if blocks > 1 else items
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         rows = own.select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").collect()
         pieces = cut_items([(r[0], r[1]) for r in rows], share)
         if pieces:
             parts.append(_matcher(pieces, share)(F.col(text)))
-    none = F.array().cast("array<struct<item_id:long,edits:int,end:long>>")
-    return docs.withColumn("leaks", F.concat(*parts) if parts else none)
+    return F.concat(*parts)
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Only the documents in which no item is found."""
-    return with_leaks(docs, items).where(F.size("leaks") == 0).drop("leaks")
+    """Only the documents in which no item is found, with all their columns."""
+    return docs.where(F.size(leaks(items)) == 0)
 
 
 def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the edits between them."""
     docs = read_corpus(spark, tables_dir).select("doc_id", "text")
-    found = with_leaks(docs, read_corpus(spark, tables_dir, "benchmark"))
-    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+    found = docs.select("doc_id", F.explode(leaks(read_corpus(spark, tables_dir, "benchmark"))).alias("leak"))
+    return found.select("doc_id", "leak.*")

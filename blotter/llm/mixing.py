@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from .corpus import read_corpus
 
-LEVELS = ("domain", "lang", "source")
 #: Steps of the first, coarse look for the end of a leaf's prefix.
 STEPS = 4096
 
@@ -68,16 +67,16 @@ def _order(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), F.col("doc_id"), F.octet_length("text"))
 
 
-def mix(docs: DataFrame, tokens: Column, weights: dict[str, dict[str, float]], budget: int | None = None,
-        levels: tuple[str, ...] = LEVELS, epochs: int = 2, seed: int = 5) -> DataFrame:
-    """The documents to train on: `docs` with `epoch`, repeated once for each epoch it is part of.
+def mix(docs: DataFrame, tokens: Column, levels: dict[str, Column], weights: dict[str, dict[str, float]],
+        budget: int | None = None, epochs: int = 2, seed: int = 5) -> DataFrame:
+    """The documents to train on: `docs`, repeated once for each epoch that a document is part of.
 
     `budget` is in tokens as `tokens` counts them; by default as many as there are. A null in a level
     is a value of its own, a null count is 0. Documents of a leaf without tokens come once. Repeated
     rows share one place in the order and are taken together. A leaf's prefix ends with the last
     document that fits its budget.
     """
-    leaf = F.concat_ws("\u001f", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in levels])
+    leaf = F.concat_ws("\u001f", *[F.coalesce(c.cast("string"), F.lit("\u0000")) for c in levels.values()])
     light = docs.select(leaf.alias("_leaf"), _order(seed).alias("_place"), F.coalesce(tokens.cast("long"), F.lit(0)).alias("_tokens"))
     step = F.floor((F.shiftright("_place", 1).cast("double") / 2.0**62 + 1) / 2 * STEPS)
     steps = light.groupBy("_leaf", step.alias("_step")).agg(F.sum("_tokens").alias("n")).persist()
@@ -88,7 +87,7 @@ def mix(docs: DataFrame, tokens: Column, weights: dict[str, dict[str, float]], b
     for name, n in held.items():
         merged[paths[name]] += n
     total = sum(held.values())
-    budgets = leaf_budgets(dict(merged), total if budget is None else budget, weights, levels, epochs)
+    budgets = leaf_budgets(dict(merged), total if budget is None else budget, weights, tuple(levels), epochs)
     rows = []
     for name, n in held.items():
         own = budgets[paths[name]] * (n / merged[paths[name]] if merged[paths[name]] else 0)
@@ -114,8 +113,7 @@ def mix(docs: DataFrame, tokens: Column, weights: dict[str, dict[str, float]], b
     times = F.col("_whole") + extra.cast("int")
     return (
         chosen.withColumn("_times", times).where(F.col("_times") > 0)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-        .drop("_leaf", "_place", "_whole", "_cut", "_last", "_times")
+        .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
     )
 
 
@@ -132,12 +130,11 @@ def word_count(text: str = "text") -> Column:
 
 def mix_corpus(docs: DataFrame) -> DataFrame:
     """Documents mixed to the target weights by length class, language and source."""
-    domain = F.when(F.col("_words") >= LONG_FORM_WORDS, "long").otherwise("short")
-    counted = docs.withColumn("_words", word_count()).withColumn("domain", domain)
-    return mix(counted, F.col("_words"), TARGETS).withColumnRenamed("_words", "n_words")
+    domain = F.when(word_count() >= LONG_FORM_WORDS, "long").otherwise("short")
+    return mix(docs, word_count(), {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}, TARGETS)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The mixture drawn from the documents: one row per document and epoch."""
+    """The mixture drawn from the documents: one row for each time a document is taken."""
     mixed = mix_corpus(read_corpus(spark, tables_dir))
-    return mixed.select("doc_id", "domain", "lang", "source", "epoch", "n_words")
+    return mixed.select("doc_id", "lang", "source", word_count().alias("n_words"))

@@ -186,6 +186,11 @@ def with_quality(docs: DataFrame, model: Model, text: str = "text", least_chance
     }).drop("_chances")
 
 
+def good_documents(docs: DataFrame, model: Model, text: str = "text", least_chance: float = 0.5) -> DataFrame:
+    """Only the documents that reach the highest grade with at least `least_chance`, with all their columns."""
+    return docs.where(F.element_at(grade(model)(text), -1) >= least_chance)
+
+
 def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with a rating: 0 for toxic ones, 1 for other poor ones, 2 for good ones."""
     ratings = labels.select(
