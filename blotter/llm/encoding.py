@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,7 @@ class TextEncoder:
         self.added = [t["content"].encode() for t in settings.get("added_tokens", [])]
         self.known: dict[int, bytes] = {}
         self.alphabet = _byte_alphabet()
+        self.space = chr(self.alphabet[0x20])
 
     def __call__(self, texts: pa.Array):
         """Yields, for runs of rows: the first row, the ids of all its texts, and their counts."""
@@ -65,8 +67,10 @@ class TextEncoder:
         data = chunk.data
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(chunk.rows, np.int64)
-        cuts = self._outside_added_tokens(data.tobytes(), _safe_cuts(data))
-        starts = np.union1d(cuts, chunk.bounds[:-1][np.diff(chunk.bounds) > 0])
+        begins = np.zeros(len(data) + 1, bool)
+        begins[self._outside_added_tokens(data.tobytes(), _safe_cuts(data))] = True
+        begins[chunk.bounds] = True
+        starts = np.flatnonzero(begins[:-1])
         ends = np.append(starts[1:], len(data))
         keys = spans.SpanHasher(data)(starts, ends)
         distinct, sample, which = np.unique(keys, return_index=True, return_inverse=True)
@@ -102,10 +106,10 @@ class TextEncoder:
     def _encode_piece(self, piece: bytes) -> bytes:
         text = piece.decode()
         word = text[1:] if text[0] == " " else text
-        if word.isalpha() and word.isascii():
+        if word.isalpha() and max(word) < "\u0250":
             # One word for sure, so the merges alone decide.
-            tokens = self.tokenizer.model.tokenize(piece.decode("latin-1").translate(self.alphabet))
-            return np.array([t.id for t in tokens], np.uint32).tobytes()
+            form = text.replace(" ", self.space) if text.isascii() else piece.decode("latin-1").translate(self.alphabet)
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(form)]).tobytes()
         return self._whole(piece).tobytes()
 
 

@@ -55,7 +55,7 @@ def features(raw: spans.Chunk, lower: spans.Chunk) -> tuple[np.ndarray, np.ndarr
     begin = hasher(starts, np.minimum(ends, starts + PREFIX)) + np.uint64(1)
     once = np.concatenate([words, begin[ends - starts > PREFIX]])
     once_docs = np.concatenate([docs, docs[ends - starts > PREFIX]])
-    keys = np.unique((once_docs.astype(np.uint64) << np.uint64(18)) | (once >> np.uint64(46)))
+    keys = spans.distinct((once_docs.astype(np.uint64) << np.uint64(18)) | (once >> np.uint64(46)))
     doc, bucket = (keys >> np.uint64(18)).astype(np.int64), (keys & np.uint64(BUCKETS - 1)).astype(np.int64)
 
     tokens, token_ends, token_docs = spans.runs(_VISIBLE[raw.data], raw.bounds)

@@ -62,7 +62,7 @@ def sentence_runs(chunk: spans.Chunk, least_sentences: int = LEAST_SENTENCES, le
     low, high = low[whole], high[whole]
     same = docs[low] == docs[high]
     low, high = low[same], high[same]
-    pairs = np.unique(low * max(1, len(docs)) + high)
+    pairs = spans.distinct(low * max(1, len(docs)) + high)
     low, high = pairs // max(1, len(docs)), pairs % max(1, len(docs))
     keys = spans.SpanHasher(words)(first[low], after[high])
     # Sentences are counted from the start of their own document.

@@ -71,6 +71,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    keep = np.ones(len(values), bool)
+    keep[1:] = values[1:] != values[:-1]
+    return values[keep]
+
+
 class SpanHasher:
     """Hashes any span of an array of bytes or 64-bit hashes in constant time after one pass over it."""
 
