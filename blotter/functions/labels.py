@@ -39,4 +39,4 @@ def is_arrest(status: Column, arrest_codes=("AR", "AJ")) -> Column:
 
 def digits_as_int(c: Column, max_digits: int = 9) -> Column:
     """1 to ``max_digits`` ASCII digits read as an integer; anything else NULL."""
-    return F.when(c.rlike(f"^[0-9]{{1,{max_digits}}}$"), c.try_cast("int"))
+    return F.when(c.rlike(rf"^[0-9]{{1,{max_digits}}}\z"), c.try_cast("int"))

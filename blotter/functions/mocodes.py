@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A code token: 1 to 4 ASCII digits.
-CODE_TOKEN = "^[0-9]{1,4}$"
+CODE_TOKEN = r"^[0-9]{1,4}\z"
 
 
 def mo_code_set(mocodes: Column) -> Column:

@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The joined day and time as they must read: yyyy-MM-dd HHmm.
-OCCURRENCE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{4}$"
+OCCURRENCE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{4}\z"
 
 # A reported day after the suffix is cut: yyyy-MM-dd.
-DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def pad_time(time_occ: Column) -> Column:

@@ -9,7 +9,7 @@ from ..schema import AGE_BANDS, SENIOR_BAND, UNKNOWN_BAND
 
 # Age text: optional spaces, optional sign, digits, optional '.' and digits,
 # optional spaces. The signed whole part is the age.
-AGE_SHAPE = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+AGE_SHAPE = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 
 
 def parse_age(vict_age: Column) -> Column:

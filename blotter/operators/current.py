@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ..functions import clock_micros, hours_between
 from ..schema import PORTAL_COLUMNS, RAW_COLUMNS
-from ..workspace import remove_own_folder
+from ..workspace import ensure_checkpoint_dir, remove_own_folder
 from .sequences import fill_forward, with_previous
 
 def version_key() -> Column:
@@ -57,8 +57,12 @@ def merge_versions(current: DataFrame, incoming: DataFrame) -> DataFrame:
     :func:`latest_versions` gives over all landed rows behind both, whatever
     order the rows arrived in.
     """
-    both = current.select(*RAW_COLUMNS, "versions").unionByName(incoming.select(*RAW_COLUMNS, "versions"))
-    best = both.groupBy("dr_no").agg(
+    return fold_versions(current.select(*RAW_COLUMNS, "versions").unionByName(incoming.select(*RAW_COLUMNS, "versions")))
+
+
+def fold_versions(tables: DataFrame) -> DataFrame:
+    """The latest version of each report number among current-shaped rows, with all their versions counted."""
+    best = tables.groupBy("dr_no").agg(
         F.min(version_key()).alias("v"), F.sum("versions").cast("long").alias("versions")
     )
     return best.select(*[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS], "versions")
@@ -76,23 +80,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_into_current(
-    spark: SparkSession, raw: DataFrame, path: str, buckets: int = 64
-) -> DataFrame:
-    """Merge landed rows of batches not merged before into the table at ``path``.
+def merge_into_current(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Bring the table at ``path`` up to date with the landed rows and return the current records.
 
-    Merged batch ids are logged beside the table after each merge, so merging
-    the same batches again changes nothing. Returns the table read back.
+    The table keeps one delta per landed batch: the batch's latest version of each
+    report, and a mark made from the batch's rows. Only batches that are new or
+    whose mark changed are written, each replacing its own delta whole, so a
+    run that stops anywhere can be repeated. Deltas are merged when read.
     """
-    log = f"{path}/merged_batches"
-    merged_batches = spark.read.parquet(log).select("batch_id") if _exists(spark, log) else None
-    new_rows = raw if merged_batches is None else raw.join(merged_batches, "batch_id", "left_anti")
-    new_rows = new_rows.select(*RAW_COLUMNS)
-    new_ids = [r.batch_id for r in new_rows.select("batch_id").distinct().collect()]
-    if new_ids:
-        upsert_latest(spark, latest_versions(new_rows), f"{path}/table", stamp=max(new_ids), buckets=buckets)
-        spark.createDataFrame([(b,) for b in new_ids], "batch_id long").write.mode("append").parquet(log)
-    return read_current(spark, f"{path}/table")
+    ensure_checkpoint_dir(spark)
+    deltas = f"{path}/deltas"
+    row_hash = F.xxhash64(*RAW_COLUMNS)
+    marks = raw.groupBy("batch_id").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).alias("mark"))
+    if _exists(spark, deltas):
+        stored = spark.read.parquet(deltas).select("batch_id", "mark").distinct()
+        marks = marks.join(stored, ["batch_id", "mark"], "left_anti")
+    marks = marks.checkpoint()
+    if not marks.isEmpty():
+        rows = raw.where(F.col("dr_no").isNotNull()).join(marks, "batch_id")
+        best = rows.groupBy(F.col("batch_id").alias("delta"), "dr_no").agg(
+            F.min(version_key()).alias("v"), F.count(F.lit(1)).alias("versions"), F.first("mark").alias("mark"))
+        (
+            best.select("delta", *[F.col(f"v.{c}").alias(c) for c in RAW_COLUMNS], "versions", "mark")
+            .hint("rebalance", "delta")
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("delta").parquet(deltas)
+        )
+    if not _exists(spark, deltas):
+        return latest_versions(raw)
+    merged = spark.read.parquet(deltas).select(*RAW_COLUMNS, "versions")
+    return fold_versions(merged)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:

@@ -124,10 +124,10 @@ def offense_category_from_mocodes(current: DataFrame, codes: DataFrame) -> DataF
     return scored.select("dr_no", "category", "predicted")
 
 
-def monthly_count_forecast(cleaned: DataFrame, horizon: int = 6, history: int = 24) -> DataFrame:
+def monthly_count_forecast(cleaned: DataFrame, horizon: int = 6) -> DataFrame:
     """Next ``horizon`` monthly counts per area from a least-squares trend.
 
-    Each area's last ``history`` months up to the latest month observed
+    Each area's months from its first up to the latest month observed
     anywhere (empty months as 0) fit a line by ordinary least squares, computed
     from per-area sums; the forecast is that line, floored at 0, plus the mean
     seasonal deviation of the same calendar month over the area's history.
@@ -143,7 +143,7 @@ def monthly_count_forecast(cleaned: DataFrame, horizon: int = 6, history: int =
     spans = counts.groupBy("area_name").agg(F.min("t").alias("first_t")).withColumn("last_t", F.lit(last_t))
     months = spans.select(
         "area_name", "last_t",
-        F.explode(F.sequence(F.greatest("first_t", F.col("last_t") - (history - 1)), "last_t")).alias("t"),
+        F.explode(F.sequence("first_t", "last_t")).alias("t"),
     )
     filled = months.join(counts, ["area_name", "t"], "left").withColumn("y", F.coalesce("y", F.lit(0)).cast("double"))
     fit = filled.groupBy("area_name", "last_t").agg(

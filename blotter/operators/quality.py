@@ -12,7 +12,7 @@ from ..schema import PORTAL_COLUMNS
 from .joins import small_side
 
 # Blank text: nothing but spaces, tabs and no-break spaces.
-BLANK = "^[ \t\u00a0]*$"
+BLANK = "^[ \t\u00a0]*\\z"
 
 
 def column_quality_profile(raw: DataFrame, columns=PORTAL_COLUMNS) -> DataFrame:

@@ -23,13 +23,8 @@ def cleaned_rows(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
 
 
 def current_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest version of every report number, from the maintained current-records table.
-
-    Landed batches are never changed once landed, so the table is brought up
-    to date by merging only the batches it has not merged yet (none, usually)
-    and then read; analyses do not re-aggregate every landed row.
-    """
-    return upsert_latest_incidents(spark, tables_dir)
+    """Latest version of every report number, computed from the landed rows as they are now."""
+    return current.latest_versions(tables.incident_reports(spark, tables_dir))
 
 
 def clean_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:

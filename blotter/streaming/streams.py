@@ -110,7 +110,10 @@ def arrival_hourly_counts(
     repeated (window, dr_no) pairs, evicting them once the watermark passes
     the window, and counts what remains. Both sinks are complete tables.
     """
-    windowed = stream.withColumn("window_start", F.date_trunc("hour", F.col("fetched_at")).cast("timestamp_ntz"))
+    # The clock's own minutes and seconds are taken off, so no session time zone moves an hour.
+    clock = F.col("fetched_at").cast("timestamp_ntz")
+    past_hour = F.make_dt_interval(mins=F.minute(clock), secs=F.date_part(F.lit("SECOND"), clock))
+    windowed = stream.withColumn("window_start", clock - past_hour)
     rows = windowed.groupBy("window_start").agg(F.count(F.lit(1)).alias("rows"))
     reports = (
         windowed.where(F.col("dr_no").isNotNull())

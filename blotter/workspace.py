@@ -35,7 +35,7 @@ def work_root(spark: SparkSession) -> str:
 
 # Version of the layout and meaning of the written tables; a new version
 # writes to new folders, so tables written by older code are never read.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def dataset_root(spark: SparkSession, tables_dir: str) -> str:

@@ -59,8 +59,8 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
     for order in ([1, 2, 3], [3, 1, 2]):
         path = f"{scratch}/merge_{order[0]}"
         for b in order:
-            current.merge_into_current(spark, raw.where(F.col("batch_id") == b), path, buckets=4)
-        again = current.merge_into_current(spark, raw, path, buckets=4)
+            current.merge_into_current(spark, raw.where(F.col("batch_id") == b), path)
+        again = current.merge_into_current(spark, raw, path)
         assert {tuple(r) for r in again.collect()} == one_shot
 
 
