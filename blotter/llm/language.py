@@ -27,6 +27,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 SIZES = (2, 3, 4)
 UNKNOWN = "und"
+#: Gradient steps that training takes at least; a small sample is gone through more often.
+LEAST_STEPS = 1000
 #: Most documents per language that the model is fitted on.
 SAMPLE_PER_LANGUAGE = 400
 
@@ -144,6 +146,7 @@ def _descend(features, weights, target, order, classes, epochs, seed) -> tuple[n
     layer = np.zeros((DIMENSIONS, classes), np.float32)
     bias = np.zeros(classes, np.float32)
     batch = 32
+    epochs = max(epochs, LEAST_STEPS * batch // max(1, len(order)))
     for epoch in range(epochs):
         rate = 1.0 * (1 - epoch / epochs)
         for few in np.array_split(rng.permutation(order), max(1, len(order) // batch)):

@@ -26,6 +26,8 @@ BUCKETS = 1 << 18
 #: Most rated documents that the model is fitted on.
 SAMPLE_DOCUMENTS = 8_000
 PREFIX = 6
+#: Standard deviations from chance at which a feature is taken to say something of the grade.
+LEAST_DEVIATIONS = 5.0
 
 _VISIBLE = np.ones(256, bool)
 _VISIBLE[[0x20, 9, 10, 11, 12, 13]] = False
@@ -122,11 +124,27 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _telling(seen: np.ndarray, index: list[np.ndarray], grades: np.ndarray, top: int) -> np.ndarray:
+    """Marks the features whose documents are graded otherwise than chance allows, and the shares.
+
+    A text has hundreds of words that say nothing of its grade; left in, they would learn the sample by heart.
+    """
+    telling = np.zeros(BUCKETS + 3, bool)
+    telling[BUCKETS:] = True
+    if index:
+        every, rows = np.concatenate(index), np.repeat(np.arange(len(index)), [len(i) for i in index])
+        for level in range(top):
+            share = np.clip((grades > level).mean(), 1e-3, 1 - 1e-3)
+            above = np.bincount(every, (grades > level)[rows], BUCKETS + 3)
+            telling |= np.abs(above - seen * share) > LEAST_DEVIATIONS * np.sqrt(np.maximum(seen, 1) * share * (1 - share))
+    return telling
+
+
 def _descend(index, weight, grades, top, epochs, seed) -> Model:
-    """Stochastic gradient descent with per-feature steps; features of few documents are left out."""
+    """Stochastic gradient descent with per-feature steps; features that say nothing of the grade are left out."""
     rng = np.random.default_rng(seed)
     seen = np.bincount(np.concatenate(index), minlength=BUCKETS + 3) if index else np.zeros(BUCKETS + 3)
-    common = seen >= max(3, len(grades) // 2000)
+    common = _telling(seen, index, grades, top)
     place, size = np.cumsum(common) - 1, int(common.sum())
     index, weight = [place[i[common[i]]] for i in index], [w[common[i]] for i, w in zip(index, weight)]
     weights = np.zeros(size)
@@ -148,7 +166,7 @@ def _descend(index, weight, grades, top, epochs, seed) -> Model:
             step = np.bincount(own, slope.sum(1)[rows] * amount, size)
             touched = np.unique(own)
             squares[touched] += step[touched] ** 2
-            weights[touched] -= rate * (step[touched] / np.sqrt(squares[touched]) + 1e-2 * weights[touched])
+            weights[touched] -= rate * (step[touched] / np.sqrt(squares[touched]) + 1e-3 * weights[touched])
             push = slope.mean(0)
             first += rate * push.sum()
             gaps = np.maximum(gaps + rate * np.cumsum(push[::-1])[::-1][1:], 0.1)

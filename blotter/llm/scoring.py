@@ -285,7 +285,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id"
                 mixed = np.log10(weight * after[paired] + (1 - weight) * (single[paired] + 1) * 10.0**-floor)
                 sure = np.bincount(rows[paired], mixed, chunk.rows)
                 # Only a word after a known word gives up part of its own probability to pairs.
-                sure += np.bincount(rows[~paired], np.where(history[~paired] > 0, np.log10(1 - weight), 0.0), chunk.rows)
+                sure = sure + np.bincount(rows[~paired], np.where(history[~paired] > 0, np.log10(1 - weight), 0.0), chunk.rows)
                 at = np.minimum(np.searchsorted(own.words, words), max(0, len(own.words) - 1))
                 frequent = own.words[at] == words if len(own.words) else np.zeros(len(words), bool)
                 value = np.log10(own.counts[at[frequent]] + 1.0) if len(own.words) else np.zeros(0)
