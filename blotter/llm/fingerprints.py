@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from . import spans
 
@@ -112,9 +112,9 @@ def fingerprint(terms_in_use: np.ndarray) -> callable:
     one, is told by a hash of the whole text.
     """
 
-    @pandas_udf("string")
-    def of(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string(), from_pandas=True).fill_null("")
+    @arrow_udf("string")
+    def of(texts: pa.Array) -> pa.Array:
+        column = texts.fill_null("")
         out = []
         for chunk in spans.chunks(_lower(column)):
             terms, docs = _terms(chunk)
@@ -130,7 +130,7 @@ def fingerprint(terms_in_use: np.ndarray) -> callable:
             width = signs.shape[1]
             raw = signs.tobytes().decode("ascii")
             out += [raw[i : i + width] for i in range(0, len(raw), width)]
-        return pd.Series(out, dtype=object)
+        return pa.array(out, pa.string())
 
     return of
 
