@@ -16,14 +16,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import clock_micros, hours_between
 from ..schema import PORTAL_COLUMNS, RAW_COLUMNS
 from ..workspace import ensure_checkpoint_dir, remove_own_folder
-from .sequences import fill_forward, with_previous
 
 def version_key() -> Column:
     """Struct whose least value is the current version of a report number."""
@@ -90,7 +89,8 @@ def merge_into_current(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
     """
     ensure_checkpoint_dir(spark)
     deltas = f"{path}/deltas"
-    row_hash = F.xxhash64(*RAW_COLUMNS)
+    # A NULL counts as a value of its own, as the hash would pass over it.
+    row_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in RAW_COLUMNS])
     marks = raw.groupBy("batch_id").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).alias("mark"))
     if _exists(spark, deltas):
         stored = spark.read.parquet(deltas).select("batch_id", "mark").distinct()
@@ -161,41 +161,45 @@ def upsert_latest(
 
 
 def duplicate_report_audit(raw: DataFrame) -> DataFrame:
-    """Report numbers landed more than once and how their copies differ."""
-    status_values = F.count_distinct(F.col("status"))
-    row_value = F.struct(*[F.col(c) for c in PORTAL_COLUMNS])
-    return (
-        raw.where(F.col("dr_no").isNotNull())
-        .groupBy("dr_no")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("batch_id").alias("batches"),
-            F.count_distinct(row_value).alias("versions"),
-            F.min("fetched_at").alias("first_fetched_at"),
-            F.max("fetched_at").alias("last_fetched_at"),
-            (status_values >= 2).alias("status_changed"),
-        )
-        .where(F.col("rows") >= 2)
+    """Report numbers landed more than once and how their copies differ.
+
+    Most report numbers land once; they are left out by a count of numbers alone, before whole
+    rows are compared.
+    """
+    known = raw.where(F.col("dr_no").isNotNull())
+    repeated = known.groupBy("dr_no").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2).select("dr_no")
+    copies = known.join(repeated, "dr_no", "left_semi")
+    # Rows of one version in one batch are merged first, so the distinct counts see few rows.
+    merged = copies.groupBy("dr_no", "batch_id", F.struct(*PORTAL_COLUMNS).alias("version")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    return merged.groupBy("dr_no").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.size(F.collect_set("batch_id")).cast("long").alias("batches"),
+        F.size(F.collect_set("version")).cast("long").alias("versions"),
+        F.min("first").alias("first_fetched_at"),
+        F.max("last").alias("last_fetched_at"),
+        F.coalesce(F.min("version.status") != F.max("version.status"), F.lit(False)).alias("status_changed"),
     )
 
 
-def status_transitions(raw: DataFrame) -> DataFrame:
-    """Counts of case-status changes between successive landed versions.
+def _status_landings(raw: DataFrame) -> tuple[DataFrame, Window]:
+    """Landed statuses of each report, exact repeats merged, and their order.
 
-    Exact repeats of (dr_no, fetched_at, batch_id, status) are merged first:
-    they sit next to each other in the order and change nothing. The ordered
-    scan is range-partitioned, so a report number landed very many times is
-    spread over many tasks.
+    A report has at most one row per batch and status, so one task can order them.
     """
     rows = (
         raw.where(F.col("dr_no").isNotNull() & F.col("status").isNotNull())
         .select("dr_no", "fetched_at", "batch_id", "status")
         .distinct()
     )
-    steps = with_previous(rows, "dr_no", ["fetched_at", "batch_id", "status"], ["status"]).where(
-        F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))
-    )
-    return steps.groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status")).agg(
+    return rows, Window.partitionBy("dr_no").orderBy("fetched_at", "batch_id", "status")
+
+
+def status_transitions(raw: DataFrame) -> DataFrame:
+    """Counts of case-status changes between successive landed versions."""
+    rows, order = _status_landings(raw)
+    steps = rows.withColumn("from_status", F.lag("status").over(order)).where(F.col("from_status") != F.col("status"))
+    return steps.groupBy("from_status", F.col("status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("dr_no").alias("reports")
     )
 
@@ -207,22 +211,15 @@ def status_dwell_time(raw: DataFrame) -> DataFrame:
     :func:`status_transitions`; a status holds from the first landing that
     shows it until the landing that shows a different one. One row per status
     left at least once: changes (how often it was left), median_days and
-    p90_days (exact percentiles of the days it held, from fetched_at).
+    p90_days (percentiles of the days it held, counted in whole hours, which
+    bounds the distinct values that a percentile keeps).
     """
-    order = ["fetched_at", "batch_id", "status"]
-    rows = (
-        raw.where(F.col("dr_no").isNotNull() & F.col("status").isNotNull())
-        .select("dr_no", "fetched_at", "batch_id", "status")
-        .distinct()
-    )
-    seq = with_previous(rows, "dr_no", order, ["status"])
-    begins = F.col("prev_status").isNull() | (F.col("prev_status") != F.col("status"))
-    held = fill_forward(seq, "dr_no", order, F.when(begins, F.col("fetched_at")), "held_since")
-    steps = with_previous(held.drop("prev_status"), "dr_no", order, ["status", "held_since"]).where(
-        F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status"))
-    )
-    days = hours_between(F.col("fetched_at"), F.col("prev_held_since")) / F.lit(24.0)
-    return steps.select(F.col("prev_status").alias("status"), days.alias("days")).groupBy("status").agg(
+    rows, order = _status_landings(raw)
+    begins = rows.withColumn("before", F.lag("status").over(order)).where(
+        F.col("before").isNull() | (F.col("before") != F.col("status")))
+    held = begins.select("status", hours_between(F.lead("fetched_at").over(order), F.col("fetched_at")).alias("hours"))
+    return held.where(F.col("hours").isNotNull()).select("status", (F.floor("hours") / 24).alias("days")).groupBy(
+        "status").agg(
         F.count(F.lit(1)).alias("changes"),
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").alias("median_days"),
         F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days)").alias("p90_days"),

@@ -3,12 +3,14 @@
 A location is the address text with white-space runs collapsed, trimmed and
 upper-cased. Groupings by location use aggregates (partially combined before
 the shuffle) and joins back to the records; sequences within a location use
-the range-partitioned ordered scans of :mod:`blotter.operators.sequences`, so
-one very busy address does not fall on a single task.
+the ordered scans of :mod:`blotter.operators.sequences`, which split a very
+busy address by day, so it does not fall on a single task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,8 @@ from ..functions import (
     normalize_location,
     occurrence_timestamp,
 )
-from .sequences import fill_forward, with_previous
+from ..functions.geo import EARTH_RADIUS_M
+from .sequences import MOST_ROWS, dealt_by_day, fill_forward, with_previous
 
 
 def located(current: DataFrame) -> DataFrame:
@@ -52,12 +55,13 @@ def repeat_locations(current: DataFrame, min_incidents: int = 10) -> DataFrame:
     )
 
 
-def location_gap_sequence(current: DataFrame) -> DataFrame:
+def location_gap_sequence(current: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """For each record at a location, the hours since the previous record there."""
     rows = located(current).where(
         F.col("location").isNotNull() & F.col("datetime_occurrence").isNotNull()
     ).select("location", "dr_no", "datetime_occurrence")
-    seq = with_previous(rows, "location", ["datetime_occurrence", "dr_no"], ["dr_no", "datetime_occurrence"])
+    dealt = dealt_by_day(rows, "location", "datetime_occurrence", most_rows)
+    seq = with_previous(dealt, "location", ["datetime_occurrence", "dr_no"], ["dr_no", "datetime_occurrence"])
     return seq.where(F.col("prev_dr_no").isNotNull()).select(
         "location", "dr_no", "datetime_occurrence", "prev_dr_no",
         hours_between(F.col("datetime_occurrence"), F.col("prev_datetime_occurrence")).alias("gap_hours"),
@@ -80,7 +84,7 @@ def near_duplicate_reports(current: DataFrame) -> DataFrame:
     return rows.join(groups, keys).select("dr_no", "group_id", "group_size")
 
 
-def linked_incident_groups(current: DataFrame, max_hours: float = 24.0) -> DataFrame:
+def linked_incident_groups(current: DataFrame, max_hours: float = 24.0, most_rows: int = MOST_ROWS) -> DataFrame:
     """Groups of records at one location linked by occurrences at most ``max_hours`` apart.
 
     Within a location, records sorted by time are linked exactly when
@@ -92,7 +96,8 @@ def linked_incident_groups(current: DataFrame, max_hours: float = 24.0) -> DataF
         "dr_no", "location", "datetime_occurrence"
     )
     order = ["datetime_occurrence", "dr_no"]
-    seq = with_previous(rows, "location", order, ["datetime_occurrence"])
+    dealt = dealt_by_day(rows, "location", "datetime_occurrence", most_rows)
+    seq = with_previous(dealt, "location", order, ["datetime_occurrence"])
     gap = hours_between(F.col("datetime_occurrence"), F.col("prev_datetime_occurrence"))
     starts = F.col("prev_datetime_occurrence").isNull() | (gap > max_hours)
     runs = fill_forward(
@@ -113,12 +118,14 @@ def near_repeat_pairs(
     """Pairs of ``offence`` records within ``max_metres`` and ``max_hours`` of each other.
 
     Candidates are binned into latitude bands and time buckets at least as wide
-    as the limits, and into longitude cells whose width covers ``max_metres``
-    at the band's poleward edge. Each record is matched against records in its
-    own and neighbouring bins only, then exact distance and time filter the
-    pairs; no all-pairs product is formed.
+    as the limits, and each band's circle into equal longitude cells at least as
+    wide as ``max_metres`` anywhere near the band, so cells meet again at
+    longitude 180. Each record is matched with records of its own and
+    neighbouring bins that are not in an earlier time bucket, then exact distance
+    and time filter the pairs; no all-pairs product is formed. A bin far busier than
+    others is split by adaptive execution's handling of skewed joins.
     """
-    band_deg = max_metres / 111_000.0 * 1.05
+    band_deg = math.degrees(max_metres / EARTH_RADIUS_M) * 1.05
     rows = (
         located(current)
         .where(
@@ -135,23 +142,27 @@ def near_repeat_pairs(
         .withColumn("tb", F.floor(F.col("hour") / max_hours))
     )
 
-    def lon_width(band):
-        # Widest longitude span of max_metres anywhere in the band and its neighbours.
-        edge = F.least(F.lit(89.0), (F.abs(band) + 2) * F.lit(band_deg))
-        return F.lit(max_metres / 111_000.0 * 1.05) / F.cos(F.radians(edge))
+    def cells(band):
+        # Cells around the circle; near a pole the distance may span all longitudes, which makes one cell.
+        edge = F.radians(F.least(F.lit(90.0), (F.abs(band) + 2) * F.lit(band_deg)))
+        half = F.lit(math.sin(max_metres / EARTH_RADIUS_M / 2)) / F.greatest(F.cos(edge), F.lit(1e-12))
+        return F.greatest(F.lit(1), F.floor(F.lit(math.pi / 1.05) / F.asin(F.least(F.lit(1.0), half)))).cast("long")
+
+    def cell(band):
+        return F.floor((F.col("lo") + 180) / 360 * cells(band)) % cells(band)
 
-    home = rows.withColumn("lc", F.floor(F.col("lo") / lon_width(F.col("band"))))
-    offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    home = rows.withColumn("lc", cell(F.col("band")))
     probes = (
-        rows.withColumn("d_band", F.explode(offsets))
-        .withColumn("t_band", F.col("band") + F.col("d_band"))
-        .withColumn("d_lon", F.explode(offsets))
-        .withColumn("lc", F.floor(F.col("lo") / lon_width(F.col("t_band"))) + F.col("d_lon"))
-        .withColumn("d_t", F.explode(offsets))
+        rows.withColumn("t_band", F.explode(F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda i: F.col("band") + i)))
+        .withColumn("cells", cells(F.col("t_band")))
+        .withColumn("own", cell(F.col("t_band")))
+        .withColumn("lc", F.explode(F.array_distinct(F.array(
+            *[F.pmod(F.col("own") + i, F.col("cells")) for i in (-1, 0, 1)]))))
+        .withColumn("t_tb", F.explode(F.array(F.col("tb"), F.col("tb") + 1)))
         .select(
             F.col("dr_no").alias("dr_no_a"), F.col("datetime_occurrence").alias("t_a"),
             F.col("la").alias("la_a"), F.col("lo").alias("lo_a"), F.col("hour").alias("h_a"),
-            F.col("t_band").alias("band"), "lc", (F.col("tb") + F.col("d_t")).alias("tb"),
+            F.col("t_band").alias("band"), "lc", F.col("t_tb").alias("tb"),
         )
     )
     other = home.select(

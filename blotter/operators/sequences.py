@@ -1,14 +1,12 @@
 """Ordered scans within a key that stay balanced when one key is huge.
 
-A window partitioned by a key sends every row of that key to one task; a key
-holding a large share of the rows would then be sorted by a single task.
-These helpers instead range-partition the rows on (key, order), which splits
-a large key across many tasks, work inside each range, and stitch the ranges
-together through a table with one row per range (bounded by the number of
-partitions, so it is broadcast).
-
-The order columns must make rows unique within a key; callers deduplicate
-first where exact repeats carry no information.
+A window partitioned by a key sends every row of that key to one task. Here
+the keys with very many rows are found first, by a count, and their rows are
+also dealt out by day; each day is scanned by itself and takes over what the
+day before it ended with. All other keys are scanned by one plain window.
+
+Which part a row belongs to follows from the row alone, so the result does not
+depend on how Spark plans or reuses the shuffles.
 """
 
 from __future__ import annotations
@@ -18,74 +16,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PID = "_range_id"
-_RN = "_range_row"
+from ..workspace import ensure_checkpoint_dir
+
+PART = "_part_of_key"
+#: Rows of one key that one task scans without trouble.
+MOST_ROWS = 1_000_000
 
 
-def _ranged(df: DataFrame, key: str, order: Sequence[str], partitions: int | None) -> DataFrame:
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order]).withColumn(
-        _PID, F.spark_partition_id()
-    )
+def dealt_by_day(df: DataFrame, key: str, at: str, most: int = MOST_ROWS) -> DataFrame:
+    """Add the day of ``at`` to the rows of keys with more than ``most`` rows, NULL to others.
 
+    There are at most (all rows / ``most``) such keys, which bounds the table broadcast here.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    busy = df.groupBy(key).count().where(F.col("count") > most).select(key, F.lit(True).alias("_busy")).checkpoint()
+    if busy.isEmpty():
+        return df.withColumn(PART, F.lit(None).cast("date"))
+    marked = df.join(F.broadcast(busy), key, "left")
+    return marked.select(*df.columns, F.when(F.col("_busy"), F.to_date(at)).alias(PART))
 
-def _in_range(key: str, order: Sequence[str]) -> Window:
-    return Window.partitionBy(_PID).orderBy(F.col(key), *[F.col(c) for c in order])
 
+def _with_earlier_parts(dealt: DataFrame, scanned: DataFrame, key: str, order: Sequence[str], value: Column) -> DataFrame:
+    """Add ``_carried`` to the scanned rows: the last non-NULL ``value`` of the key's earlier parts."""
+    last = dealt.where(F.col(PART).isNotNull()).withColumn("_value", value).where(F.col("_value").isNotNull()).groupBy(
+        key, PART).agg(F.max_by("_value", F.struct(*order)).alias("_last"))
+    parts = dealt.where(F.col(PART).isNotNull()).select(key, PART).distinct().join(last, [key, PART], "left")
+    before = Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = parts.select(key, PART, F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    return scanned.join(carried, [key, PART], "left")
 
-def with_previous(
-    df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str], partitions: int | None = None
-) -> DataFrame:
+
+def with_previous(dealt: DataFrame, key: str, order: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row
-    of the same key in ``order``, NULL on a key's first row."""
-    ranged = _ranged(df, key, order, partitions)
-    w = _in_range(key, order)
-    local = ranged.select(
-        "*",
-        F.row_number().over(w).alias(_RN),
-        F.lag(F.col(key)).over(w).alias("_lag_key"),
-        *[F.lag(F.col(c)).over(w).alias(f"_lag_{c}") for c in carry],
-    )
-    # Last row of every range, then the last row of the range before each one.
-    last = ranged.groupBy(_PID).agg(
-        F.max_by(F.struct(F.col(key).alias("k"), *[F.col(c) for c in carry]),
-                 F.struct(F.col(key), *[F.col(c) for c in order])).alias("last")
-    )
-    before = last.select(_PID, F.lag("last").over(Window.orderBy(_PID)).alias("carried"))
-    joined = local.join(F.broadcast(before), _PID, "left")
-    first = F.col(_RN) == 1
-    prev_key = F.when(first, F.col("carried.k")).otherwise(F.col("_lag_key"))
-    same = prev_key.isNotNull() & (prev_key == F.col(key))
-    prev_cols = [
-        F.when(same, F.when(first, F.col(f"carried.{c}")).otherwise(F.col(f"_lag_{c}"))).alias(f"prev_{c}")
-        for c in carry
-    ]
-    return joined.select(*df.columns, *prev_cols)
-
-
-def fill_forward(
-    df: DataFrame, key: str, order: Sequence[str], value: Column, name: str, partitions: int | None = None
-) -> DataFrame:
-    """Add ``name``: the latest non-NULL ``value`` at or before each row within its key."""
-    ranged = _ranged(df.withColumn("_fill_value", value), key, order, partitions)
-    upto = (
-        Window.partitionBy(_PID, key)
-        .orderBy(*[F.col(c) for c in order])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    local = ranged.withColumn("_local", F.last("_fill_value", ignorenulls=True).over(upto))
-    # Per range, its last non-NULL value; each range inherits the latest one before it.
-    last = ranged.where(F.col("_fill_value").isNotNull()).groupBy(_PID).agg(
-        F.max_by(F.struct(F.col(key).alias("k"), F.col("_fill_value").alias("v")),
-                 F.struct(F.col(key), *[F.col(c) for c in order])).alias("last")
-    )
-    ids = ranged.select(_PID).distinct()
-    before = ids.join(last, _PID, "left").select(
-        _PID,
-        F.last("last", ignorenulls=True).over(
-            Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("carried"),
-    )
-    joined = local.join(F.broadcast(before), _PID, "left")
-    carried = F.when(F.col("carried.k") == F.col(key), F.col("carried.v"))
-    return joined.select(*df.columns, F.coalesce(F.col("_local"), carried).alias(name))
+    of the same key in ``order``, NULL on a key's first row.
+
+    ``dealt`` comes from :func:`dealt_by_day` by the first column of ``order``; the
+    order columns make rows unique within a key.
+    """
+    value = F.struct(*carry)
+    scanned = dealt.withColumn("_lag", F.lag(value).over(Window.partitionBy(key, PART).orderBy(*order)))
+    previous = F.coalesce("_lag", "_carried")
+    return _with_earlier_parts(dealt, scanned, key, order, value).select(
+        *dealt.columns, *[previous[c].alias(f"prev_{c}") for c in carry])
+
+
+def fill_forward(dealt: DataFrame, key: str, order: Sequence[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the latest non-NULL ``value`` at or before each row within its key.
+
+    ``dealt`` and ``order`` are as in :func:`with_previous`.
+    """
+    upto = Window.partitionBy(key, PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = dealt.withColumn("_latest", F.last(value, ignorenulls=True).over(upto))
+    return _with_earlier_parts(dealt, scanned, key, order, value).select(
+        *dealt.columns, F.coalesce("_latest", "_carried").alias(name))

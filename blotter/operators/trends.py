@@ -7,10 +7,10 @@ whose size is bounded by areas × months (or days), not by incidents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import is_arrest, normalize_label, occurrence_timestamp
+from ..functions import is_arrest, normalize_label, occurrence_timestamp, report_day
 from .joins import small_side
 from .reports import COUNT, count_by
 
@@ -174,3 +174,47 @@ def clearance_rate_by_area(current: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("records"), F.count_if("arrest").alias("arrests"))
         .withColumn("arrest_rate", F.col("arrests") / F.col("records"))
     )
+
+
+def partial_month_estimates(current_with_rptd: DataFrame) -> DataFrame:
+    """Incidents each month will have once late reports are in.
+
+    How a month grows from j to j + 1 months after its end is taken from all earlier months
+    that are at least that old; a month still open is multiplied by the growth it has yet to see.
+    Columns: year, month, reports, months_open, estimated_total and completeness.
+    """
+    reported = report_day(F.col("date_rptd"))
+    rows = current_with_rptd.where(F.col("datetime_occurrence").isNotNull() & reported.isNotNull()).select(
+        (F.col("year") * 12 + F.col("month") - 1).alias("m"), (F.year(reported) * 12 + F.month(reported) - 1).alias("r"))
+    # From here on there is one row per pair of calendar months.
+    counts = rows.groupBy("m", "r").agg(F.count(F.lit(1)).alias("n"))
+    latest = F.max("r").over(Window.partitionBy())
+    counts = counts.select(
+        "m", "n", F.greatest(F.col("r") - F.col("m"), F.lit(0)).alias("lag"), (latest - F.col("m")).alias("age"))
+
+    # A month of some age counts at every lag from that of its reports to the one before its age.
+    def at(first: Column, name: str) -> Column:
+        return F.when(first < F.col("age"), F.array(
+            F.struct(first.alias("j"), F.col("n").alias("n"), F.lit(name).alias("side")),
+            F.struct(F.col("age").alias("j"), (-F.col("n")).alias("n"), F.lit(name).alias("side"))))
+
+    none = F.array().cast("array<struct<j:int,n:bigint,side:string>>")
+    steps = counts.select(F.explode(F.concat(
+        F.coalesce(at(F.col("lag"), "before"), none),
+        F.coalesce(at(F.greatest(F.col("lag") - 1, F.lit(0)), "after"), none))).alias("s")).groupBy("s.j").agg(
+        F.sum(F.when(F.col("s.side") == "before", F.col("s.n"))).alias("before"),
+        F.sum(F.when(F.col("s.side") == "after", F.col("s.n"))).alias("after"))
+    every = counts.agg(F.max("age").alias("last")).select(F.explode(F.sequence(F.lit(0), F.greatest("last", F.lit(0)))).alias("j"))
+    upto = Window.orderBy("j").rowsBetween(Window.unboundedPreceding, 0)
+    growth = every.join(steps, "j", "left").select(
+        "j", F.coalesce(F.sum("before").over(upto), F.lit(0)).alias("before"), F.sum("after").over(upto).alias("after"),
+    ).withColumn("factor", F.when(F.col("before") > 0, F.col("after") / F.col("before")).otherwise(1.0))
+    onward = Window.orderBy("j").rowsBetween(0, Window.unboundedFollowing)
+    growth = growth.select(F.col("j").alias("months_open"), F.product("factor").over(onward).alias("growth"))
+    months = counts.groupBy("m").agg(
+        F.sum("n").cast("long").alias("reports"), F.greatest(F.first("age"), F.lit(0)).alias("months_open"))
+    total = F.col("reports") * F.coalesce("growth", F.lit(1.0))
+    return months.join(growth, "months_open", "left").select(
+        F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("m") % 12 + 1).cast("int").alias("month"),
+        "reports", F.col("months_open").cast("int").alias("months_open"),
+        total.alias("estimated_total"), (F.col("reports") / total).alias("completeness"))

@@ -161,7 +161,8 @@ def stratified_incident_sample(spark: SparkSession, tables_dir: str, seed: int =
     """A reproducible 1% sample of cleaned incidents, proportional in every area."""
     from ..schema import CLEANED_COLUMNS
 
-    keyed = _cleaned(spark, tables_dir, keep=["batch_id", "fetched_at", "date_rptd", "mocodes", "location"])
+    placed = tables.placed_incident_reports(spark, tables_dir)
+    keyed = cleaning.clean_incidents(placed, keep=["file_name", "row_index"])
     return approx.stratified_sample(keyed, 0.01, seed).select(*CLEANED_COLUMNS)
 
 
@@ -286,6 +287,11 @@ def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spatial.hotspot_clusters(_cleaned(spark, tables_dir))
 
 
+def area_hotspot_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area and year, the k-means hotspots and how far each moved since the year before."""
+    return spatial.area_hotspot_shift(_cleaned(spark, tables_dir))
+
+
 # Current-record analyses
 
 def clearance_rate_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -358,3 +364,11 @@ def offense_category_from_mocodes(spark: SparkSession, tables_dir: str) -> DataF
     return models.offense_category_from_mocodes(
         current_records(spark, tables_dir), tables.offense_codes(spark, tables_dir)
     )
+
+
+# Late reports
+
+def partial_month_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated final count of each month, from how late earlier months' reports came."""
+    current_rows = cleaning.clean_incidents(current_records(spark, tables_dir), keep=["date_rptd"])
+    return trends.partial_month_estimates(current_rows)

@@ -7,11 +7,13 @@ writes what it produces below the session's work folder (see
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, current, fetch, reports
+from ..operators import cleaning, current, dashboard, fetch, history, portal_fetch, reports
 from ..schema import CLEANED_COLUMNS, CLEANED_SCHEMA, FETCH_WINDOW, REPORT_SCHEMAS, extended
 from ..sources import publish, storage, tables
 from ..workspace import output_path
@@ -98,7 +100,10 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     written. Returns one row per report: report, row_count, crime_count_total.
     """
     landing = output_path(spark, tables_dir, "refresh", "raw_snapshot")
-    storage.land_raw(fetched_records(spark, tables_dir), landing)
+    # A fetch may fail half-way: it lands beside the last snapshot, which it replaces when whole.
+    arriving = output_path(spark, tables_dir, "refresh", "arriving")
+    storage.land_raw(fetched_records(spark, tables_dir), arriving)
+    spark.read.text(arriving).write.mode("overwrite").text(landing)
 
     raw = storage.scan_json(spark, landing, landed_record_schema()).select("record.*")
     cleaned_path = output_path(spark, tables_dir, "refresh", "cleaned")
@@ -141,8 +146,8 @@ def fetched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     With ``blotter.portal.url`` set, the portal is read through the paged
     source, taking ``blotter.portal.page_size``, ``blotter.portal.where``,
-    ``blotter.portal.max_rows``, ``blotter.portal.parallelism`` and
-    ``blotter.portal.pause`` from the session. Otherwise the stored fetch is
+    ``blotter.portal.max_rows``, ``blotter.portal.start_offset``,
+    ``blotter.portal.parallelism`` and ``blotter.portal.pause`` from the session. Otherwise the stored fetch is
     replayed: the latest complete run and the runs it resumed.
     """
     url = spark.conf.get("blotter.portal.url", None)
@@ -157,7 +162,8 @@ def fetched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
             spark, url,
             page_size=setting("page_size", "1000"),
             where=setting("where", window),
-            max_rows=setting("max_rows", "2000000"),
+            max_rows=setting("max_rows"),
+            start_offset=setting("start_offset"),
             parallelism=setting("parallelism", "4"),
             pause=setting("pause", "0.5"),
         )
@@ -220,14 +226,50 @@ def incremental_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_year_partition(spark: SparkSession, tables_dir: str, year: int = 2023) -> DataFrame:
-    """Rebuild the cleaned table's partition for ``year`` only.
+    """Rebuild one year of the cleaned table that :func:`clean_incidents` keeps.
 
-    The cleaned table is created in full when it does not exist yet; then only
-    the ``year=Y`` directory is replaced, other years keep their files.
+    The table is written in full when it does not exist yet; else only the
+    folder of ``year`` is replaced, and other years keep their files.
     """
-    path = output_path(spark, tables_dir, "cleaned_by_year")
+    path = output_path(spark, tables_dir, "cleaned")
     cleaned = cleaned_rows(spark, tables_dir)
-    if not storage.table_exists(spark, path):
+    if storage.table_exists(spark, path):
+        storage.overwrite_partition(cleaned, path, year)
+    else:
         storage.write_partitioned(cleaned, path)
-    storage.overwrite_partitions(cleaned.where(F.col("year") == year), path)
     return storage.scan_partitioned(spark, path).where(F.col("year") == year).select(*CLEANED_COLUMNS)
+
+
+def dashboard_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the dashboards' detail table: current reports with standard area and offence names."""
+    path = output_path(spark, tables_dir, "dashboard_incidents")
+    dashboard.dashboard_incidents(
+        current_records(spark, tables_dir), tables.police_areas(spark, tables_dir), tables.offense_codes(spark, tables_dir),
+    ).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incident_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace the history table: every landed version of each report and when it was current."""
+    path = output_path(spark, tables_dir, "version_history")
+    history.version_history(tables.incident_reports(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def portal_fetch_live(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch all datasets of the stored portal once, into a new snapshot, and return its records."""
+    snapshot = output_path(spark, tables_dir, "portal", uuid.uuid4().hex)
+    portal_fetch.fetch_pages_into(spark, tables.portal_responses(spark, tables_dir), snapshot)
+    return portal_fetch.landed_pages(spark, snapshot)
+
+
+def resume_portal_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch all datasets, restart those that stopped where they ended, and return the one snapshot of both.
+
+    Datasets that are still incomplete are listed by :func:`blotter.operators.portal_fetch.fetch_ends`.
+    """
+    snapshot = output_path(spark, tables_dir, "portal", uuid.uuid4().hex)
+    responses = tables.portal_responses(spark, tables_dir)
+    portal_fetch.fetch_pages_into(spark, responses, snapshot)
+    portal_fetch.fetch_pages_into(spark, responses, snapshot, patient=True)
+    return portal_fetch.landed_pages(spark, snapshot)

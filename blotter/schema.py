@@ -115,6 +115,14 @@ FETCH_PAGES_SCHEMA = StructType([
     StructField("where_clause", StringType()),
 ])
 
+PORTAL_RESPONSES_SCHEMA = StructType([
+    StructField("response_id", LongType()),
+    StructField("dataset_id", LongType()),
+    StructField("page_no", LongType()),
+    StructField("http_status", IntegerType()),
+    StructField("body", StringType()),
+])
+
 POLICE_AREAS_SCHEMA = StructType([
     StructField("area_code", IntegerType()),
     StructField("area_name", StringType()),
@@ -138,6 +146,7 @@ TABLE_SCHEMAS = {
     "incident_reports": RAW_SCHEMA,
     "fetch_runs": FETCH_RUNS_SCHEMA,
     "fetch_pages": FETCH_PAGES_SCHEMA,
+    "portal_responses": PORTAL_RESPONSES_SCHEMA,
     "police_areas": POLICE_AREAS_SCHEMA,
     "offense_codes": OFFENSE_CODES_SCHEMA,
     "mo_codes": MO_CODES_SCHEMA,

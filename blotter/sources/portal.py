@@ -3,7 +3,9 @@
 The portal serves records ``page_size`` at a time for ``$limit``/``$offset``
 queries with an optional ``$where`` filter. The source splits the pages across
 ``parallelism`` partitions: partition *i* of *n* requests pages *i*, *i + n*,
-… on an executor until it meets an empty page or the ``max_rows`` cap. The
+… on an executor until it meets an empty page or, if one is set, the
+``max_rows`` cap. Requests ask for a stable order (``order``), without which pages could
+overlap or leave gaps, and begin at ``start_offset``, where an earlier fetch ended. The
 portal has no more rows after its first empty page, so the union of the
 partitions is what one serial fetch would return. A short page does not end a
 partition. Each task pauses ``pause * n`` seconds between its requests, which
@@ -32,7 +34,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 SCHEMA = "page_offset long, position int, record string"
 
 
-def fetch_page(url: str, limit: int, offset: int, where: str | None, timeout: float, retries: int) -> list:
+def fetch_page(
+    url: str, limit: int, offset: int, where: str | None, timeout: float, retries: int, order: str = ":id"
+) -> list:
     """One page of records as parsed JSON; raises after ``retries`` failed attempts."""
     if url.startswith("file://"):
         # Stored pages end at the first empty page; like the portal, an offset
@@ -42,7 +46,7 @@ def fetch_page(url: str, limit: int, offset: int, where: str | None, timeout: fl
             return []
         with open(path, encoding="utf-8") as f:
             return json.load(f)
-    params = {"$limit": limit, "$offset": offset}
+    params = {"$limit": limit, "$offset": offset, "$order": order}
     if where:
         params["$where"] = where
     target = f"{url}?{urllib.parse.urlencode(params)}"
@@ -62,7 +66,9 @@ class PortalPagesReader(DataSourceReader):
         self.url = options["url"]
         self.page_size = int(options.get("page_size", 1000))
         self.where = options.get("where")
-        self.max_rows = int(options.get("max_rows", 2_000_000))
+        self.max_rows = int(options["max_rows"]) if options.get("max_rows") else None
+        self.start_offset = int(options.get("start_offset", 0))
+        self.order = options.get("order", ":id")
         self.pause = float(options.get("pause", 0.5))
         self.parallelism = int(options.get("parallelism", 4))
         self.timeout = float(options.get("timeout", 60))
@@ -74,12 +80,14 @@ class PortalPagesReader(DataSourceReader):
     def read(self, partition):
         n = self.parallelism
         page = partition.value
-        while page * self.page_size < self.max_rows:
-            offset = page * self.page_size
-            records = fetch_page(self.url, self.page_size, offset, self.where, self.timeout, self.retries)
+        while self.max_rows is None or page * self.page_size < self.max_rows:
+            offset = self.start_offset + page * self.page_size
+            records = fetch_page(
+                self.url, self.page_size, offset, self.where, self.timeout, self.retries, self.order)
             if not records:
                 return
-            for position, record in enumerate(records[: self.max_rows - offset]):
+            left = None if self.max_rows is None else self.max_rows - page * self.page_size
+            for position, record in enumerate(records[:left]):
                 yield (offset, position, json.dumps(record))
             page += n
             if self.pause:

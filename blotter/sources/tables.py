@@ -29,6 +29,12 @@ def incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "incident_reports")
 
 
+def placed_incident_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rows with the file and the row number that hold them (``file_name``, ``row_index``)."""
+    rows = spark.read.schema(TABLE_SCHEMAS["incident_reports"]).parquet(table_path(tables_dir, "incident_reports"))
+    return rows.select("*", "_metadata.file_name", "_metadata.row_index")
+
+
 def fetch_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fetch_runs")
 
@@ -37,6 +43,10 @@ def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "fetch_pages")
 
 
+def portal_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "portal_responses")
+
+
 def police_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "police_areas")
 

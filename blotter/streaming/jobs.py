@@ -79,9 +79,7 @@ def stream_quarantine_split(spark: SparkSession, tables_dir: str) -> DataFrame:
         _source(spark, tables_dir), f"{base}/cleaned", f"{base}/quarantine", f"{base}/checkpoint"
     )
     streams.run_to_end(query)
-    return spark.read.parquet(f"{base}/quarantine").select(
-        "dr_no", "date_occ", "time_occ", "batch_id", "fetched_at", "reasons"
-    )
+    return streams.read_quarantine(spark, f"{base}/quarantine")
 
 
 def stream_occurrence_day_counts_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:

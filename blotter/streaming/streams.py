@@ -174,8 +174,9 @@ def quarantine_split(stream: DataFrame, cleaned_sink: str, quarantine_sink: str,
     """Route each micro-batch to the cleaned sink and to the quarantine sink.
 
     Both sinks are written from one ``foreachBatch``, so they share one
-    checkpoint; each micro-batch replaces its own ``epoch=`` partition in both,
-    which makes a replayed micro-batch idempotent.
+    checkpoint; each micro-batch replaces its own ``epoch=`` partitions in both,
+    which makes a replayed micro-batch idempotent. The cleaned sink is
+    partitioned by year first, as that of :func:`clean_append`.
     """
 
     def route(batch: DataFrame, epoch: int) -> None:
@@ -185,7 +186,7 @@ def quarantine_split(stream: DataFrame, cleaned_sink: str, quarantine_sink: str,
             (
                 cleaning.clean_incidents(batch, keep=["batch_id", "fetched_at"]).select("*", stamp)
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("epoch", "year").parquet(cleaned_sink)
+                .partitionBy("year", "epoch").parquet(cleaned_sink)
             )
             (
                 cleaning.quarantine_invalid_records(batch).select("*", stamp)
@@ -203,6 +204,12 @@ def quarantine_split(stream: DataFrame, cleaned_sink: str, quarantine_sink: str,
     )
 
 
+def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
+    """Rows of the quarantine sink, which may hold none."""
+    columns = "dr_no string, date_occ string, time_occ string, batch_id long, fetched_at timestamp_ntz, reasons array<string>"
+    return spark.read.schema(columns).parquet(sink).drop("epoch")
+
+
 def occurrence_day_counts(
     stream: DataFrame, sink: str, checkpoint: str, lateness: str = "30 days"
 ) -> StreamingQuery:

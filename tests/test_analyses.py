@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -213,10 +214,12 @@ def test_spatial_cells(spark, sf001):
     valid = refresh.cleaned_rows(spark, sf001).where(
         F.col("lat").rlike(r"^-?[0-9]+(\.[0-9]+)?$") & F.col("lon").rlike(r"^-?[0-9]+(\.[0-9]+)?$")
     )
-    assert cells.agg(F.sum("crime_count")).first()[0] <= valid.count()
+    zero = (F.col("lat").cast("double") == 0) & (F.col("lon").cast("double") == 0)
+    inside = (F.abs(F.col("lat").cast("double")) <= 90) & (F.abs(F.col("lon").cast("double")) <= 180)
+    assert cells.agg(F.sum("crime_count")).first()[0] == valid.where(~zero & inside).count()
     top = analyses.hotspot_cells_per_month(spark, sf001)
     assert top.agg(F.max("cell_rank")).first()[0] <= 10
-    clusters = spatial.hotspot_clusters(refresh.cleaned_rows(spark, sf001), k=3, iterations=3)
+    clusters = spatial.hotspot_clusters(refresh.cleaned_rows(spark, sf001), k=3)
     assert clusters.agg(F.sum("incidents")).first()[0] == spatial.valid_cells(
         refresh.cleaned_rows(spark, sf001)
     ).where(F.col("area_name").isNotNull()).count()
@@ -294,7 +297,7 @@ def test_status_dwell_time_matches_python(spark, sf001):
         prev = last.get(dr)
         if prev is None or prev[0] != st:
             if prev is not None:
-                held[prev[0]].append((t - prev[1]).total_seconds() / 86400)
+                held[prev[0]].append((t - prev[1]) // dt.timedelta(hours=1) / 24)
             last[dr] = (st, t)
     got = {r.status: r for r in analyses.status_dwell_time(spark, sf001).collect()}
     assert set(got) == set(held)

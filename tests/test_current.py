@@ -88,10 +88,11 @@ def test_incremental_append_adds_each_batch_once(spark, scratch):
 
 
 def test_refresh_year_partition_leaves_other_years(spark, sf001):
+    refresh.clean_incidents(spark, sf001)
     first = refresh.refresh_year_partition(spark, sf001, 2023).count()
     from blotter.workspace import output_path
 
-    root = output_path(spark, sf001, "cleaned_by_year").replace("file:", "")
+    root = output_path(spark, sf001, "cleaned").replace("file:", "")
     def listing():
         return {
             (d, f, os.path.getmtime(os.path.join(root, d, f)))
