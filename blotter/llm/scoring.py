@@ -1,9 +1,10 @@
 """Language-model scores of texts, with n-gram counts in a log-frequency Bloom filter.
 
-Counts are cut to levels that grow geometrically, and an n-gram of level q is put into the filter q
+Counts are cut to levels that grow geometrically, and a word pair of level q is put into the filter q
 times, once for each level up to its own. Its count is read back by probing level after level until
-one is missing. The filter holds the words and word pairs that make up at least a fixed share of all
-tokens, so its size has a bound that doesn't depend on the corpus; it is broadcast to the workers.
+one is missing. The filter holds every pair of the corpus and grows with it, so it is stored in slices
+by key, and so are the words with their exact counts. Texts are scored in groups: a group sends its
+different words and pairs to their slices, and the counts come back to it.
 
 A word's probability mixes the pair's relative frequency after the word before it with the word's own
 frequency. The mixing weight is chosen on the training documents, with each pair's own occurrence left out.
@@ -11,21 +12,18 @@ frequency. The mixing weight is chosen on the training documents, with each pair
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import spans
 from .corpus import bucket_count, fold, fresh_path, read_corpus
 
-#: Words and pairs of at least this share of all tokens are in the filter: at most 2**25 of each.
-LEAST_SHARE = 2.0**-25
-#: Words of at least this share have their exact counts sent to every worker: at most 2**18.
-FREQUENT_SHARE = 2.0**-18
 GROWTH = 1.25
 BITS_PER_ITEM, PROBES = 10, 4
 WEIGHTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8)
@@ -110,14 +108,10 @@ class CountFilter:
 
 
 class Model(NamedTuple):
-    """Token totals, frequent words' exact counts, the filters of words and pairs, and their weight."""
+    """Totals of tokens and of different words, the weight of pairs, and where the counts are stored."""
 
     total: int
     distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    single: CountFilter
-    double: CountFilter
     weight: float
     buckets: int
     counted: str
@@ -152,10 +146,10 @@ def _added(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def train(docs: DataFrame, work_path: str, text: str = "text") -> Model:
+def train(docs: DataFrame, work_path: str, text: str = "text", key: str = "doc_id") -> Model:
     """Count words and pairs of all texts and build the filter. Null texts count as empty.
 
-    The counts of words are written below `work_path`; scoring reads them for its baseline.
+    Both are written below `work_path`, where scoring reads them. `key` is as for `score`.
     """
     spark = docs.sparkSession
     buckets = bucket_count(docs, text, size=32 << 20)
@@ -177,62 +171,101 @@ def train(docs: DataFrame, work_path: str, text: str = "text") -> Model:
         if held:
             yield from flush()
 
-    total = _count_tokens(docs, text)
-    least = max(1, int(np.ceil(LEAST_SHARE * total)))
-    steps = levels(least)
+    steps = levels(1)
 
     def build(table: pa.Table) -> pa.Table:
-        """A bucket's slice of the filter; for words, also their counts."""
+        """A bucket's words with their counts, or its slice of the filter of pairs."""
         kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
         keys, counts = _added(table)
-        level = np.searchsorted(steps, counts, "right")
-        data = CountFilter.slice_of(keys[level > 0], level[level > 0])
-        rest = (keys.tobytes(), counts.astype("<i8").tobytes()) if kind == 1 else (b"", b"")
-        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        return pa.Table.from_batches([_batch([(kind, bucket, *rest, data)], "kind bucket keys counts filter", kinds)])
+        if kind == 1:
+            row = (kind, bucket, keys.tobytes(), counts.astype("<i8").tobytes(), b"", len(keys), int(counts.sum()))
+        else:
+            row = (kind, bucket, b"", b"", CountFilter.slice_of(keys, np.searchsorted(steps, counts, "right")), 0, 0)
+        return pa.Table.from_batches([_batch([row], "kind bucket keys counts filter distinct total", [*_COUNT_KINDS, pa.binary(), pa.int64(), pa.int64()])])
 
     counted = f"{work_path}/counts"
-    docs.select(text).mapInArrow(count, COUNTED).groupBy("kind", "bucket").applyInArrow(build, COUNTED + ", filter binary").write.parquet(counted)
-    stored = spark.read.parquet(counted)
-    slices = {(r["kind"], r["bucket"]): bytes(r["filter"]) for r in stored.select("kind", "bucket", "filter").toLocalIterator()}
-    single, double = (CountFilter({b: s for (k, b), s in slices.items() if k == kind}, buckets, steps) for kind in (1, 2))
+    stored = COUNTED + ", filter binary, distinct long, total long"
+    docs.select(text).mapInArrow(count, COUNTED).groupBy("kind", "bucket").applyInArrow(build, stored).write.parquet(counted)
+    sums = spark.read.schema(stored).parquet(counted).agg(F.sum("total"), F.sum("distinct")).first()
+    model = Model(sums[0] or 0, sums[1] or 0, 0.0, buckets, counted)
+    return model._replace(weight=_choose_weight(docs, model, text, key))
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed, numbers in zip(batch.column(0), batch.column(1)):
-                keys, counts = np.frombuffer(packed.as_py(), np.uint64), np.frombuffer(numbers.as_py(), "<i8")
-                some = counts >= FREQUENT_SHARE * total
-                yield _batch([(len(keys), keys[some].tobytes(), counts[some].tobytes())], "distinct keys counts", [pa.int64(), pa.binary(), pa.binary()])
 
-    rows = stored.where("kind = 1").select("keys", "counts").mapInArrow(frequent, "distinct long, keys binary, counts binary").collect()
-    words = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(r["keys"], np.uint64) for r in rows]])
-    counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(r["counts"], "<i8") for r in rows]])
-    order = np.argsort(words)
-    model = Model(total, sum(r["distinct"] for r in rows), words[order], counts[order], single, double, 0.0, buckets, counted)
-    return model._replace(weight=_choose_weight(docs.select(text), model))
+class Counts(NamedTuple):
+    """Per token of some texts: its text, and the counts of the word, of the one before it, and of both together."""
 
+    rows: np.ndarray
+    single: np.ndarray
+    history: np.ndarray
+    together: np.ndarray
 
-def _count_tokens(docs: DataFrame, text: str) -> int:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in batches:
-            for chunk in spans.chunks(batch.column(0)):
-                total += len(spans.runs(~_SEPARATOR[chunk.data], chunk.bounds)[0]) + chunk.rows
-        yield pa.record_batch([pa.array([total])], ["n"])
 
-    return docs.select(text).mapInArrow(count, "n long").agg(F.sum("n")).first()[0] or 0
+ASKED = "part int, kind int, bucket int, keys binary"
+ANSWERED = "part int, kind int, bucket int, counts binary"
+
 
+def _different(words: np.ndarray) -> tuple[tuple[int, np.ndarray], ...]:
+    return (1, words), (2, pair(before(words), words))
 
-def _estimates(words: np.ndarray, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the filters: counts of each word, of the word before it, and of the two together."""
-    distinct, which = np.unique(words, return_inverse=True)
-    counts = model.single(distinct)[which]
-    history = np.concatenate([model.single(np.array([_END], np.uint64)), counts[:-1]])
-    pairs, place = np.unique(pair(before(words), words), return_inverse=True)
-    return counts, history, model.double(pairs)[place]
 
+def _with_counts(docs: DataFrame, model: Model, text: str, key: str, use: Callable[[np.ndarray, Counts], pa.Table], schema: str) -> DataFrame:
+    """What `use` makes of the keys of a group of texts and the counts of all their tokens.
 
-def _choose_weight(texts: DataFrame, model: Model, sample: int = 2000) -> float:
+    Texts are grouped by `key`, some megabytes at a time. A group asks each slice for its different
+    words and pairs once, in order, so the counts come back without them.
+    """
+    buckets, steps = model.buckets, levels(1)
+    part = F.pmod(F.xxhash64("row"), F.lit(bucket_count(docs, text))).cast("int")
+    texts = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text")).withColumn("part", part)
+
+    def whole(table: pa.Table) -> spans.Chunk:
+        return next(spans.chunks(pa.concat_arrays([c.cast(pa.large_string()) for c in table.column("text").chunks]), 1 << 62))
+
+    def ask(table: pa.Table) -> pa.Table:
+        own, out = table.column("part")[0].as_py(), []
+        for kind, keys in _different(tokens(whole(table))[0]):
+            keys = spans.distinct(keys)
+            bounds = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
+            out += [(own, kind, b, keys[x:y].tobytes()) for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if y > x]
+        return pa.Table.from_batches([_batch(out, "part kind bucket keys", [pa.int32(), pa.int32(), pa.int32(), pa.binary()])])
+
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        out, stored = [], counted.to_pylist()
+        if stored and stored[0]["kind"] == 1:
+            words, counts = np.frombuffer(stored[0]["keys"], np.uint64), np.frombuffer(stored[0]["counts"], "<i8")
+        elif stored:
+            pairs = CountFilter({0: stored[0]["filter"]}, 1, steps)
+        for own, kind, bucket, packed in zip(*(asked.column(c).to_pylist() for c in ("part", "kind", "bucket", "keys"))):
+            keys = np.frombuffer(packed, np.uint64)
+            if not stored:
+                found = np.zeros(len(keys))
+            elif kind == 1:
+                at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
+                found = np.where(words[at] == keys, counts[at], 0)
+            else:
+                found = pairs(keys)
+            out.append((own, kind, bucket, found.astype("<f8" if kind == 1 else "<f4").tobytes()))
+        return pa.Table.from_batches([_batch(out, "part kind bucket counts", [pa.int32(), pa.int32(), pa.int32(), pa.binary()])])
+
+    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
+        words, rows = tokens(whole(table))
+        answers, found = answers.sort_by("bucket"), []
+        for kind, keys in _different(words):
+            mine = answers.filter(pc.equal(answers.column("kind"), kind)).column("counts").to_pylist()
+            counts = np.frombuffer(b"".join(mine), "<f8" if kind == 1 else "<f4").astype(float)
+            found.append(counts[np.unique(keys, return_inverse=True)[1]])
+        single, together = found
+        # The texts' last token is an end, as is what comes before their first.
+        return use(table.column("row").to_numpy(), Counts(rows, single, np.roll(single, 1), together))
+
+    stored = docs.sparkSession.read.parquet(model.counted).select("kind", "bucket", "keys", "counts", "filter")
+    asked = texts.groupBy("part").applyInArrow(ask, ASKED)
+    answers = asked.groupBy("kind", "bucket").cogroup(stored.groupBy("kind", "bucket")).applyInArrow(answer, ANSWERED)
+    # Slices that no text asks about have no answers.
+    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(finish, schema)
+
+
+def _choose_weight(docs: DataFrame, model: Model, text: str, key: str, sample: int = 2000) -> float:
     """The mixing weight under which about `sample` training texts are most likely.
 
     Each pair's own occurrence is taken out of its counts first.
@@ -240,24 +273,15 @@ def _choose_weight(texts: DataFrame, model: Model, sample: int = 2000) -> float:
     if not model.total:
         return WEIGHTS[0]
 
-    def likelihood(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(WEIGHTS))
-        for batch in batches:
-            for chunk in spans.chunks(batch.column(0)):
-                single, history, together = _estimates(tokens(chunk)[0], model)
-                own = np.maximum(single, 1) / model.total
-                after = np.maximum(together - 1, 0) / np.maximum(history - 1, 1)
-                total += [np.log10(w * np.minimum(after, 1) + (1 - w) * own).sum() for w in WEIGHTS]
-        yield pa.record_batch([pa.array([total.tolist()])], ["sums"])
-
-    share = min(1.0, sample / max(1, texts.count()))
-    some = texts.where(F.pmod(F.xxhash64(texts.columns[0]), F.lit(1 << 20)) < share * (1 << 20))
-    sums = np.sum([r["sums"] for r in some.mapInArrow(likelihood, "sums array<double>").collect()], 0)
-    return WEIGHTS[int(np.argmax(sums))]
+    def likelihood(_: np.ndarray, counts: Counts) -> pa.Table:
+        own = np.maximum(counts.single, 1) / model.total
+        after = np.minimum(np.maximum(counts.together - 1, 0) / np.maximum(counts.history - 1, 1), 1)
+        return pa.table([pa.array([[float(np.log10(w * after + (1 - w) * own).sum()) for w in WEIGHTS]])], ["sums"])
 
-
-ASKED = "bucket int, keys binary, rows binary, alone binary"
-PART = "row long, known long, base double, alone double, sure double, n long"
+    share = min(1.0, sample / max(1, docs.count()))
+    some = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < share * (1 << 20))
+    sums = np.sum([r["sums"] for r in _with_counts(some, model, text, key, likelihood, "sums array<double>").collect()], 0)
+    return WEIGHTS[int(np.argmax(sums))]
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -266,72 +290,23 @@ def score(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id"
     `base_score` is the log10 probability under word counts with one added to each; `score` is the
     model's. A null or empty text is one end token. `key` holds whole numbers that tell rows apart;
     rows with the same key are added up. Under a model without tokens both scores are those of unseen
-    words. Words that aren't among the frequent ones meet their exact counts bucket by bucket.
+    words.
     """
-    spark = docs.sparkSession
-    buckets, weight = model.buckets, model.weight
-    shared = spark.sparkContext.broadcast(model)
-    floor = np.log10(model.total + model.distinct + 1)
-
-    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for chunk in spans.chunks(batch.column(1)):
-                words, rows = tokens(chunk)
-                single, history, together = _estimates(words, own)
-                paired = (together > 0) & (history > 0) & (single > 0)
-                after = np.minimum(together / np.maximum(history, 1), 1)
-                mixed = np.log10(weight * after[paired] + (1 - weight) * (single[paired] + 1) * 10.0**-floor)
-                sure = np.bincount(rows[paired], mixed, chunk.rows)
-                # Only a word after a known word gives up part of its own probability to pairs.
-                sure = sure + np.bincount(rows[~paired], np.where(history[~paired] > 0, np.log10(1 - weight), 0.0), chunk.rows)
-                at = np.minimum(np.searchsorted(own.words, words), max(0, len(own.words) - 1))
-                frequent = own.words[at] == words if len(own.words) else np.zeros(len(words), bool)
-                value = np.log10(own.counts[at[frequent]] + 1.0) if len(own.words) else np.zeros(0)
-                part = (np.bincount(rows[frequent], minlength=chunk.rows), np.bincount(rows[frequent], value, chunk.rows),
-                        np.bincount(rows[frequent], value * ~paired[frequent], chunk.rows), sure, np.bincount(rows, minlength=chunk.rows))
-                alone = np.bincount(rows[~paired], minlength=chunk.rows)
-                part = (part[0], part[1] - floor * part[4], part[2] - floor * alone, *part[3:])
-                mine = keys[chunk.first_row : chunk.first_row + chunk.rows]
-                packed = np.stack([c.astype("<f8") for c in part], 1)
-                # A chunk's own sums travel with the questions about its rarer words.
-                out = [(int(mine[0] % buckets), None, mine.astype("<i8").tobytes(), packed.tobytes())]
-                rare = np.flatnonzero(~frequent)
-                to = _bucket(words[rare], buckets)
-                order = np.argsort(to, kind="stable")
-                for b, few in enumerate(np.split(rare[order], np.searchsorted(to[order], np.arange(1, buckets)))):
-                    if len(few):
-                        out.append((b, words[few].tobytes(), mine[rows[few]].astype("<i8").tobytes(), (~paired[few]).tobytes()))
-                yield _batch(out, "bucket keys rows alone", [pa.int32(), *[pa.binary()] * 3])
-
-    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        words = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(k.as_py(), np.uint64) for k in counted.column("keys")]])
-        counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(c.as_py(), "<i8") for c in counted.column("counts")]])
-        parts = []
-        for keys, rows, alone in zip(asked.column("keys"), asked.column("rows"), asked.column("alone")):
-            ids = np.frombuffer(rows.as_py(), "<i8")
-            if not keys.is_valid:
-                parts.append((ids, *np.frombuffer(alone.as_py(), "<f8").reshape(-1, 5).T))
-                continue
-            own, single = np.frombuffer(keys.as_py(), np.uint64), np.frombuffer(alone.as_py(), bool)
-            at = np.minimum(np.searchsorted(words, own), max(0, len(words) - 1))
-            count = np.where(words[at] == own, counts[at], 0) if len(words) else np.zeros(len(own), np.int64)
-            distinct, which = np.unique(ids, return_inverse=True)
-            value = np.log10(count + 1.0)
-            sums = [np.bincount(which, v, len(distinct)) for v in (count > 0, value, value * single)]
-            parts.append((distinct, *sums, np.zeros(len(distinct)), np.zeros(len(distinct))))
-        row, known, base, alone, sure, n = (np.concatenate(c) for c in zip(*parts)) if parts else [np.zeros(0)] * 6
-        names = [c.split()[0] for c in PART.split(", ")]
-        return pa.table([row.astype(np.int64), known.astype(np.int64), base, alone, sure, n.astype(np.int64)], names)
-
-    counted = spark.read.parquet(model.counted).where("kind = 1").select("bucket", "keys", "counts")
-    asked = docs.select(F.col(key).cast("long"), text).mapInArrow(look, ASKED)
-    parts = asked.groupBy("bucket").cogroup(counted.groupBy("bucket")).applyInArrow(answer, PART)
-    return parts.groupBy(F.col("row").alias(key)).agg(
-        F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
-        (F.sum("alone") + F.sum("sure")).alias("score"),
-    )
+    weight, size = model.weight, model.total + model.distinct + 1
+
+    def sums(keys: np.ndarray, counts: Counts) -> pa.Table:
+        ids, which = np.unique(keys, return_inverse=True)
+        rows = which[counts.rows]
+        own = (counts.single + 1) / size
+        after = np.minimum(counts.together / np.maximum(counts.history, 1), 1) * ((counts.history > 0) & (counts.single > 0))
+        # Only a word after a known word gives up part of its own probability to pairs.
+        mixed = weight * after + np.where(counts.history > 0, 1 - weight, 1) * own
+        n, known = np.bincount(rows, minlength=len(ids)), np.bincount(rows, counts.single > 0, len(ids)).astype(np.int64)
+        return pa.table([ids, n, known, np.bincount(rows, np.log10(own), len(ids)), np.bincount(rows, np.log10(mixed), len(ids))],
+                        ["row", "n_tokens", "n_known", "base_score", "score"])
+
+    found = _with_counts(docs, model, text, key, sums, "row long, n_tokens long, n_known long, base_score double, score double")
+    return found.withColumnRenamed("row", key)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,6 +33,17 @@ def test_baseline_is_exact_and_known_text_scores_higher(spark, scratch):
     assert found[12].score > found[12].base_score
 
 
+def test_a_pair_seen_once_counts_in_a_large_corpus(spark, scratch):
+    # 36 million tokens of one repeated word, so that a single pair is a tiny share of them.
+    filler = spark.range(36).select(F.col("id").alias("doc_id"), F.expr("repeat('a ', 1000000)").alias("text"))
+    once = spark.createDataFrame([(100, "left right"), (101, "up down")], "doc_id long, text string")
+    model = scoring.train(filler.union(once), scratch)
+    asked = spark.createDataFrame([(0, "left right"), (1, "left down")], "doc_id long, text string")
+    found = {r.doc_id: r for r in scoring.score(asked, model).collect()}
+    assert found[0].n_known == found[1].n_known == 3
+    assert found[0].score > found[1].score + 1
+
+
 def test_filter_reads_levels_back():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 5000, dtype=np.uint64)
     steps = scoring.levels(1)
