@@ -88,12 +88,13 @@ def ranges_by_document(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return [(d, starts[a:b].tobytes(), ends[a:b].tobytes()) for d, a, b in zip(own.tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
 
 
-def repeated_ranges(docs: DataFrame, find: Callable[[spans.Chunk], tuple], all_of_them: bool = False) -> DataFrame:
+def repeated_ranges(docs: DataFrame, find: Callable[..., tuple], all_of_them: bool = False, within: DataFrame | None = None) -> DataFrame:
     """Ranges of every document that repeat: `doc_id`, and `starts` and `ends` packed, one or more rows each.
 
     `find` gives the spans of a chunk of texts: keys, rows, starts and ends. A range repeats if its key
     occurs earlier; with `all_of_them`, the first one of a repeated key counts as well. `docs` holds
-    `doc_id` and `text`.
+    `doc_id` and `text`. `within` holds gathered ranges: only documents that have some are searched, and
+    `find` is given them as well.
     """
     buckets = bucket_count(docs, size=16 << 20)
 
@@ -102,7 +103,8 @@ def repeated_ranges(docs: DataFrame, find: Callable[[spans.Chunk], tuple], all_o
         for batch in batches:
             doc_ids = batch.column(0).to_numpy()
             for chunk in spans.chunks(batch.column(1)):
-                keys, rows, starts, ends = find(chunk)
+                known = [c.slice(chunk.first_row, chunk.rows) for c in batch.columns[2:]]
+                keys, rows, starts, ends = find(chunk, *known)
                 held.append(Spans(keys, doc_ids[chunk.first_row + rows], starts, ends))
                 size += len(chunk.data)
                 if size >= TEXTS_AT_ONCE:
@@ -127,7 +129,10 @@ def repeated_ranges(docs: DataFrame, find: Callable[[spans.Chunk], tuple], all_o
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
         return pa.Table.from_batches([_rows(ranges_by_document(*columns), RANGES)])
 
-    dealt = docs.select("doc_id", "text").mapInArrow(gather, PACKED)
+    searched = docs.select("doc_id", "text")
+    if within is not None:
+        searched = searched.join(within, "doc_id").select("doc_id", "text", "ranges")
+    dealt = searched.mapInArrow(gather, PACKED)
     return dealt.groupBy("bucket").applyInArrow(compare, RANGES)
 
 

@@ -55,6 +55,27 @@ def test_shared_passage_stays_in_the_first_document(spark):
     assert [found[3 + k].text for k in range(len(ODD))] == [t or "" for t in ODD]
 
 
+def test_long_stretches_are_removed_whatever_their_sentences(spark):
+    def unbroken(seed: int, words: int) -> str:
+        return prose(seed, words).replace(".", "").replace("  ", " ").strip()
+
+    single = unbroken(20, 101) + "."
+    # Ends of two sentences around a short whole one, and a part of one sentence.
+    across = unbroken(21, 20) + ". " + unbroken(22, 12) + ". " + unbroken(23, 20)
+    inside = unbroken(24, 55)
+    short = unbroken(25, 49)
+    texts = [single]
+    for k in (30, 40):
+        texts += [f"{unbroken(k + n, 9)} {part} {unbroken(k + n + 4, 9)}." for n, part in enumerate((across, inside, short))]
+    texts += [single, unbroken(50, 5) + ". " + single + " " + unbroken(51, 5) + "."]
+    found = {r.doc_id: r for r in sentences.without_repeated_passages(frame(spark, texts)).collect()}
+    assert [found[k].text for k in range(4)] == texts[:4]
+    assert [found[k].text for k in (4, 5)] == [f"{unbroken(40 + n, 9)} {unbroken(44 + n, 9)}." for n in (0, 1)]
+    assert found[6].text == texts[6]
+    assert (found[7].text, found[7].n_removed) == ("", 1)
+    assert (found[8].text, found[8].n_removed) == (unbroken(50, 5) + ". " + unbroken(51, 5) + ".", 1)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
     assert sentences.without_repeated_passages(empty).collect() == []
