@@ -25,8 +25,8 @@ WORDS = 5
 THRESHOLD = 0.8
 VALUES = 128
 #: Combinations of MinHash values that bring sets together, and their length. A pair at the threshold
-#: misses all of them less than once in a million times.
-COMBINATIONS, LENGTH = 48, 6
+#: misses all of them less than once in a million times, also though combinations share values.
+COMBINATIONS, LENGTH = 84, 6
 #: Values compared between two looks at the posterior, and the probability under which a pair is dropped.
 STEP, TOLERANCE = 32, 1e-7
 #: Most sets of one kind in a task; larger groups are compared block by block.
@@ -34,7 +34,9 @@ BLOCK = 256
 
 _rng = np.random.Generator(np.random.PCG64(10))
 _MULTIPLIERS = _rng.integers(1, 1 << 62, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CHOSEN = np.stack([_rng.choice(VALUES, LENGTH, replace=False) for _ in range(COMBINATIONS)])
+# Each shuffle of the values is dealt out to combinations that have none in common.
+_AT_ONCE = VALUES // LENGTH
+_CHOSEN = np.concatenate([_rng.permutation(VALUES)[: _AT_ONCE * LENGTH].reshape(-1, LENGTH) for _ in range(COMBINATIONS // _AT_ONCE)])
 
 _WORD = np.zeros(256, bool)
 _WORD[48:58] = _WORD[97:123] = True

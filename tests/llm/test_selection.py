@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -40,6 +42,16 @@ def test_links_match_brute_force(spark, scratch):
     assert {k: r.class_id for k, r in found.items()} == dict(enumerate(root))
 
 
+def test_pairs_at_the_threshold_share_a_combination():
+    assert jaccard._CHOSEN.shape == (jaccard.COMBINATIONS, jaccard.LENGTH)
+    values, similarity = jaccard.VALUES, jaccard.THRESHOLD
+    # Values become equal one after another; a pair is found once some combination has all of its own.
+    turns = np.random.default_rng(3).permuted(np.tile(np.arange(values), (20_000, 1)), axis=1)
+    needed = turns[:, jaccard._CHOSEN].max(2).min(1) + 1
+    missed = sum(math.comb(values, n) * similarity**n * (1 - similarity) ** (values - n) * (needed > n).mean() for n in range(values + 1))
+    assert missed < 1e-6
+
+
 def test_chains_and_rings_are_single_groups(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7)]
     found = {r.id: r.root for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
