@@ -11,11 +11,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import IntegerType
 from pyspark.sql.window import Window
 
+from . import spans
 from .corpus import read_corpus
 
 LEAST_WORDS, LEAST_DISTINCT_PERCENT, MOST_CAPITALS_PERCENT = 100, 80, 10
@@ -133,15 +138,38 @@ def audit_orders(masks: DataFrame, filters: str) -> DataFrame:
     return masks.groupBy("part").applyInPandas(audit, AUDIT)
 
 
-def text_failures(text: Column) -> list[Column]:
-    """Whether a text has too few words, too many repeated ones, too many capitals, or markup characters."""
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    return [
-        F.size(words) < LEAST_WORDS,
-        F.size(F.array_distinct(words)) * 100 < F.size(words) * LEAST_DISTINCT_PERCENT,
-        F.regexp_count(text, F.lit("[A-Z]")) * 100 > F.length(text) * MOST_CAPITALS_PERCENT,
-        text.rlike(r"[#$%&*|]"),
-    ]
+def _marked(*codes: int) -> np.ndarray:
+    table = np.zeros(256, bool)
+    table[list(codes)] = True
+    return table
+
+
+_SPACE = _marked(0x20, 9, 10, 11, 12, 13)
+_CAPITAL = _marked(*range(65, 91))
+_MARKUP = _marked(*b"#$%&*|")
+_CONTINUED = _marked(*range(0x80, 0xC0))
+
+
+@arrow_udf(IntegerType())
+def text_failures(texts: pa.Array) -> pa.Array:
+    """Mask of whether a text has too few words, too many repeated ones, too many capitals, or markup characters."""
+    out = [np.zeros(0, np.int32)]
+    for chunk in spans.chunks(texts):
+        def number(table: np.ndarray) -> np.ndarray:
+            return np.diff(np.searchsorted(np.flatnonzero(table[chunk.data]), chunk.bounds))
+
+        starts, ends, docs = spans.runs(~_SPACE[chunk.data], chunk.bounds)
+        words = np.bincount(docs, minlength=chunk.rows)
+        own = spans.mix(spans.SpanHasher(chunk.data)(starts, ends) + spans.mix(docs.astype(np.uint64) + np.uint64(1)))
+        different = np.bincount(docs[np.unique(own, return_index=True)[1]], minlength=chunk.rows)
+        characters = np.diff(chunk.bounds) - number(_CONTINUED)
+        failures = (words < LEAST_WORDS, different * 100 < words * LEAST_DISTINCT_PERCENT,
+                    number(_CAPITAL) * 100 > characters * MOST_CAPITALS_PERCENT, number(_MARKUP) > 0)
+        out.append(sum(f.astype(np.int32) << k for k, f in enumerate(failures)))
+    return pa.array(np.concatenate(out), pa.int32())
+
+
+TEXT_FILTERS = 4
 
 
 def failure_masks(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,9 +182,7 @@ def failure_masks(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     told = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text"))
-    failures = text_failures(F.col("text"))
-    mask = sum((f.cast("int") * (1 << k) for k, f in enumerate(failures[1:], 1)), failures[0].cast("int"))
-    told = told.select("doc_id", "part", mask.alias("mask"), F.sha2("text", 256).alias("digest"))
+    told = told.select("doc_id", "part", text_failures("text").alias("mask"), F.sha2("text", 256).alias("digest"))
     marks = labels.where("quality = 1 or toxic = 1").groupBy("doc_id").agg(
         F.max(F.when(F.col("quality") == 1, 1).otherwise(0)).alias("good"),
         F.max(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("toxic"))
@@ -166,7 +192,7 @@ def failure_masks(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.count("*").alias("documents"), F.min(F.coalesce("doc_id", F.lit((1 << 63) - 1))).alias("first"))
     order = Window.partitionBy("digest").orderBy("first", "part", "good", "toxic")
     original = (F.row_number().over(order) == 1).cast("int")
-    copy = 1 << len(failures)
+    copy = 1 << TEXT_FILTERS
     split = alike.withColumn("original", original).select("part", "good", "toxic", F.explode(F.array(
         F.struct("mask", F.col("original").cast("long").alias("n")),
         F.struct((F.col("mask") + copy).alias("mask"), (F.col("documents") - F.col("original")).alias("n")))).alias("own"))
