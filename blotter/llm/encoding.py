@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 import os
 from array import array
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,31 @@ _PUNCTUATION = _GRAPH & ~_ASCII_LETTER
 _PUNCTUATION[ord("0") : ord("9") + 1] = False
 _PUNCTUATION[ord("'")] = False
 
-REMEMBERED_WORDS = 400_000
+
+
+def _byte_alphabet() -> np.ndarray:
+    """Byte-level BPE's printable stand-in for each byte: itself, or the next code from 256."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    codes = np.arange(256, dtype="<u4")
+    others = [b for b in range(256) if b not in printable]
+    codes[others] = 256 + np.arange(len(others))
+    return codes
+
+
+BYTE_ALPHABET = _byte_alphabet()
+REMEMBERED_WORDS = 200_000
 
 
 class TextEncoder:
-    """Encodes texts; remembers the ids of the pieces it has met, up to a fixed number."""
+    """Encodes texts; remembers the ids of the pieces it met lately, up to twice a fixed number."""
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain_text: bool = False):
+        """With `plain_text`, the strings of special tokens are text like any other."""
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.encode_special_tokens = plain_text
         settings = json.loads(tokenizer_json)
         before = settings.get("pre_tokenizer") or {}
         self.by_piece = (
@@ -44,10 +60,9 @@ class TextEncoder:
             and not before.get("add_prefix_space") and not settings.get("normalizer")
             and settings["model"].get("type") == "BPE"
         )
-        self.added = [t["content"].encode() for t in settings.get("added_tokens", [])]
+        self.added = [t["content"].encode() for t in settings.get("added_tokens", []) if not (plain_text and t["special"])]
         self.known: dict[int, bytes] = {}
-        self.alphabet = _byte_alphabet()
-        self.space = chr(self.alphabet[0x20])
+        self.older: dict[int, bytes] = {}
 
     def __call__(self, texts: pa.Array):
         """Yields, for runs of rows: the first row, the ids of all its texts, and their counts."""
@@ -95,22 +110,44 @@ class TextEncoder:
 
     def _look_up(self, keys: list[int], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        found = [self.known.get(k) for k in keys]
-        raw = data.tobytes()
-        for i, ids in enumerate(found):
-            if ids is None:
-                found[i] = self.known[keys[i]] = self._encode_piece(raw[starts[i] : ends[i]])
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, keys))
+        lacking = [i for i, ids in enumerate(found) if ids is None]
+        for i in lacking:
+            found[i] = self.older.get(keys[i])
+        new = [i for i in lacking if found[i] is None]
+        if new:
+            for i, ids in zip(new, self._encode_pieces(data, starts[new], ends[new])):
+                found[i] = ids
+        self.known.update((keys[i], found[i]) for i in lacking)
         return found
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        word = text[1:] if text[0] == " " else text
-        if word.isalpha() and max(word) < "\u0250":
-            # One word for sure, so the merges alone decide.
-            form = text.replace(" ", self.space) if text.isascii() else piece.decode("latin-1").translate(self.alphabet)
-            return array("I", [t.id for t in self.tokenizer.model.tokenize(form)]).tobytes()
-        return self._whole(piece).tobytes()
+    def _encode_pieces(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        """The ids of each piece, as packed 32-bit numbers."""
+        others = np.concatenate([[0], np.cumsum(~_letters(data))])
+        one_word = others[ends] - others[starts] == (data[starts] == 0x20)
+        one_word &= ends - starts > (data[starts] == 0x20)
+        raw, forms = data.tobytes(), BYTE_ALPHABET[data].tobytes().decode("utf-32-le")
+        merged = self.tokenizer.model.tokenize
+        ids, counts = array("I"), []
+        for start, end, word in zip(starts.tolist(), ends.tolist(), one_word.tolist()):
+            # The merges alone decide about one word.
+            own = [t.id for t in merged(forms[start:end])] if word else self._whole(raw[start:end]).tolist()
+            ids.extend(own)
+            counts.append(4 * len(own))
+        packed = ids.tobytes()
+        for stop, size in zip(accumulate(counts), counts):
+            yield packed[stop - size : stop]
+
+
+def _letters(data: np.ndarray) -> np.ndarray:
+    """Marks the bytes of Latin letters up to U+024F."""
+    letters = _ASCII_LETTER[data]
+    lead, after = data[:-1], data[1:]
+    pairs = (lead >= 0xC4) & (lead <= 0xC9) | (lead == 0xC3) & (after != 0x97) & (after != 0xB7)
+    letters[:-1] |= pairs
+    letters[1:] |= pairs
+    return letters
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -120,16 +157,11 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     if len(data) > 2:
         low = before[1:]
         latin[1:] = (data[:-2] == 0xC3) & (low >= 0x80) & (low <= 0xBF) & (low != 0x97) & (low != 0xB7)
-    letter = _ASCII_LETTER[before] | latin
+    letter, visible = _ASCII_LETTER[before] | latin, _GRAPH[before] | latin
     cut = letter & _PUNCTUATION[here]
-    # A single space between visible characters belongs to the word after it.
-    after = np.append(data[2:], 0)
-    cut |= (_GRAPH[before] | latin) & (here == 0x20) & (_GRAPH[after] | (after == 0xC3))
+    cut |= _PUNCTUATION[before] & _ASCII_LETTER[here]
+    # White space after a visible character starts a word, or belongs to the one after it.
+    cut |= visible & ((here == 0x20) | (here == 0x0A))
+    # So does what follows a single line break.
+    cut[1:] |= visible[:-1] & (before[1:] == 0x0A) & _GRAPH[here[1:]]
     return np.flatnonzero(cut) + 1
-
-
-def _byte_alphabet() -> dict[int, int]:
-    """Byte-level BPE's printable stand-in for each byte: itself, or the next code from 256."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = (b for b in range(256) if b not in printable)
-    return {b: 256 + k for k, b in enumerate(others)}

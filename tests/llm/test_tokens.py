@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from blotter.llm import packing, tokens
+from blotter.llm import encoding, packing, tokens
 from llm.rows import DOCS, ODD, frame, prose
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -24,6 +27,16 @@ def test_packed_ids_come_back(width):
     assert (packing.unpack(packed, width, 1234, 99) == ids[1234:1333]).all()
 
 
+def test_pieces_encode_as_whole_texts():
+    """Texts of characters at which words begin or end, in every order."""
+    rng, encoder, tokenizer = random.Random(7), encoding.TextEncoder(Path(FILE).read_text()), Tokenizer.from_file(FILE)
+    signs = [" ", "  ", "\n", "\n\n", "\t", ".", "'s", "'", '"', "(", "a", "To", "é", "É", "Ā", "ǆ", "ſ", "×", "µ", "7", "中", "\u00a0", "\u3000", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 12))) for _ in range(20_000)]
+    for first, ids, counts in encoder(pa.array(texts, pa.large_string())):
+        for row, own in enumerate(np.split(ids, np.cumsum(counts)[:-1]), first):
+            assert own.tolist() == tokenizer.encode(texts[row], add_special_tokens=False).ids, texts[row]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_written_ids_are_the_tokenizers(spark, scratch, name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
