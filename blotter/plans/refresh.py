@@ -12,11 +12,13 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import cleaning, current, dashboard, fetch, history, portal_fetch, reports
-from ..schema import CLEANED_COLUMNS, CLEANED_SCHEMA, FETCH_WINDOW, REPORT_SCHEMAS, extended
-from ..sources import publish, storage, tables
-from ..workspace import output_path
+from ..schema import (
+    CLEANED_COLUMNS, CLEANED_SCHEMA, FETCH_WINDOW, RECORD_FIELDS, RECORD_SCHEMA, REPORT_SCHEMAS, extended)
+from ..sources import portal, publish, storage, tables
+from ..workspace import folder_names, output_path
 
 
 def cleaned_rows(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
@@ -93,19 +95,13 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full refresh in one application: fetch, land, clean, report, publish.
 
     The records come from the live portal when ``blotter.portal.url`` is set
-    (see :func:`fetched_records`); otherwise they are those the latest
+    (see :func:`live_snapshot`); otherwise they are those the latest
     complete stored fetch run delivered, with those of every run it resumed.
     Each stage runs only after the one before it has
     succeeded; an exception stops the refresh before anything later is
     written. Returns one row per report: report, row_count, crime_count_total.
     """
-    landing = output_path(spark, tables_dir, "refresh", "raw_snapshot")
-    # A fetch may fail half-way: it lands beside the last snapshot, which it replaces when whole.
-    arriving = output_path(spark, tables_dir, "refresh", "arriving")
-    storage.land_raw(fetched_records(spark, tables_dir), arriving)
-    spark.read.text(arriving).write.mode("overwrite").text(landing)
-
-    raw = storage.scan_json(spark, landing, landed_record_schema()).select("record.*")
+    raw = landed_snapshot(spark, tables_dir)
     cleaned_path = output_path(spark, tables_dir, "refresh", "cleaned")
     storage.write_partitioned(cleaning.clean_incidents(raw), cleaned_path)
     cleaned = storage.scan_partitioned(spark, cleaned_path)
@@ -141,52 +137,55 @@ def refresh_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def fetched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records to land, with their provenance and JSON text (column ``record``).
+def landed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the raw snapshot that a refresh works on and return its records' declared fields.
 
-    With ``blotter.portal.url`` set, the portal is read through the paged
-    source, taking ``blotter.portal.page_size``, ``blotter.portal.where``,
-    ``blotter.portal.max_rows``, ``blotter.portal.start_offset``,
-    ``blotter.portal.parallelism`` and ``blotter.portal.pause`` from the session. Otherwise the stored fetch is
-    replayed: the latest complete run and the runs it resumed.
+    A snapshot is a folder of its own, so the last one stays whole while the next is landed.
     """
-    url = spark.conf.get("blotter.portal.url", None)
-    if url:
-        from ..sources import portal
-
-        def setting(name, default=None):
-            return spark.conf.get(f"blotter.portal.{name}", default)
-
-        window = f"date_occ >= '{FETCH_WINDOW[0]}T00:00:00' AND date_occ <= '{FETCH_WINDOW[1]}T23:59:59'"
-        fetched = portal.read_portal(
-            spark, url,
-            page_size=setting("page_size", "1000"),
-            where=setting("where", window),
-            max_rows=setting("max_rows"),
-            start_offset=setting("start_offset"),
-            parallelism=setting("parallelism", "4"),
-            pause=setting("pause", "0.5"),
-        )
-        return fetched.select("page_offset", "position", "record")
+    if spark.conf.get("blotter.portal.url", None):
+        return live_snapshot(spark, output_path(spark, tables_dir, "refresh", "live"))
     runs = tables.fetch_runs(spark, tables_dir)
-    pages = tables.fetch_pages(spark, tables_dir)
     chain = fetch.run_chain(runs)
-    delivered = fetch.delivered_records(runs.join(chain, "run_id", "left_semi"), pages)
-    return delivered.select("run_id", "page_id", "position", "record")
+    delivered = fetch.delivered_records(runs.join(chain, "run_id", "left_semi"), tables.fetch_pages(spark, tables_dir))
+    landing = output_path(spark, tables_dir, "refresh", "snapshots", uuid.uuid4().hex)
+    storage.land_raw(delivered.select("run_id", "page_id", "position", "record"), landing)
+    return storage.scan_json(spark, landing, landed_record_schema()).select("record.*")
 
 
-def landed_record_schema():
-    """Schema of a landed snapshot line: provenance and the record's 13 fields."""
-    from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+def live_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch the live portal into the newest snapshot below ``root`` and return its records.
+
+    A fetch that was stopped goes on where it ended; after a complete one, the next starts a new
+    snapshot. Settings, all below ``blotter.portal``: ``url``, ``page_size``, ``where`` (the occurrence window
+    unless set), ``max_rows``, ``parallelism``, ``pause`` and ``pages_at_once``. With ``start_offset`` the newest
+    snapshot keeps its records before that offset and is fetched again from there.
+    """
+    def setting(name, default=None):
+        return spark.conf.get(f"blotter.portal.{name}", default)
+
+    def number(name, default=None):
+        return None if setting(name, default) is None else int(setting(name, default))
 
-    from ..schema import RECORD_SCHEMA
+    window = f"date_occ >= '{FETCH_WINDOW[0]}T00:00:00' AND date_occ <= '{FETCH_WINDOW[1]}T23:59:59'"
+    page_size, start_offset = number("page_size", "1000"), number("start_offset")
 
-    return StructType([
-        StructField("run_id", LongType()),
-        StructField("page_id", LongType()),
-        StructField("position", IntegerType()),
-        StructField("record", RECORD_SCHEMA),
-    ])
+    def read(offset: int, rows: int) -> DataFrame:
+        return portal.read_portal(
+            spark, setting("url"), page_size=page_size, where=setting("where", window), start_offset=offset, max_rows=rows,
+            parallelism=setting("parallelism", "4"), pause=setting("pause", "0.5"))
+
+    newest = max((int(name) for name in folder_names(spark, root)), default=1)
+    ends = portal_fetch.fetch_ends(spark, f"{root}/{newest}").first()
+    if ends and ends["complete"] and start_offset is None:
+        newest += 1
+    portal_fetch.fetch_live_into(
+        spark, f"{root}/{newest}", read, page_size, number("pages_at_once", "500"), start_offset, number("max_rows"))
+    return portal_fetch.landed_pages(spark, f"{root}/{newest}").select(*RECORD_FIELDS)
+
+
+def landed_record_schema() -> StructType:
+    """Schema of a landed snapshot line: provenance and the record's 13 fields."""
+    return extended(StructType(), ("run_id", "long"), ("page_id", "long"), ("position", "integer")).add("record", RECORD_SCHEMA)
 
 
 def quarantine_invalid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,9 +265,11 @@ def portal_fetch_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_portal_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch all datasets, restart those that stopped where they ended, and return the one snapshot of both.
 
-    Datasets that are still incomplete are listed by :func:`blotter.operators.portal_fetch.fetch_ends`.
+    The snapshot stays between calls: one that was stopped goes on where it ended, and a finished one
+    gains nothing. Datasets that are still incomplete are listed by
+    :func:`blotter.operators.portal_fetch.fetch_ends`.
     """
-    snapshot = output_path(spark, tables_dir, "portal", uuid.uuid4().hex)
+    snapshot = output_path(spark, tables_dir, "portal", "resumed")
     responses = tables.portal_responses(spark, tables_dir)
     portal_fetch.fetch_pages_into(spark, responses, snapshot)
     portal_fetch.fetch_pages_into(spark, responses, snapshot, patient=True)

@@ -11,8 +11,9 @@ partitions is what one serial fetch would return. A short page does not end a
 partition. Each task pauses ``pause * n`` seconds between its requests, which
 keeps the overall request rate that of a serial fetch.
 
-A request that fails after ``retries`` attempts raises, failing the job, so
-a partial fetch is never landed as if it were complete.
+Throttled requests are repeated until they are answered. A request that fails in another way
+raises after ``retries`` attempts, failing the job, so a partial fetch is never landed as if it
+were complete.
 
 Rows: ``page_offset`` (the offset requested), ``position`` (0-based index in
 the page) and ``record`` (the record's JSON text, every key kept).
@@ -26,18 +27,26 @@ from __future__ import annotations
 import json
 import os
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = "page_offset long, position int, record string"
+THROTTLED = 429
+#: Seconds between repeats of a throttled request when the portal names none.
+LONGEST_WAIT = 60
 
 
 def fetch_page(
     url: str, limit: int, offset: int, where: str | None, timeout: float, retries: int, order: str = ":id"
 ) -> list:
-    """One page of records as parsed JSON; raises after ``retries`` failed attempts."""
+    """One page of records as parsed JSON.
+
+    A throttled request is repeated until it is answered, after the time the portal asks for or
+    else a growing one; any other failure raises after ``retries`` attempts.
+    """
     if url.startswith("file://"):
         # Stored pages end at the first empty page; like the portal, an offset
         # past the stored ones answers with no records.
@@ -50,15 +59,21 @@ def fetch_page(
     if where:
         params["$where"] = where
     target = f"{url}?{urllib.parse.urlencode(params)}"
-    for attempt in range(retries):
+    failures = throttled = 0
+    while True:
         try:
             with urllib.request.urlopen(target, timeout=timeout) as response:
                 return json.loads(response.read().decode("utf-8"))
-        except Exception:
-            if attempt == retries - 1:
+        except Exception as error:
+            if isinstance(error, urllib.error.HTTPError) and error.code == THROTTLED:
+                asked = (error.headers or {}).get("Retry-After", "")
+                time.sleep(float(asked) if asked.isdigit() else min(2 ** throttled, LONGEST_WAIT))
+                throttled += 1
+                continue
+            failures += 1
+            if failures >= retries:
                 raise
-            time.sleep(2 ** attempt)
-    return []
+            time.sleep(2 ** (failures - 1))
 
 
 class PortalPagesReader(DataSourceReader):

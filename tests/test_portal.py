@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import json
+import urllib.error
+import urllib.parse
 
 import pytest
 
+from blotter.operators.portal_fetch import fetch_live_into, landed_pages
+
 from blotter.sources import portal
 
 
@@ -44,3 +49,55 @@ def test_unreadable_page_fails_the_job(spark, scratch):
     df = portal.read_portal(spark, f"file://{scratch}/page_{{offset}}.json", parallelism=2, pause=0)
     with pytest.raises(Exception):
         df.collect()
+
+
+def test_throttled_requests_are_repeated_until_answered(monkeypatch):
+    """A stand-in for the network: two records, throttled seven times, with one broken answer between."""
+    asked, waits, answers = [], [], [429] * 5 + ["[{"] + [429] * 2 + ['[{"dr_no": "1"}]', '[{"dr_no": "2"}]', "[]"]
+
+    def answer(url, timeout):
+        asked.append(dict(urllib.parse.parse_qsl(urllib.parse.urlparse(url).query)))
+        now = answers.pop(0)
+        if now == 429:
+            raise urllib.error.HTTPError(url, 429, "slow down", {"Retry-After": "7"} if len(answers) % 2 else {}, None)
+        return io.BytesIO(now.encode())
+
+    monkeypatch.setattr(portal.urllib.request, "urlopen", answer)
+    monkeypatch.setattr(portal.time, "sleep", waits.append)
+    reader = portal.PortalPagesReader({"url": "https://portal.test/data", "page_size": "1", "parallelism": "1", "where": "x > 1", "retries": "2"})
+    rows = list(reader.read(reader.partitions()[0]))
+    assert [json.loads(r[2])["dr_no"] for r in rows] == ["1", "2"]
+    assert [a["$offset"] for a in asked] == ["0"] * 9 + ["1", "2"]
+    assert {(a["$order"], a["$where"], a["$limit"]) for a in asked} == {(":id", "x > 1", "1")}
+    assert 7.0 in waits and max(waits) <= portal.LONGEST_WAIT
+
+
+def test_other_failures_end_a_fetch(monkeypatch):
+    def answer(url, timeout):
+        raise urllib.error.HTTPError(url, 500, "broken", {}, None)
+
+    monkeypatch.setattr(portal.urllib.request, "urlopen", answer)
+    monkeypatch.setattr(portal.time, "sleep", lambda _: None)
+    with pytest.raises(urllib.error.HTTPError):
+        portal.fetch_page("https://portal.test/data", 10, 0, None, 1, 3)
+
+
+def test_killed_fetch_goes_on_where_it_ended(spark, scratch):
+    write_pages(scratch, [10, 10, 10, 10, 7], page_size=10)
+    calls = []
+
+    def read(offset, rows):
+        calls.append(offset)
+        if len(calls) == 3:
+            raise KeyboardInterrupt
+        return portal.read_portal(spark, f"file://{scratch}/page_{{offset}}.json", page_size=10, pause=0, parallelism=2, start_offset=offset, max_rows=rows)
+
+    with pytest.raises(KeyboardInterrupt):
+        fetch_live_into(spark, f"{scratch}/snapshot", read, 10, pages_at_once=2)
+    assert landed_pages(spark, f"{scratch}/snapshot").count() == 40
+    for _ in range(2):
+        fetch_live_into(spark, f"{scratch}/snapshot", read, 10, pages_at_once=2)
+        assert sorted(int(r.dr_no) for r in landed_pages(spark, f"{scratch}/snapshot").collect()) == list(range(47))
+    assert calls == [0, 20, 40, 40]
+    fetch_live_into(spark, f"{scratch}/capped", read, 10, pages_at_once=2, max_rows=25)
+    assert landed_pages(spark, f"{scratch}/capped").count() == 25

@@ -90,8 +90,15 @@ def test_publish_twice_keeps_one_copy(spark, sf001):
 def test_refresh_all(spark, sf001):
     summary = {r.report: r for r in refresh.refresh_all(spark, sf001).collect()}
     assert len(summary) == 6 and len({r.crime_count_total for r in summary.values()}) == 1
-    delivered = analyses.fetch_incident_records(spark, sf001)
-    assert summary["yearly_trend"].crime_count_total <= delivered.count()
+    runs = {r.run_id: r for r in spark.read.parquet(f"{sf001}/fetch_runs.parquet").collect()}
+    run = max((r for r in runs.values() if r.outcome == "complete"), key=lambda r: r.started_at)
+    chain = set()
+    while run is not None and run.run_id not in chain:
+        chain.add(run.run_id)
+        run = runs.get(run.resumes_run_id)
+    delivered = analyses.fetch_incident_records(spark, sf001).where(F.col("run_id").isin(chain))
+    wanted = delivered.where("dr_no IS NOT NULL AND date_occ IS NOT NULL AND time_occ IS NOT NULL").count()
+    assert wanted > 0 and {r.crime_count_total for r in summary.values()} == {wanted}
 
 
 def test_refresh_stops_at_a_failed_stage(spark, scratch, sf001):
@@ -142,10 +149,13 @@ def test_refresh_all_from_the_portal_source(spark, scratch, sf001):
     spark.conf.set("blotter.portal.pause", "0")
     try:
         summary = {r.report: r for r in refresh.refresh_all(spark, f"{scratch}/tables").collect()}
+        # Fetching again from an offset keeps the records before it.
+        spark.conf.set("blotter.portal.start_offset", "20")
+        again = refresh.refresh_all(spark, f"{scratch}/tables").collect()
     finally:
-        for key in ("url", "page_size", "pause"):
+        for key in ("url", "page_size", "pause", "start_offset"):
             spark.conf.unset(f"blotter.portal.{key}")
-    assert {r.crime_count_total for r in summary.values()} == {25}
+    assert {r.crime_count_total for r in summary.values()} == {r.crime_count_total for r in again} == {25}
     assert summary["counts_by_area"].row_count == 3
     published = spark.table("`incident_reports`.`counts_by_area`")
     assert published.count() == 3 and published.agg(F.sum("crime_count")).first()[0] == 25
