@@ -10,7 +10,7 @@ from . import cleaning
 from .joins import small_side
 
 
-def _listed(rows: DataFrame, code: Column, name: Column, codes: DataFrame, code_column: str, name_column: str) -> DataFrame:
+def with_entry(rows: DataFrame, code: Column, name: Column, codes: DataFrame, code_column: str, name_column: str) -> DataFrame:
     """Add ``entry``: the list's entry for the code or, without one, the lowest code with the same name.
 
     Names are compared in upper case with runs of white space as one space.
@@ -32,9 +32,9 @@ def dashboard_incidents(current: DataFrame, areas: DataFrame, offenses: DataFram
     """
     raw = current.withColumns({"raw_area": F.col("area_name"), "raw_offense": F.col("crm_cd_desc")})
     rows = cleaning.clean_incidents(raw, keep=["area", "crm_cd", "raw_area", "raw_offense"]).drop("area_name", "crm_cd_desc")
-    rows = _listed(rows, digits_as_int(F.col("area")), F.col("raw_area"),
+    rows = with_entry(rows, digits_as_int(F.col("area")), F.col("raw_area"),
                    areas.select("area_code", "area_name", "bureau"), "area_code", "area_name").withColumnRenamed("entry", "a")
-    rows = _listed(rows, digits_as_int(F.col("crm_cd")), F.col("raw_offense"),
+    rows = with_entry(rows, digits_as_int(F.col("crm_cd")), F.col("raw_offense"),
                    offenses.select("crm_cd", "crm_cd_desc", "category", "tier"), "crm_cd", "crm_cd_desc")
     valid = coordinate_class(F.col("lat"), F.col("lon")) == "valid"
     return rows.select(

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import (
     approx,
+    changepoints,
     cleaning,
     current,
     fetch,
+    location_names,
     locations,
     mocodes,
     models,
+    outcomes,
     profiles,
     quality,
+    revisions,
     spatial,
     trends,
 )
@@ -372,3 +376,34 @@ def partial_month_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated final count of each month, from how late earlier months' reports came."""
     current_rows = cleaning.clean_incidents(current_records(spark, tables_dir), keep=["date_rptd"])
     return trends.partial_month_estimates(current_rows)
+
+
+# Revisions, outcomes and shifts
+
+def monthly_trend_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly counts as they stood at the end of every landing month, and how each was revised."""
+    return revisions.monthly_trend_as_of(tables.incident_reports(spark, tables_dir))
+
+
+def time_to_arrest_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per offence category, the share of cases still without an arrest by days since the report."""
+    return outcomes.time_to_arrest_curve(tables.incident_reports(spark, tables_dir), tables.offense_codes(spark, tables_dir))
+
+
+def count_changepoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months in which an area's level of incidents shifted lastingly."""
+    return changepoints.count_changepoints(_cleaned(spark, tables_dir))
+
+
+def misspelled_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations that are probably misspellings of a more frequent one."""
+    return location_names.misspelled_locations(current_records(spark, tables_dir))
+
+
+def location_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store monthly sketches of the locations of each area, and answer every span of months from them."""
+    from ..workspace import output_path
+
+    path = output_path(spark, tables_dir, "location_sketches")
+    location_names.monthly_location_sketches(current_records(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return location_names.locations_of_spans(spark.read.parquet(path))
