@@ -61,7 +61,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     for batch in batches:
         for chunk in spans.chunks(_lower(batch.column(0))):
             held.append(_terms(chunk)[0])
-            if sum(map(len, held)) > 4_000_000:
+            if sum(map(len, held)) > 1_000_000:
                 yield added()
                 held = []
     if held:

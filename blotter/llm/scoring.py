@@ -7,11 +7,16 @@ by key, and so are the words with their exact counts. Texts are scored in groups
 different words and pairs to their slices, and the counts come back to it.
 
 A word's probability mixes the pair's relative frequency after the word before it with the word's own
-frequency. The mixing weight is chosen on the training documents, with each pair's own occurrence left out.
+frequency. The weight of pairs is the share of all pairs' occurrences that are not their only one, which
+is how likely the next pair of a text is to be a known one.
+
+The probabilities of all words that may follow add up to no more than one: counts are read as the least of
+their level, and a pair that isn't there is so rarely found that this adds less than is held back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -25,8 +30,10 @@ from . import spans
 from .corpus import bucket_count, fold, fresh_path, read_corpus
 
 GROWTH = 1.25
-BITS_PER_ITEM, PROBES = 10, 4
-WEIGHTS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.4, 0.6, 0.8)
+#: Probes that tell levels apart. One probe more halves the share of absent keys that seem present.
+PROBES = 4
+#: Part of a pair's probability held back for pairs that seem present.
+HELD_BACK = 0.05
 TOKENS_AT_ONCE = 4_000_000
 
 _SEPARATOR = np.zeros(256, bool)
@@ -68,39 +75,46 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 
 
 class CountFilter:
-    """Bloom filter from keys to count levels, in slices that are built apart from each other."""
+    """Bloom filter from keys to count levels. The first level, which says whether a key is there, takes more probes."""
 
-    def __init__(self, slices: dict[int, bytes], buckets: int, steps: np.ndarray):
-        sizes = np.array([len(slices.get(b, b"\0")) for b in range(buckets)], np.int64)
-        self.first, self.bits = (np.cumsum(sizes) - sizes) * 8, sizes * 8
-        self.data = np.frombuffer(b"".join(slices.get(b, b"\0") for b in range(buckets)), np.uint8)
-        upper = np.append(steps[1:], steps[-1] * 2) - 1
-        self.counts = np.concatenate([[0.0], np.sqrt(steps * upper.astype(float))])
+    def __init__(self, data: bytes, steps: np.ndarray, first_probes: int):
+        # Bits of the first level come first; their number is ahead of them.
+        self.bits = int.from_bytes(data[:8], "little"), 8 * len(data) - 64 - int.from_bytes(data[:8], "little")
+        self.data, self.counts, self.first_probes = np.frombuffer(data, np.uint8, offset=8), np.append(0.0, steps), first_probes
 
     @staticmethod
-    def places(keys: np.ndarray, level: np.ndarray | int, bits: np.ndarray | int) -> np.ndarray:
-        """The bits of keys at a level, one row per probe, in a slice of `bits` bits."""
-        own = spans.mix(keys + np.asarray(level, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
-        step = (own >> np.uint64(33)) | np.uint64(1)
-        return np.stack([((own + np.uint64(k) * step) & np.uint64(0xFFFFFFFF)) * np.asarray(bits, np.uint64) >> np.uint64(32) for k in range(PROBES)]).astype(np.int64)
+    def places(keys: np.ndarray, level: int, bits: int, probes: int) -> Iterator[np.ndarray]:
+        """The bits of keys at a level, probe by probe, among `bits` bits."""
+        own = spans.mix(keys + np.uint64(level * 0xC2B2AE3D27D4EB4F % (1 << 64)))
+        step = spans.mix(own + np.uint64(1)) | np.uint64(1)
+        for _ in range(probes):
+            yield ((own >> np.uint64(32)) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
+            own = own + step
 
     @classmethod
-    def slice_of(cls, keys: np.ndarray, level: np.ndarray) -> bytes:
-        """The filter of keys and their levels."""
-        size = max(1, int(level.sum()) * BITS_PER_ITEM // 8 + 1)
-        data = np.zeros(size * 8, bool)
-        for step in range(1, int(level.max(initial=0)) + 1):
-            data[cls.places(keys[level >= step], step, size * 8).ravel()] = True
-        return np.packbits(data, bitorder="little").tobytes()
+    def of(cls, keys: np.ndarray, level: np.ndarray, first_probes: int) -> bytes:
+        """The filter of keys and their levels. Half of the bits of each part are set."""
+        parts = []
+        for first, probes, items in ((True, first_probes, len(keys)), (False, PROBES, int(level.sum()) - len(keys))):
+            bits = 8 * (int(items * probes / np.log(2)) // 8 + 1)
+            marks = np.zeros(bits, bool)
+            for step in range(1, 2) if first else range(2, int(level.max(initial=0)) + 1):
+                for at in cls.places(keys[level >= step], step, bits, probes):
+                    marks[at] = True
+            parts.append(np.packbits(marks, bitorder="little").tobytes())
+        return (8 * len(parts[0])).to_bytes(8, "little") + b"".join(parts)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """Estimated count of each key; 0 for those not in the filter."""
+        """Count of each key, the least of its level; 0 for those not in the filter."""
         found = np.zeros(len(keys), np.int64)
-        own = _bucket(keys, len(self.bits))
         left = np.arange(len(keys))
         for level in range(1, len(self.counts)):
-            at = self.places(keys[left], level, self.bits[own[left]]) + self.first[own[left]]
-            left = left[((self.data[at >> 3] >> (at & 7).astype(np.uint8)) & 1).all(0)]
+            first = level == 1
+            own, at_least = keys[left], np.arange(len(left))
+            for probe in self.places(own, level, self.bits[not first], self.first_probes if first else PROBES):
+                at = probe[at_least] + (0 if first else self.bits[0])
+                at_least = at_least[self.data[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0]
+            left = left[at_least]
             if not len(left):
                 break
             found[left] = level
@@ -108,16 +122,19 @@ class CountFilter:
 
 
 class Model(NamedTuple):
-    """Totals of tokens and of different words, the weight of pairs, and where the counts are stored."""
+    """Totals of tokens and of different words, the weight of pairs, and how and where the counts are stored."""
 
     total: int
     distinct: int
     weight: float
     buckets: int
+    probes: int
     counted: str
 
 
 COUNTED = "kind int, bucket int, keys binary, counts binary"
+#: `number` counts a slice's different words, or its pairs that occur once.
+STORED = COUNTED + ", filter binary, number long, total long"
 
 
 def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple]:
@@ -133,6 +150,7 @@ def _batch(rows: list[tuple], names: str, kinds: list[pa.DataType]) -> pa.Record
 
 
 _COUNT_KINDS = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+_STORED_KINDS = [*_COUNT_KINDS, pa.binary(), pa.int64(), pa.int64()]
 
 
 def _added(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -146,10 +164,10 @@ def _added(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def train(docs: DataFrame, work_path: str, text: str = "text", key: str = "doc_id") -> Model:
+def train(docs: DataFrame, work_path: str, text: str = "text") -> Model:
     """Count words and pairs of all texts and build the filter. Null texts count as empty.
 
-    Both are written below `work_path`, where scoring reads them. `key` is as for `score`.
+    Both are written below `work_path`, where scoring reads them.
     """
     spark = docs.sparkSession
     buckets = bucket_count(docs, text, size=32 << 20)
@@ -171,6 +189,9 @@ def train(docs: DataFrame, work_path: str, text: str = "text", key: str = "doc_i
         if held:
             yield from flush()
 
+    # Words take two bytes or more, so there are fewer different ones than this. A pair that isn't there
+    # may seem present after any word: for all words together, this adds less than is held back.
+    probes = math.ceil(math.log2((buckets << 24) / HELD_BACK))
     steps = levels(1)
 
     def build(table: pa.Table) -> pa.Table:
@@ -178,17 +199,17 @@ def train(docs: DataFrame, work_path: str, text: str = "text", key: str = "doc_i
         kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
         keys, counts = _added(table)
         if kind == 1:
-            row = (kind, bucket, keys.tobytes(), counts.astype("<i8").tobytes(), b"", len(keys), int(counts.sum()))
+            own = keys.tobytes(), counts.astype("<i8").tobytes(), b"", len(keys)
         else:
-            row = (kind, bucket, b"", b"", CountFilter.slice_of(keys, np.searchsorted(steps, counts, "right")), 0, 0)
-        return pa.Table.from_batches([_batch([row], "kind bucket keys counts filter distinct total", [*_COUNT_KINDS, pa.binary(), pa.int64(), pa.int64()])])
+            own = b"", b"", CountFilter.of(keys, np.searchsorted(steps, counts, "right"), probes), int((counts == 1).sum())
+        return pa.Table.from_batches([_batch([(kind, bucket, *own, int(counts.sum()))], "kind bucket keys counts filter number total", _STORED_KINDS)])
 
     counted = f"{work_path}/counts"
-    stored = COUNTED + ", filter binary, distinct long, total long"
-    docs.select(text).mapInArrow(count, COUNTED).groupBy("kind", "bucket").applyInArrow(build, stored).write.parquet(counted)
-    sums = spark.read.schema(stored).parquet(counted).agg(F.sum("total"), F.sum("distinct")).first()
-    model = Model(sums[0] or 0, sums[1] or 0, 0.0, buckets, counted)
-    return model._replace(weight=_choose_weight(docs, model, text, key))
+    docs.select(text).mapInArrow(count, COUNTED).groupBy("kind", "bucket").applyInArrow(build, STORED).write.parquet(counted)
+    sums = {r["kind"]: r for r in spark.read.schema(STORED).parquet(counted).groupBy("kind").agg(F.sum("total").alias("total"), F.sum("number").alias("number")).collect()}
+    if not sums:
+        return Model(0, 0, 0.0, buckets, probes, counted)
+    return Model(sums[1]["total"], sums[1]["number"], 1 - sums[2]["number"] / (sums[2]["total"] + 1), buckets, probes, counted)
 
 
 class Counts(NamedTuple):
@@ -234,7 +255,7 @@ def _with_counts(docs: DataFrame, model: Model, text: str, key: str, use: Callab
         if stored and stored[0]["kind"] == 1:
             words, counts = np.frombuffer(stored[0]["keys"], np.uint64), np.frombuffer(stored[0]["counts"], "<i8")
         elif stored:
-            pairs = CountFilter({0: stored[0]["filter"]}, 1, steps)
+            pairs = CountFilter(stored[0]["filter"], steps, model.probes)
         for own, kind, bucket, packed in zip(*(asked.column(c).to_pylist() for c in ("part", "kind", "bucket", "keys"))):
             keys = np.frombuffer(packed, np.uint64)
             if not stored:
@@ -258,30 +279,19 @@ def _with_counts(docs: DataFrame, model: Model, text: str, key: str, use: Callab
         # The texts' last token is an end, as is what comes before their first.
         return use(table.column("row").to_numpy(), Counts(rows, single, np.roll(single, 1), together))
 
-    stored = docs.sparkSession.read.parquet(model.counted).select("kind", "bucket", "keys", "counts", "filter")
+    stored = docs.sparkSession.read.schema(STORED).parquet(model.counted).select("kind", "bucket", "keys", "counts", "filter")
     asked = texts.groupBy("part").applyInArrow(ask, ASKED)
     answers = asked.groupBy("kind", "bucket").cogroup(stored.groupBy("kind", "bucket")).applyInArrow(answer, ANSWERED)
     # Slices that no text asks about have no answers.
     return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(finish, schema)
 
 
-def _choose_weight(docs: DataFrame, model: Model, text: str, key: str, sample: int = 2000) -> float:
-    """The mixing weight under which about `sample` training texts are most likely.
-
-    Each pair's own occurrence is taken out of its counts first.
-    """
-    if not model.total:
-        return WEIGHTS[0]
-
-    def likelihood(_: np.ndarray, counts: Counts) -> pa.Table:
-        own = np.maximum(counts.single, 1) / model.total
-        after = np.minimum(np.maximum(counts.together - 1, 0) / np.maximum(counts.history - 1, 1), 1)
-        return pa.table([pa.array([[float(np.log10(w * after + (1 - w) * own).sum()) for w in WEIGHTS]])], ["sums"])
-
-    share = min(1.0, sample / max(1, docs.count()))
-    some = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < share * (1 << 20))
-    sums = np.sum([r["sums"] for r in _with_counts(some, model, text, key, likelihood, "sums array<double>").collect()], 0)
-    return WEIGHTS[int(np.argmax(sums))]
+def probabilities(counts: Counts, model: Model) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's probability under word counts with one added to each, and under the model."""
+    own = (counts.single + 1) / (model.total + model.distinct + 1)
+    after = np.minimum(counts.together / np.maximum(counts.history, 1), 1) * ((counts.history > 0) & (counts.single > 0))
+    # Only a word after a known word gives up part of its own probability to pairs.
+    return own, model.weight * (1 - HELD_BACK) * after + np.where(counts.history > 0, 1 - model.weight, 1) * own
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -292,15 +302,10 @@ def score(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id"
     rows with the same key are added up. Under a model without tokens both scores are those of unseen
     words.
     """
-    weight, size = model.weight, model.total + model.distinct + 1
-
     def sums(keys: np.ndarray, counts: Counts) -> pa.Table:
         ids, which = np.unique(keys, return_inverse=True)
         rows = which[counts.rows]
-        own = (counts.single + 1) / size
-        after = np.minimum(counts.together / np.maximum(counts.history, 1), 1) * ((counts.history > 0) & (counts.single > 0))
-        # Only a word after a known word gives up part of its own probability to pairs.
-        mixed = weight * after + np.where(counts.history > 0, 1 - weight, 1) * own
+        own, mixed = probabilities(counts, model)
         n, known = np.bincount(rows, minlength=len(ids)), np.bincount(rows, counts.single > 0, len(ids)).astype(np.int64)
         return pa.table([ids, n, known, np.bincount(rows, np.log10(own), len(ids)), np.bincount(rows, np.log10(mixed), len(ids))],
                         ["row", "n_tokens", "n_known", "base_score", "score"])

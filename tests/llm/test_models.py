@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from blotter.llm import fingerprints, language, quality, scoring
@@ -45,13 +46,31 @@ def test_a_pair_seen_once_counts_in_a_large_corpus(spark, scratch):
 
 
 def test_filter_reads_levels_back():
-    keys = np.random.default_rng(1).integers(0, 1 << 63, 5000, dtype=np.uint64)
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 50_000, dtype=np.uint64)
     steps = scoring.levels(1)
-    level = np.arange(5000) % 9 + 1
-    known = scoring.CountFilter({0: scoring.CountFilter.slice_of(keys, level)}, 1, steps)
+    level = np.arange(len(keys)) % 9 + 1
+    known = scoring.CountFilter(scoring.CountFilter.of(keys, level, 24), steps, 24)
     found = known(keys)
     assert (found >= known.counts[level]).all() and (found == known.counts[level]).mean() > 0.9
-    assert (known(keys + np.uint64(1)) == 0).mean() > 0.9
+    assert not known(keys + np.uint64(1)).any()
+
+
+def test_probabilities_of_the_next_word_add_up_to_one_at_most(spark, scratch):
+    # Made-up text of 3,000 different words, some very common and most rare.
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(k)}" for k in np.minimum(rng.zipf(1.3, 400), 3000)) for _ in range(100)]
+    model = scoring.train(frame(spark, texts), scratch)
+    counts = Counter(w for t in texts for w in t.split())
+    before = [w for w, n in counts.items() if n == 1][:3] + [w for w, _ in counts.most_common(3)]
+    asked = frame(spark, [f"{b} {w}" for b in before for w in [*counts, "\n"]])
+
+    def second(keys, found):
+        at = np.searchsorted(found.rows, np.arange(len(keys))) + 1
+        return pa.table([keys, scoring.probabilities(found, model)[1][at]], ["row", "p"])
+
+    rows = {r.row: r.p for r in scoring._with_counts(asked, model, "text", "doc_id", second, "row long, p double").collect()}
+    sums = np.array([rows[k] for k in range(len(rows))]).reshape(len(before), -1).sum(1)
+    assert (sums <= 1).all() and (sums > 0.5).all()
 
 
 def test_scoring_without_texts(spark, scratch):
