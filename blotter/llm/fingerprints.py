@@ -10,6 +10,7 @@ terms, so short and long texts alike keep some hashes through an edit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -50,6 +51,11 @@ def _lower(texts: pa.Array) -> pa.Array:
     return pc.utf8_lower(texts.cast(pa.large_string()))
 
 
+def _few_at_once(texts: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
+    """Parts of a column, so that only a few texts are copied at a time."""
+    return (texts.slice(at, rows) for at in range(0, len(texts), rows))
+
+
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Terms with the number of documents that hold them, added up over many texts at a time."""
 
@@ -59,7 +65,7 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
     held: list[np.ndarray] = []
     for batch in batches:
-        for chunk in spans.chunks(_lower(batch.column(0))):
+        for chunk in chain.from_iterable(spans.chunks(_lower(few)) for few in _few_at_once(batch.column(0))):
             held.append(_terms(chunk)[0])
             if sum(map(len, held)) > 1_000_000:
                 yield added()
@@ -105,17 +111,14 @@ def _signatures(terms: np.ndarray, docs: np.ndarray, rows: int) -> tuple[np.ndar
     return counts, out
 
 
-def fingerprint(terms_in_use: np.ndarray) -> callable:
-    """A column function from a text to its fingerprint, a string of fixed length.
+def fingerprints_of(texts: pa.Array, terms_in_use: np.ndarray) -> list[str]:
+    """The fingerprint of each text, a string of fixed length.
 
     Equal texts have equal fingerprints. A text without terms of the lexicon, as a null or empty
     one, is told by a hash of the whole text.
     """
-
-    @arrow_udf("string")
-    def of(texts: pa.Array) -> pa.Array:
-        column = texts.fill_null("")
-        out = []
+    out = []
+    for column in _few_at_once(texts.fill_null("")):
         for chunk in spans.chunks(_lower(column)):
             terms, docs = _terms(chunk)
             at = np.minimum(np.searchsorted(terms_in_use, terms), max(0, len(terms_in_use) - 1))
@@ -130,7 +133,15 @@ def fingerprint(terms_in_use: np.ndarray) -> callable:
             width = signs.shape[1]
             raw = signs.tobytes().decode("ascii")
             out += [raw[i : i + width] for i in range(0, len(raw), width)]
-        return pa.array(out, pa.string())
+    return out
+
+
+def fingerprint(terms_in_use: np.ndarray) -> callable:
+    """`fingerprints_of` as a column function."""
+
+    @arrow_udf("string")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array(fingerprints_of(texts, terms_in_use), pa.string())
 
     return of
 
