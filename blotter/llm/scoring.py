@@ -2,9 +2,10 @@
 
 Counts are cut to levels that grow geometrically, and a word pair of level q is put into the filter q
 times, once for each level up to its own. Its count is read back by probing level after level until
-one is missing. The filter holds every pair of the corpus and grows with it, so it is stored in slices
-by key, and so are the words with their exact counts. Texts are scored in groups: a group sends its
-different words and pairs to their slices, and the counts come back to it.
+one is missing. The filter holds every pair of the corpus and grows with it, so it is made in slices
+by key, as are the exact counts of words. Texts are worked on in groups: a group sends its different
+words and pairs to their slices, with their counts in the texts to learn from. A slice adds them up,
+and what it then says about each of the group's keys goes back to the group.
 
 A word's probability mixes the pair's relative frequency after the word before it with the word's own
 frequency. The weight of pairs is the share of all pairs' occurrences that are not their only one, which
@@ -23,18 +24,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import spans
-from .corpus import bucket_count, fold, fresh_path, read_corpus
+from .corpus import bucket_count, fold, read_corpus
 
 GROWTH = 1.25
 #: Probes that tell levels apart. One probe more halves the share of absent keys that seem present.
 PROBES = 4
 #: Part of a pair's probability held back for pairs that seem present.
 HELD_BACK = 0.05
-TOKENS_AT_ONCE = 4_000_000
 
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[0x20, 9, 10, 11, 12, 13]] = True
@@ -77,10 +78,10 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 class CountFilter:
     """Bloom filter from keys to count levels. The first level, which says whether a key is there, takes more probes."""
 
-    def __init__(self, data: bytes, steps: np.ndarray, first_probes: int):
+    def __init__(self, data: bytes, levels: int, first_probes: int):
         # Bits of the first level come first; their number is ahead of them.
         self.bits = int.from_bytes(data[:8], "little"), 8 * len(data) - 64 - int.from_bytes(data[:8], "little")
-        self.data, self.counts, self.first_probes = np.frombuffer(data, np.uint8, offset=8), np.append(0.0, steps), first_probes
+        self.data, self.levels, self.first_probes = np.frombuffer(data, np.uint8, offset=8), levels, first_probes
 
     @staticmethod
     def places(keys: np.ndarray, level: int, bits: int, probes: int) -> Iterator[np.ndarray]:
@@ -105,10 +106,10 @@ class CountFilter:
         return (8 * len(parts[0])).to_bytes(8, "little") + b"".join(parts)
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        """Count of each key, the least of its level; 0 for those not in the filter."""
-        found = np.zeros(len(keys), np.int64)
+        """Level of each key; 0 for those not in the filter."""
+        found = np.zeros(len(keys), np.uint8)
         left = np.arange(len(keys))
-        for level in range(1, len(self.counts)):
+        for level in range(1, self.levels + 1):
             first = level == 1
             own, at_least = keys[left], np.arange(len(left))
             for probe in self.places(own, level, self.bits[not first], self.first_probes if first else PROBES):
@@ -118,172 +119,128 @@ class CountFilter:
             if not len(left):
                 break
             found[left] = level
-        return self.counts[found]
+        return found
+
+
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each different key in order with its total count, if it has any."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    keys, counts = keys[first], np.add.reduceat(counts, first)
+    return keys[counts > 0], counts[counts > 0]
 
 
 class Model(NamedTuple):
-    """Totals of tokens and of different words, the weight of pairs, and how and where the counts are stored."""
+    """Totals of tokens and of different words, and the weight of pairs."""
 
     total: int
     distinct: int
     weight: float
-    buckets: int
-    probes: int
-    counted: str
 
 
-COUNTED = "kind int, bucket int, keys binary, counts binary"
-#: `number` counts a slice's different words, or its pairs that occur once.
-STORED = COUNTED + ", filter binary, number long, total long"
+class Counts(NamedTuple):
+    """Per token of some texts: its text, and the counts of the word, of the one before it, and of both together."""
+
+    rows: np.ndarray
+    single: np.ndarray
+    history: np.ndarray
+    together: np.ndarray
+
+
+def _different(words: np.ndarray) -> tuple[tuple[int, np.ndarray], ...]:
+    return (1, words), (2, pair(before(words), words))
 
 
-def _count_rows(kind: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple]:
-    """Sorted keys fall into buckets of consecutive keys."""
-    bounds = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
-    return [(kind, b, keys[x:y].tobytes(), counts[x:y].astype("<i8" if kind == 1 else "<i4").tobytes())
-            for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if y > x]
+SENT = "part int, kind int, bucket int, keys binary, counts binary"
+#: `number` counts a slice's different words, or its pairs that occur once; it and `total` are in one row of a slice.
+ANSWERED = "part int, kind int, bucket int, counts binary, number long, total long"
+_KINDS = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
 
 
-def _batch(rows: list[tuple], names: str, kinds: list[pa.DataType]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [[] for _ in kinds]
-    return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names.split())
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = [c.split() for c in schema.split(", ")]
+    columns = list(zip(*rows)) or [[] for _ in fields]
+    return pa.table([pa.array(c, _KINDS[kind]) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
 
-_COUNT_KINDS = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-_STORED_KINDS = [*_COUNT_KINDS, pa.binary(), pa.int64(), pa.int64()]
+def _squeeze(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in batches:
+        texts = [compress(t.as_buffer()) if t.is_valid else None for t in batch.column(2).cast(pa.large_binary())]
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], ["row", "learns", "text"])
 
 
-def _added(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Total count of each key of packed rows."""
-    kind = table.column("kind")[0].as_py()
-    keys = np.concatenate([np.frombuffer(k.as_py(), np.uint64) for k in table.column("keys")])
-    counts = np.concatenate([np.frombuffer(c.as_py(), "<i8" if kind == 1 else "<i4").astype(np.int64) for c in table.column("counts")])
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+def _tokens_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    expand = zstandard.ZstdDecompressor().decompress
+    texts = pa.array([expand(t.as_py()) if t.is_valid else b"" for t in table.column("text")], pa.large_binary())
+    found = [(words, rows + chunk.first_row) for chunk in spans.chunks(texts) for words, rows in [tokens(chunk)]]
+    return tuple(np.concatenate(c) for c in zip(*found))
 
 
-def train(docs: DataFrame, work_path: str, text: str = "text") -> Model:
-    """Count words and pairs of all texts and build the filter. Null texts count as empty.
+def with_counts(docs: DataFrame, learns: Column, use: Callable[[np.ndarray, Counts, Model], pa.Table], schema: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """What `use` makes of the keys of a group of texts, the counts of all their tokens, and the model.
 
-    Both are written below `work_path`, where scoring reads them.
+    Counts are those in the texts for which `learns` is true. Texts are grouped by `key`, some megabytes at
+    a time. Answers come back in the order in which the keys were sent, so without them.
     """
-    spark = docs.sparkSession
-    buckets = bucket_count(docs, text, size=32 << 20)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for kind, parts in ((1, held), (2, [pair(before(w), w) for w in held])):
-                keys, counts = np.unique(np.concatenate(parts), return_counts=True)
-                yield _batch(_count_rows(kind, keys, counts, buckets), "kind bucket keys counts", _COUNT_KINDS)
-
-        for batch in batches:
-            for chunk in spans.chunks(batch.column(0)):
-                held.append(tokens(chunk)[0])
-                if sum(map(len, held)) >= TOKENS_AT_ONCE:
-                    yield from flush()
-                    held = []
-        if held:
-            yield from flush()
-
+    groups = buckets = bucket_count(docs, text, size=16 << 20)
     # Words take two bytes or more, so there are fewer different ones than this. A pair that isn't there
     # may seem present after any word: for all words together, this adds less than is held back.
     probes = math.ceil(math.log2((buckets << 24) / HELD_BACK))
     steps = levels(1)
+    texts = docs.select(F.col(key).cast("long").alias("row"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col(text).alias("text")).mapInArrow(
+        _squeeze, "row long, learns boolean, text binary").withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)).cast("int"))
 
-    def build(table: pa.Table) -> pa.Table:
-        """A bucket's words with their counts, or its slice of the filter of pairs."""
-        kind, bucket = table.column("kind")[0].as_py(), table.column("bucket")[0].as_py()
-        keys, counts = _added(table)
-        if kind == 1:
-            own = keys.tobytes(), counts.astype("<i8").tobytes(), b"", len(keys)
-        else:
-            own = b"", b"", CountFilter.of(keys, np.searchsorted(steps, counts, "right"), probes), int((counts == 1).sum())
-        return pa.Table.from_batches([_batch([(kind, bucket, *own, int(counts.sum()))], "kind bucket keys counts filter number total", _STORED_KINDS)])
-
-    counted = f"{work_path}/counts"
-    docs.select(text).mapInArrow(count, COUNTED).groupBy("kind", "bucket").applyInArrow(build, STORED).write.parquet(counted)
-    sums = {r["kind"]: r for r in spark.read.schema(STORED).parquet(counted).groupBy("kind").agg(F.sum("total").alias("total"), F.sum("number").alias("number")).collect()}
-    if not sums:
-        return Model(0, 0, 0.0, buckets, probes, counted)
-    return Model(sums[1]["total"], sums[1]["number"], 1 - sums[2]["number"] / (sums[2]["total"] + 1), buckets, probes, counted)
-
-
-class Counts(NamedTuple):
-    """Per token of some texts: its text, and the counts of the word, of the one before it, and of both together."""
-
-    rows: np.ndarray
-    single: np.ndarray
-    history: np.ndarray
-    together: np.ndarray
-
-
-ASKED = "part int, kind int, bucket int, keys binary"
-ANSWERED = "part int, kind int, bucket int, counts binary"
-
-
-def _different(words: np.ndarray) -> tuple[tuple[int, np.ndarray], ...]:
-    return (1, words), (2, pair(before(words), words))
-
-
-def _with_counts(docs: DataFrame, model: Model, text: str, key: str, use: Callable[[np.ndarray, Counts], pa.Table], schema: str) -> DataFrame:
-    """What `use` makes of the keys of a group of texts and the counts of all their tokens.
-
-    Texts are grouped by `key`, some megabytes at a time. A group asks each slice for its different
-    words and pairs once, in order, so the counts come back without them.
-    """
-    buckets, steps = model.buckets, levels(1)
-    part = F.pmod(F.xxhash64("row"), F.lit(bucket_count(docs, text))).cast("int")
-    texts = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text")).withColumn("part", part)
-
-    def whole(table: pa.Table) -> spans.Chunk:
-        return next(spans.chunks(pa.concat_arrays([c.cast(pa.large_string()) for c in table.column("text").chunks]), 1 << 62))
-
-    def ask(table: pa.Table) -> pa.Table:
-        own, out = table.column("part")[0].as_py(), []
-        for kind, keys in _different(tokens(whole(table))[0]):
-            keys = spans.distinct(keys)
+    def send(table: pa.Table) -> pa.Table:
+        (words, rows), out = _tokens_of(table), []
+        learned = table.column("learns").to_numpy()[rows]
+        for kind, keys in _different(words):
+            keys, which = np.unique(keys, return_inverse=True)
+            counts = np.bincount(which, learned, len(keys)).astype("<u4")
             bounds = np.searchsorted(_bucket(keys, buckets), np.arange(buckets + 1))
-            out += [(own, kind, b, keys[x:y].tobytes()) for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if y > x]
-        return pa.Table.from_batches([_batch(out, "part kind bucket keys", [pa.int32(), pa.int32(), pa.int32(), pa.binary()])])
-
-    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
-        out, stored = [], counted.to_pylist()
-        if stored and stored[0]["kind"] == 1:
-            words, counts = np.frombuffer(stored[0]["keys"], np.uint64), np.frombuffer(stored[0]["counts"], "<i8")
-        elif stored:
-            pairs = CountFilter(stored[0]["filter"], steps, model.probes)
-        for own, kind, bucket, packed in zip(*(asked.column(c).to_pylist() for c in ("part", "kind", "bucket", "keys"))):
-            keys = np.frombuffer(packed, np.uint64)
-            if not stored:
-                found = np.zeros(len(keys))
-            elif kind == 1:
-                at = np.minimum(np.searchsorted(words, keys), len(words) - 1)
-                found = np.where(words[at] == keys, counts[at], 0)
+            out += [(table.column("part")[0].as_py(), kind, b, keys[x:y].tobytes(), counts[x:y].tobytes())
+                    for b, (x, y) in enumerate(zip(bounds[:-1], bounds[1:])) if y > x]
+        return _table(out, SENT)
+
+    def answer(sent: pa.Table) -> pa.Table:
+        """Add up a slice's counts, make its part of the filter, and look up what each group sent."""
+        kind = sent.column("kind")[0].as_py()
+        keys = [np.frombuffer(k.as_py(), np.uint64) for k in sent.column("keys")]
+        known, counts = _added(np.concatenate(keys), np.concatenate([np.frombuffer(c.as_py(), "<u4") for c in sent.column("counts")]))
+        if kind == 2:
+            pairs = CountFilter(CountFilter.of(known, np.searchsorted(steps, counts, "right"), probes), len(steps), probes)
+        out = []
+        for part, bucket, own in zip(sent.column("part").to_pylist(), sent.column("bucket").to_pylist(), keys):
+            if kind == 2:
+                found = pairs(own)
             else:
-                found = pairs(keys)
-            out.append((own, kind, bucket, found.astype("<f8" if kind == 1 else "<f4").tobytes()))
-        return pa.Table.from_batches([_batch(out, "part kind bucket counts", [pa.int32(), pa.int32(), pa.int32(), pa.binary()])])
+                at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+                found = np.where(known[at] == own, counts[at], 0).astype("<i8") if len(known) else np.zeros(len(own), "<i8")
+            number = int((counts == 1).sum()) if kind == 2 else len(known)
+            out.append((part, kind, bucket, found.tobytes(), *((0, 0) if out else (number, int(counts.sum())))))
+        return _table(out, ANSWERED)
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
-        words, rows = tokens(whole(table))
+        words, rows = _tokens_of(table)
+        first = answers.slice(0, 1).to_pylist()[0]
+        model = Model(first["tokens"], first["words"], 1 - first["once"] / (first["tokens"] + 1) if first["tokens"] else 0.0)
         answers, found = answers.sort_by("bucket"), []
         for kind, keys in _different(words):
-            mine = answers.filter(pc.equal(answers.column("kind"), kind)).column("counts").to_pylist()
-            counts = np.frombuffer(b"".join(mine), "<f8" if kind == 1 else "<f4").astype(float)
+            packed = b"".join(answers.filter(pc.equal(answers.column("kind"), kind)).column("counts").to_pylist())
+            counts = np.frombuffer(packed, "<i8").astype(float) if kind == 1 else np.append(0.0, steps)[np.frombuffer(packed, np.uint8)]
             found.append(counts[np.unique(keys, return_inverse=True)[1]])
         single, together = found
         # The texts' last token is an end, as is what comes before their first.
-        return use(table.column("row").to_numpy(), Counts(rows, single, np.roll(single, 1), together))
+        return use(table.column("row").to_numpy(), Counts(rows, single, np.roll(single, 1), together), model)
 
-    stored = docs.sparkSession.read.schema(STORED).parquet(model.counted).select("kind", "bucket", "keys", "counts", "filter")
-    asked = texts.groupBy("part").applyInArrow(ask, ASKED)
-    answers = asked.groupBy("kind", "bucket").cogroup(stored.groupBy("kind", "bucket")).applyInArrow(answer, ANSWERED)
-    # Slices that no text asks about have no answers.
-    return texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(finish, schema)
+    answers = texts.groupBy("part").applyInArrow(send, SENT).groupBy("kind", "bucket").applyInArrow(answer, ANSWERED)
+    words = F.col("kind") == 1
+    # One row, sent along with the answers.
+    totals = answers.agg(F.sum(F.when(words, F.col("total"))).alias("tokens"), F.sum(F.when(words, F.col("number"))).alias("words"),
+                         F.sum(F.when(~words, F.col("number"))).alias("once"))
+    told = answers.select("part", "kind", "bucket", "counts").join(F.broadcast(totals))
+    return texts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(finish, schema)
 
 
 def probabilities(counts: Counts, model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -294,30 +251,29 @@ def probabilities(counts: Counts, model: Model) -> tuple[np.ndarray, np.ndarray]
     return own, model.weight * (1 - HELD_BACK) * after + np.where(counts.history > 0, 1 - model.weight, 1) * own
 
 
-def score(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """`key`, `n_tokens`, `n_known`, `base_score` and `score` of every text.
+def score(docs: DataFrame, learns: Column, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """`key`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score` of every text.
 
-    `base_score` is the log10 probability under word counts with one added to each; `score` is the
-    model's. A null or empty text is one end token. `key` holds whole numbers that tell rows apart;
-    rows with the same key are added up. Under a model without tokens both scores are those of unseen
-    words.
+    The model learns from the texts for which `learns` is true. `base_score` is the log10 probability under
+    word counts with one added to each; `score` is the model's. A null or empty text is one end token. `key`
+    holds whole numbers that tell rows apart; rows with the same key are added up. Without texts to learn
+    from, both scores are those of unseen words.
     """
-    def sums(keys: np.ndarray, counts: Counts) -> pa.Table:
+
+    def sums(keys: np.ndarray, counts: Counts, model: Model) -> pa.Table:
         ids, which = np.unique(keys, return_inverse=True)
         rows = which[counts.rows]
         own, mixed = probabilities(counts, model)
         n, known = np.bincount(rows, minlength=len(ids)), np.bincount(rows, counts.single > 0, len(ids)).astype(np.int64)
-        return pa.table([ids, n, known, np.bincount(rows, np.log10(own), len(ids)), np.bincount(rows, np.log10(mixed), len(ids))],
-                        ["row", "n_tokens", "n_known", "base_score", "score"])
+        return pa.table([ids, n, known, np.full(len(ids), model.total), np.bincount(rows, np.log10(own), len(ids)), np.bincount(rows, np.log10(mixed), len(ids))],
+                        ["row", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    found = _with_counts(docs, model, text, key, sums, "row long, n_tokens long, n_known long, base_score double, score double")
-    return found.withColumnRenamed("row", key)
+    schema = "row long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return with_counts(docs, learns, sums, schema, text, key).withColumnRenamed("row", key)
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every document by a model of six sevenths of them; the others are held out."""
-    docs = read_corpus(spark, tables_dir).select("doc_id", "text")
     held_out = fold("doc_id", 7) == 2
-    model = train(docs.where(~held_out), fresh_path(spark, tables_dir, "language-model"))
-    return score(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+    found = score(read_corpus(spark, tables_dir), ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -17,14 +17,13 @@ def words(text: str | None) -> list[str]:
     return [*"".join(c.lower() if c < "\x80" else c for c in text or "").split(), "\n"]
 
 
-def test_baseline_is_exact_and_known_text_scores_higher(spark, scratch):
+def test_baseline_is_exact_and_known_text_scores_higher(spark):
     texts = [*[prose(k, 120) for k in range(12)], prose(3, 120), *ODD]
     docs = frame(spark, texts, extra="score")
-    model = scoring.train(docs.where("doc_id < 12"), scratch)
     counts = Counter(w for t in texts[:12] for w in words(t))
     total, distinct = sum(counts.values()), len(counts)
-    assert (model.total, model.distinct) == (total, distinct)
-    found = {r.doc_id: r for r in scoring.score(docs, model).collect()}
+    found = {r.doc_id: r for r in scoring.score(docs, F.col("doc_id") < 12).collect()}
+    assert {r.train_tokens for r in found.values()} == {total}
     for doc_id, text in enumerate(texts):
         base = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in words(text))
         row = found[doc_id]
@@ -34,49 +33,47 @@ def test_baseline_is_exact_and_known_text_scores_higher(spark, scratch):
     assert found[12].score > found[12].base_score
 
 
-def test_a_pair_seen_once_counts_in_a_large_corpus(spark, scratch):
+def test_a_pair_seen_once_counts_in_a_large_corpus(spark):
     # 36 million tokens of one repeated word, so that a single pair is a tiny share of them.
     filler = spark.range(36).select(F.col("id").alias("doc_id"), F.expr("repeat('a ', 1000000)").alias("text"))
     once = spark.createDataFrame([(100, "left right"), (101, "up down")], "doc_id long, text string")
-    model = scoring.train(filler.union(once), scratch)
-    asked = spark.createDataFrame([(0, "left right"), (1, "left down")], "doc_id long, text string")
-    found = {r.doc_id: r for r in scoring.score(asked, model).collect()}
-    assert found[0].n_known == found[1].n_known == 3
-    assert found[0].score > found[1].score + 1
+    asked = spark.createDataFrame([(200, "left right"), (201, "left down")], "doc_id long, text string")
+    found = {r.doc_id: r for r in scoring.score(filler.union(once).union(asked), F.col("doc_id") < 200).collect()}
+    assert found[200].n_known == found[201].n_known == 3
+    assert found[200].score > found[201].score + 1
 
 
 def test_filter_reads_levels_back():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 50_000, dtype=np.uint64)
     steps = scoring.levels(1)
     level = np.arange(len(keys)) % 9 + 1
-    known = scoring.CountFilter(scoring.CountFilter.of(keys, level, 24), steps, 24)
+    known = scoring.CountFilter(scoring.CountFilter.of(keys, level, 24), len(steps), 24)
     found = known(keys)
-    assert (found >= known.counts[level]).all() and (found == known.counts[level]).mean() > 0.9
+    assert (found >= level).all() and (found == level).mean() > 0.9
     assert not known(keys + np.uint64(1)).any()
 
 
-def test_probabilities_of_the_next_word_add_up_to_one_at_most(spark, scratch):
+def test_probabilities_of_the_next_word_add_up_to_one_at_most(spark):
     # Made-up text of 3,000 different words, some very common and most rare.
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{int(k)}" for k in np.minimum(rng.zipf(1.3, 400), 3000)) for _ in range(100)]
-    model = scoring.train(frame(spark, texts), scratch)
     counts = Counter(w for t in texts for w in t.split())
     before = [w for w, n in counts.items() if n == 1][:3] + [w for w, _ in counts.most_common(3)]
-    asked = frame(spark, [f"{b} {w}" for b in before for w in [*counts, "\n"]])
+    asked = [f"{b} {w}" for b in before for w in [*counts, "\n"]]
 
-    def second(keys, found):
+    def second(keys, found, model):
         at = np.searchsorted(found.rows, np.arange(len(keys))) + 1
         return pa.table([keys, scoring.probabilities(found, model)[1][at]], ["row", "p"])
 
-    rows = {r.row: r.p for r in scoring._with_counts(asked, model, "text", "doc_id", second, "row long, p double").collect()}
-    sums = np.array([rows[k] for k in range(len(rows))]).reshape(len(before), -1).sum(1)
+    docs = frame(spark, asked + texts)
+    rows = {r.row: r.p for r in scoring.with_counts(docs, F.col("doc_id") >= len(asked), second, "row long, p double").collect()}
+    sums = np.array([rows[k] for k in range(len(asked))]).reshape(len(before), -1).sum(1)
     assert (sums <= 1).all() and (sums > 0.5).all()
 
 
-def test_scoring_without_texts(spark, scratch):
-    model = scoring.train(spark.createDataFrame([], DOCS), scratch)
-    assert model.total == 0
-    assert [r.n_tokens for r in scoring.score(frame(spark, ["a b"]), model).collect()] == [3]
+def test_scoring_without_texts(spark):
+    assert scoring.score(spark.createDataFrame([], DOCS), F.lit(True)).collect() == []
+    assert [(r.n_tokens, r.train_tokens, r.score) for r in scoring.score(frame(spark, ["a b"]), F.lit(None).cast("boolean")).collect()] == [(3, 0, 0.0)]
 
 
 def test_languages_are_told_apart_and_blank_texts_are_not_named(spark):
