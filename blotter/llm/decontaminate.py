@@ -22,7 +22,7 @@ from . import spans
 from .corpus import read_corpus
 
 EDIT_SHARE = 0.05
-#: Items shorter than this many bytes say too little to be told from ordinary prose.
+#: Items shorter than this many bytes are found only as they are, between other characters than letters and digits.
 LEAST_BYTES = 30
 #: Items are looked for in blocks of at most this many bytes, so that what each task gets is bounded.
 BLOCK_BYTES = 16 << 20
@@ -57,10 +57,19 @@ def budget(size: int, share: float) -> int:
     return int(size * share)
 
 
-def cut_items(items: list[tuple[int, str]], share: float = EDIT_SHARE) -> Pieces | None:
-    """Prepare the items for the search; None if none is long enough."""
-    texts = [(i, " ".join(t.lower().split()).encode()) for i, t in items if t]
-    texts = [(i, t) for i, t in texts if len(t) >= LEAST_BYTES]
+def normal_items(items: list[tuple[int, str | None]]) -> list[tuple[int, bytes]]:
+    """The items that hold more than white space, as they would read in a normalised document.
+
+    No-break spaces and their like are characters as any other, in items as in documents.
+    """
+    items = [(i, t) for i, t in items if t]
+    lower = pc.utf8_lower(pa.array([t for _, t in items], pa.large_string()))
+    whole = [normalise(chunk).data.tobytes().strip(b" ") for chunk in spans.chunks(lower, 0)]
+    return [(i, t) for (i, _), t in zip(items, whole) if t]
+
+
+def cut_items(texts: list[tuple[int, bytes]], share: float = EDIT_SHARE) -> Pieces | None:
+    """Prepare normalised items for the search; None if there are none."""
     if not texts:
         return None
     size = min(len(t) // (budget(len(t), share) + 1) for _, t in texts)
@@ -106,6 +115,12 @@ def edit_distance(pattern: bytes, text: bytes, most: int) -> tuple[int, int]:
     return (best, end) if best <= most else (most + 1, 0)
 
 
+def _stands_alone(raw: bytes, bounds: np.ndarray, start: int, end: int) -> bool:
+    """Whether no letter or digit touches a part of a document from outside."""
+    around = raw[max(int(bounds[0]), start - 1) : start] + raw[end : min(int(bounds[1]), end + 1)]
+    return not any(byte >= 0x80 or chr(byte).isalnum() for byte in around)
+
+
 def _search(chunk: spans.Chunk, pieces: Pieces, share: float) -> list[list[tuple[int, int, int]]]:
     """For each document: (item, edits, end of the match in the normalised text)."""
     found: list[dict[int, tuple[int, int]]] = [{} for _ in range(chunk.rows)]
@@ -130,6 +145,8 @@ def _search(chunk: spans.Chunk, pieces: Pieces, share: float) -> list[list[tuple
                 first = max(int(chunk.bounds[doc]), begin - edits)
                 window = raw[first : min(int(chunk.bounds[doc + 1]), begin + len(pieces.items[item]) + edits)]
                 distance, end = edit_distance(pieces.items[item], window, edits)
+                if len(pieces.items[item]) < LEAST_BYTES and not _stands_alone(raw, chunk.bounds[doc : doc + 2], first, first + end):
+                    continue
                 if distance <= edits and distance < found[doc].get(item, (edits + 1, 0))[0]:
                     found[doc][item] = (distance, first + end - int(chunk.bounds[doc]))
     return [[(pieces.item_ids[i], *v) for i, v in sorted(own.items())] for own in found]
@@ -152,7 +169,7 @@ def leaks(items: DataFrame, text: str = "text", share: float = EDIT_SHARE) -> Co
     """The items found in a text column, with the edits needed and where each ends.
 
     Case and the amount of white space don't matter. Each item is reported once per document, at its
-    closest match. Null texts and null or short items match nothing; an item with a null id is reported
+    closest match. Null texts and null or blank items match nothing; an item with a null id is reported
     with that id. Documents stay where they are: nothing is shuffled.
     """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -161,9 +178,12 @@ def leaks(items: DataFrame, text: str = "text", share: float = EDIT_SHARE) -> Co
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         rows = own.select(F.col("item_id").cast("long"), "text").orderBy("item_id", "text").collect()
-        pieces = cut_items([(r[0], r[1]) for r in rows], share)
-        if pieces:
-            parts.append(_matcher(pieces, share)(F.col(text)))
+        found = normal_items([(r[0], r[1]) for r in rows])
+        long, short = ([x for x in found if (len(x[1]) >= LEAST_BYTES) == side] for side in (True, False))
+        for some, own_share in ((long, share), (short, 0.0)):
+            pieces = cut_items(some, own_share)
+            if pieces:
+                parts.append(_matcher(pieces, own_share)(F.col(text)))
     return F.concat(*parts)
 
 

@@ -108,12 +108,14 @@ def mix(docs: DataFrame, tokens: Column, levels: dict[str, Column], weights: dic
     steps.unpersist()
     cuts = F.broadcast(spark.createDataFrame(
         [(name, whole, *found.get(name, (0, None))) for name, whole, _ in rows], "_leaf string, _whole int, _cut long, _last long"))
-    extra = (step < F.col("_cut")) | ((step == F.col("_cut")) & F.coalesce(F.col("_place") <= F.col("_last"), F.lit(False)))
-    chosen = docs.withColumns({"_leaf": leaf, "_place": _order(seed)}).join(cuts, "_leaf")
+    extra = (F.col("_step") < F.col("_cut")) | ((F.col("_step") == F.col("_cut")) & F.coalesce(F.col("_place") <= F.col("_last"), F.lit(False)))
+    # Documents travel whole, so none of their columns can clash with those added here.
+    chosen = docs.select(F.struct(*docs.columns).alias("_doc"), leaf.alias("_leaf"), _order(seed).alias("_place"))
+    chosen = chosen.withColumn("_step", step).join(cuts, "_leaf")
     times = F.col("_whole") + extra.cast("int")
     return (
         chosen.withColumn("_times", times).where(F.col("_times") > 0)
-        .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+        .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_times")))).select("_doc.*")
     )
 
 

@@ -88,6 +88,20 @@ def test_edited_items_are_found(spark):
     assert decontaminate.clean_documents(frame(spark, texts), items.limit(0)).count() == len(texts)
 
 
+def test_items_with_other_white_space_and_short_items_are_found(spark):
+    item = "Combien de lignes\u00a0? " + prose(1, 20) + "\u2003fin\u00a0!"
+    items = spark.createDataFrame([(1, item), (2, "Forty-Two km"), (3, "\u00e9t\u00e9"), (4, " \n ")], "item_id long, text string")
+    texts = ["x " + item + " y", "it is forty-two\n km.", "forty-two kms", "l'\u00c9T\u00c9!", "\u00e9t\u00e9\u00e9", *ODD]
+    rows = frame(spark, texts).select("doc_id", decontaminate.leaks(items).alias("leaks")).collect()
+    assert {r.doc_id: [(x.item_id, x.edits) for x in r.leaks] for r in rows if r.leaks} == {0: [(1, 0)], 1: [(2, 0)], 3: [(3, 0)]}
+
+
+def test_mixing_takes_documents_with_any_columns(spark):
+    docs = frame(spark, [prose(k, 30) for k in range(40)], extra="_whole _cut _last _leaf _place _step _doc _times _tokens _epoch")
+    mixed = mixing.mix_corpus(docs)
+    assert mixed.columns == docs.columns and mixed.where("_whole <> 'mine' OR _leaf <> 'mine'").isEmpty() and mixed.count() > 10
+
+
 def test_shortage_goes_to_siblings_before_ancestors():
     tokens = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     given = mixing.leaf_budgets(tokens, 400, {}, ("one", "two"), epochs=1)
