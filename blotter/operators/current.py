@@ -85,17 +85,19 @@ def merge_into_current(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
     The table keeps one delta per landed batch: the batch's latest version of each
     report, and a mark made from the batch's rows. Only batches that are new or
     whose mark changed are written, each replacing its own delta whole, so a
-    run that stops anywhere can be repeated. Deltas are merged when read.
+    run that stops anywhere can be repeated. Deltas are merged when read, those alone that the landed
+    rows still stand behind.
     """
     ensure_checkpoint_dir(spark)
     deltas = f"{path}/deltas"
     # A NULL counts as a value of its own, as the hash would pass over it.
     row_hash = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in RAW_COLUMNS])
-    marks = raw.groupBy("batch_id").agg(F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).alias("mark"))
+    landed = raw.groupBy("batch_id").agg(
+        F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(20,0)"))).alias("mark")).checkpoint()
+    marks = landed
     if _exists(spark, deltas):
         stored = spark.read.parquet(deltas).select("batch_id", "mark").distinct()
-        marks = marks.join(stored, ["batch_id", "mark"], "left_anti")
-    marks = marks.checkpoint()
+        marks = landed.join(stored, ["batch_id", "mark"], "left_anti").checkpoint()
     if not marks.isEmpty():
         rows = raw.where(F.col("dr_no").isNotNull()).join(marks, "batch_id")
         best = rows.groupBy(F.col("batch_id").alias("delta"), "dr_no").agg(
@@ -107,8 +109,9 @@ def merge_into_current(spark: SparkSession, raw: DataFrame, path: str) -> DataFr
         )
     if not _exists(spark, deltas):
         return latest_versions(raw)
-    merged = spark.read.parquet(deltas).select(*RAW_COLUMNS, "versions")
-    return fold_versions(merged)
+    # A batch that left the input, or has no report numbers any more, leaves its delta behind.
+    valid = spark.read.parquet(deltas).join(landed, ["batch_id", "mark"], "left_semi")
+    return fold_versions(valid.select(*RAW_COLUMNS, "versions"))
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame:

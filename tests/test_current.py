@@ -64,6 +64,16 @@ def test_merge_is_idempotent_and_order_free(spark, scratch):
         assert {tuple(r) for r in again.collect()} == one_shot
 
 
+def test_records_that_left_the_input_leave_the_table(spark, scratch):
+    raw, path = raw_frame(spark, ROWS), f"{scratch}/current"
+    current.merge_into_current(spark, raw, path)
+    fewer = raw.where(F.col("batch_id") != 3)
+    numberless = fewer.withColumn("dr_no", F.when(F.col("batch_id") != 2, F.col("dr_no")))
+    for rows in (fewer, numberless, raw):
+        assert {tuple(r) for r in current.merge_into_current(spark, rows, path).collect()} == {
+            tuple(r) for r in current.latest_versions(rows).collect()}
+
+
 def test_replayed_upsert_does_not_double_count(spark, scratch):
     raw = raw_frame(spark, ROWS)
     table = f"{scratch}/table"
