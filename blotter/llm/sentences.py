@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from . import spans
 from .corpus import read_corpus
-from .repeats import covered, gathered, repeated_ranges
+from .repeats import covered, gathered, repeated_ranges, with_ranges
 
 LEAST_SENTENCES, LEAST_WORDS = 2, 25
 #: Words of a stretch that is removed whatever its sentences, and of its anchor.
@@ -94,7 +94,7 @@ def _stretches(chunk: spans.Chunk) -> tuple[np.ndarray, ...]:
 
 
 def anchors(chunk: spans.Chunk) -> tuple[np.ndarray, ...]:
-    """Keys, documents, first words and ends of the anchors: in each stretch, the words with the lowest hash."""
+    """Keys, documents and places of the anchors' first words: in each stretch, the words with the lowest hash."""
     words, owner, opens, whole = _stretches(chunk)
     if not whole.any():
         return (np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
@@ -103,18 +103,17 @@ def anchors(chunk: spans.Chunk) -> tuple[np.ndarray, ...]:
     lowest = np.where(whole, _sliding(np.minimum, keys, _PLACES), np.uint64(0))
     # Words are an anchor if they are the lowest of any stretch that holds them.
     at = np.flatnonzero(_sliding(np.maximum, np.pad(lowest, _PLACES - 1), _PLACES) == keys)
-    return keys[at], owner[at], at - opens[owner[at]], at - opens[owner[at]] + ANCHOR_WORDS
+    return keys[at], owner[at], at - opens[owner[at]], at - opens[owner[at]] + 1
 
 
 def stretches(chunk: spans.Chunk, ranges: pa.Array) -> tuple[np.ndarray, ...]:
     """Keys, documents, first words and ends of all stretches that hold one of the given anchors."""
     words, owner, opens, whole = _stretches(chunk)
     change = np.zeros(len(words) + 1, np.int64)
-    for row, parts in enumerate(ranges.to_pylist()):
-        for part in parts:
-            at = np.frombuffer(part["starts"], "<i4") + opens[row]
-            np.add.at(change, np.maximum(at - _PLACES + 1, 0), 1)
-            np.add.at(change, at + 1, -1)
+    for row, places in enumerate(ranges.field("starts").to_pylist()):
+        at = np.frombuffer(places, "<i4") + opens[row]
+        np.add.at(change, np.maximum(at - _PLACES + 1, 0), 1)
+        np.add.at(change, at + 1, -1)
     at = np.flatnonzero(whole & (np.cumsum(change)[: len(whole)] > 0))
     return spans.SpanHasher(words)(at, at + STRETCH_WORDS), owner[at], at - opens[owner[at]], at - opens[owner[at]] + STRETCH_WORDS
 
@@ -159,8 +158,7 @@ def without_repeated_passages(docs: DataFrame, least_sentences: int = LEAST_SENT
     known = own.where("doc_id is not null")
     around = gathered(repeated_ranges(known, anchors, all_of_them=True))
     ranges = gathered(repeated_ranges(known, find).union(repeated_ranges(known, stretches, within=around)))
-    return own.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
-        _remove, "doc_id long, text string, n_sentences int, n_removed int")
+    return with_ranges(own, ranges).mapInArrow(_remove, "doc_id long, text string, n_sentences int, n_removed int")
 
 
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

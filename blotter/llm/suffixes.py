@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from . import spans
 from .corpus import bucket_count, read_corpus
-from .repeats import RANGES, TEXTS_AT_ONCE, covered, gathered, ranges_by_document, repeated_ranges
+from .repeats import RANGES, TEXTS_AT_ONCE, covered, gathered, ranges_by_part, repeated_ranges, with_ranges
 
 LENGTH = 100
 #: Bytes that choose an anchor; they are the beginning of its suffix.
@@ -62,11 +62,11 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple
 
 
 def _seeds(chunk: spans.Chunk) -> tuple:
-    """Keyed seed bytes of every anchor."""
+    """Keyed seed bytes and place of every anchor."""
     at, _, _ = anchors(chunk.data, chunk.bounds)
     rows = np.searchsorted(chunk.bounds, at, "right") - 1
     own = at - chunk.bounds[rows]
-    return spans.SpanHasher(chunk.data)(at, at + SEED_BYTES), rows, own, own + SEED_BYTES
+    return spans.SpanHasher(chunk.data)(at, at + SEED_BYTES), rows, own, own + 1
 
 
 def _matrix(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int, step: int = 1) -> np.ndarray:
@@ -196,7 +196,7 @@ def repeated_stretches(docs, places, rights, lefts, left, prefixes, length: int
     return docs[row], places[row] - last, places[row] - first + length
 
 
-def _merged(table: pa.Table) -> pa.Table:
+def _merged(table: pa.Table, parts: int) -> pa.Table:
     """Ranges from all runs of a bucket, and those that the sending tasks had settled."""
     found, runs, fields = [], [], []
     for row in zip(*(table.column(c) for c in _NAMES[1:])):
@@ -219,8 +219,8 @@ def _merged(table: pa.Table) -> pa.Table:
         columns = [np.concatenate(c)[at] for c in zip(*fields)]
         found.append(repeated_stretches(*columns, np.array(prefixes)))
     columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-    rows = list(zip(*ranges_by_document(*columns))) or [[], [], []]
-    return pa.table([pa.array(c, k) for c, k in zip(rows, (pa.int64(), pa.binary(), pa.binary()))], ["doc_id", "starts", "ends"])
+    rows = list(zip(*ranges_by_part(*columns, parts))) or [[], [], [], []]
+    return pa.table([pa.array(c, k) for c, k in zip(rows, (pa.int32(), *[pa.binary()] * 3))], ["part", "docs", "starts", "ends"])
 
 
 def _bounds(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -243,7 +243,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
     """Ranges of bytes covered by stretches of `LENGTH` bytes that start earlier as well.
 
     `docs` holds `doc_id` and `text`; earlier is a smaller `doc_id`, or an earlier start in the same
-    text. Returns `doc_id` with packed `starts` and `ends`, in several rows.
+    text. Returns packed ranges by groups of documents.
     """
     buckets = bucket_count(docs, size=16 << 20)
     bounds = _bounds(docs, buckets)
@@ -255,13 +255,8 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
         order = np.lexsort((places, docs, keys))
         later = np.zeros(len(order), bool)
         later[order[1:]] = keys[order[1:]] == keys[order[:-1]]
-        rows = []
-        settled = np.flatnonzero(later)
-        for k in range(0, len(settled), 1 << 18):
-            own = settled[k : k + (1 << 18)]
-            ends = (places[own] + rights[own]).astype("<i4").tobytes()
-            starts = (places[own] - lefts[own]).astype("<i4").tobytes()
-            rows.append((int(docs[own[0]]) % buckets, docs[own].astype("<i8").tobytes(), starts, ends, b"", b"", None, b""))
+        settled = ranges_by_part(docs[later], (places - lefts)[later], (places + rights)[later], buckets)
+        rows = [(part, *ranges, b"", b"", None, b"") for part, *ranges in settled]
         firsts = np.flatnonzero(~later)
         firsts = firsts[np.argsort(np.ascontiguousarray(right[firsts]).view(f"S{right.shape[1]}").ravel(), kind="stable")]
         begin = np.ascontiguousarray(right[firsts, :8]).view(">u8").ravel().astype(np.uint64)
@@ -279,8 +274,7 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             for chunk in spans.chunks(batch.column(1)):
                 at, low, high = anchors(chunk.data, chunk.bounds)
                 wanted = np.concatenate([np.zeros(0, np.int64), *[
-                    np.frombuffer(part["starts"], "<i4") + chunk.bounds[row]
-                    for row in range(chunk.rows) for part in ranges[chunk.first_row + row].as_py()]])
+                    np.frombuffer(ranges[chunk.first_row + row].as_py()["starts"], "<i4") + chunk.bounds[row] for row in range(chunk.rows)]])
                 some = np.isin(at, wanted)
                 at, low, high = at[some], low[some], high[some]
                 rows = np.searchsorted(chunk.bounds, at, "right") - 1
@@ -296,7 +290,11 @@ def repeated_bytes(docs: DataFrame) -> DataFrame:
             yield from send(held)
 
     suffixes = docs.select("doc_id", "text").join(candidates, "doc_id").select("doc_id", "text", "ranges").mapInArrow(sort, RUNS)
-    return suffixes.groupBy("bucket").applyInArrow(_merged, RANGES)
+
+    def compare(table: pa.Table) -> pa.Table:
+        return _merged(table, buckets)
+
+    return suffixes.groupBy("bucket").applyInArrow(compare, RANGES)
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -322,8 +320,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
                 yield pa.record_batch([batch.column(0).slice(chunk.first_row, chunk.rows), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = own.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges")
-    return joined.mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    return with_ranges(own, ranges).mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def deduplicated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
