@@ -104,7 +104,9 @@ def _deal(found: Spans, buckets: int, all_of_them: bool) -> pa.RecordBatch:
     """One row per bucket of firsts to compare elsewhere, and one of repeats settled here."""
     later = not_first(found)
     settled, firsts = found.take(repeated(found) if all_of_them else later), found.take(~later)
-    rows = [(b, firsts.keys[own].tobytes(), *_places(*firsts.take(own)[1:])) for b, own in _split(_spread(firsts.keys, buckets), buckets)]
+    # Anchors are chosen for their low hashes, which would all go to the first buckets.
+    to = _spread(spans.mix(firsts.keys), buckets)
+    rows = [(b, firsts.keys[own].tobytes(), *_places(*firsts.take(own)[1:])) for b, own in _split(to, buckets)]
     rows += [(part, b"", *places) for part, *places in ranges_by_part(*settled[1:], buckets)]
     return _rows(rows, PACKED)
 

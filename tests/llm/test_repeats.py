@@ -6,7 +6,10 @@ import hashlib
 import os
 import random
 
-from blotter.llm import sentences, suffixes
+import numpy as np
+import pyarrow as pa
+
+from blotter.llm import repeats, sentences, spans, suffixes
 from llm.rows import DOCS, ODD, frame, prose
 
 
@@ -85,3 +88,13 @@ def test_empty_tables(spark):
 def test_digest_of_kept_bytes(spark):
     found = suffixes.without_repeated_bytes(frame(spark, ["plain text"])).first()
     assert hashlib.sha256(bytes(found.kept)).hexdigest() == hashlib.sha256(b"plain text").hexdigest()
+
+
+def test_anchors_spread_evenly_over_buckets():
+    letters = np.random.default_rng(3).integers(97, 123, 400_000, dtype=np.uint8)
+    (chunk,) = spans.chunks(pa.array([letters.tobytes().decode()]))
+    keys, rows, starts, ends = suffixes._seeds(chunk)
+    dealt = repeats._deal(repeats.Spans(keys, rows, starts, ends), 8, True).to_pylist()
+    sizes = [len(row["keys"]) // 8 for row in dealt if row["keys"]]
+    assert len(sizes) == 8 and sum(sizes) == len(keys)
+    assert max(sizes) < 1.2 * min(sizes)
