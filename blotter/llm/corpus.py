@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..workspace import output_path
 
@@ -18,6 +19,13 @@ def read_corpus(spark: SparkSession, tables_dir: str, table: str = "documents")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{table}.parquet")
 
 
+def long_id(docs: DataFrame) -> Column:
+    """`doc_id` as long. One that is long already stays a plain column: only then does Spark see that two
+    joins move the same texts, and move them once."""
+    own = F.col("doc_id")
+    return own if isinstance(docs.schema["doc_id"].dataType, T.LongType) else own.cast("long").alias("doc_id")
+
+
 def fresh_path(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A folder for one written result that no other run uses."""
     import uuid

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import spans
-from .corpus import read_corpus
+from .corpus import long_id, read_corpus
 from .repeats import covered, gathered, repeated_ranges, with_ranges
 
 LEAST_SENTENCES, LEAST_WORDS = 2, 25
@@ -153,7 +153,7 @@ def without_repeated_passages(docs: DataFrame, least_sentences: int = LEAST_SENT
     left. A null text counts as empty. Rows without `doc_id` are left as they are. `doc_id` is unique; rows that repeat one are
     treated as copies of one document and lose the same sentences. Other columns are dropped.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    own = docs.select(long_id(docs), F.coalesce("text", F.lit("")).alias("text"))
     find = partial(sentence_runs, least_sentences=least_sentences, least_words=least_words)
     known = own.where("doc_id is not null")
     around = gathered(repeated_ranges(known, anchors, all_of_them=True))

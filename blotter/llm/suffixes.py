@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import spans
-from .corpus import bucket_count, read_corpus
+from .corpus import bucket_count, long_id, read_corpus
 from .repeats import RANGES, TEXTS_AT_ONCE, covered, gathered, ranges_by_part, repeated_ranges, with_ranges
 
 LENGTH = 100
@@ -304,7 +304,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     left may therefore begin or end inside a character. Null texts count as empty. Rows without
     `doc_id` are left as they are; `doc_id` is unique otherwise. Other columns are dropped.
     """
-    own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    own = docs.select(long_id(docs), F.coalesce("text", F.lit("")).alias("text"))
     ranges = gathered(repeated_bytes(own.where("doc_id is not null")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
