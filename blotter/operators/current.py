@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from ..functions import clock_micros, hours_between
+from ..functions import clock_micros
 from ..schema import PORTAL_COLUMNS, RAW_COLUMNS
 from ..workspace import ensure_checkpoint_dir, remove_own_folder
 
@@ -214,16 +214,37 @@ def status_dwell_time(raw: DataFrame) -> DataFrame:
     :func:`status_transitions`; a status holds from the first landing that
     shows it until the landing that shows a different one. One row per status
     left at least once: changes (how often it was left), median_days and
-    p90_days (percentiles of the days it held, counted in whole hours, which
-    bounds the distinct values that a percentile keeps).
+    p90_days (the least duration that at least half, or nine tenths, of them
+    do not exceed).
+
+    Counts per whole hour show which hour holds each percentile; only the
+    durations within that hour are then put in order.
     """
     rows, order = _status_landings(raw)
     begins = rows.withColumn("before", F.lag("status").over(order)).where(
         F.col("before").isNull() | (F.col("before") != F.col("status")))
-    held = begins.select("status", hours_between(F.lead("fetched_at").over(order), F.col("fetched_at")).alias("hours"))
-    return held.where(F.col("hours").isNotNull()).select("status", (F.floor("hours") / 24).alias("days")).groupBy(
-        "status").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY days)").alias("median_days"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY days)").alias("p90_days"),
+    began = clock_micros(F.col("fetched_at"))
+    held = (
+        begins.select("status", (F.lead(began).over(order) - began).alias("micros"))
+        .where(F.col("micros").isNotNull())
+        .groupBy("status", "micros").agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("hour", F.expr("micros div 3600000000"))
+    )
+    of_status = Window.partitionBy("status")
+    targets = (
+        held.groupBy("status", "hour").agg(F.sum("n").alias("n"))
+        .withColumn("changes", F.sum("n").over(of_status))
+        .withColumn("before", F.sum("n").over(of_status.orderBy("hour")) - F.col("n"))
+        .withColumn("percent", F.explode(F.array(F.lit(50), F.lit(90))))
+        .withColumn("place", F.expr("(changes * percent + 99) div 100 - before"))
+        .where(F.col("place").between(1, F.col("n")))
+        .drop("n", "before")
     )
+    upto = F.sum("n").over(Window.partitionBy("status", "percent").orderBy("micros"))
+    reached = held.join(targets, ["status", "hour"]).withColumn("upto", upto).where(F.col("upto") >= F.col("place"))
+
+    def days(percent: int) -> Column:
+        return F.min(F.when(F.col("percent") == percent, F.col("micros"))) / F.lit(86_400_000_000.0)
+
+    return reached.groupBy("status").agg(
+        F.max("changes").alias("changes"), days(50).alias("median_days"), days(90).alias("p90_days"))

@@ -297,7 +297,7 @@ def test_status_dwell_time_matches_python(spark, sf001):
         prev = last.get(dr)
         if prev is None or prev[0] != st:
             if prev is not None:
-                held[prev[0]].append((t - prev[1]) // dt.timedelta(hours=1) / 24)
+                held[prev[0]].append((t - prev[1]) / dt.timedelta(days=1))
             last[dr] = (st, t)
     got = {r.status: r for r in analyses.status_dwell_time(spark, sf001).collect()}
     assert set(got) == set(held)

@@ -122,3 +122,14 @@ def test_hotspots_converge_and_are_paired_with_the_least_shift(spark, odd):
             assert abs(sum(p[1] for p in own) / len(own) - c.center_lon) < 1e-4
         before = (group[0], group[1] - 1)
         assert sorted(c.prev_cluster or 0 for c in centres) == ([1, 2, 3] if before in groups else [0, 0, 0])
+
+
+def test_status_durations_are_exact_within_an_hour(spark):
+    rows = []
+    for i, minutes in enumerate([50, 10, 30, 20, 40, 40, 125]):
+        rows += [{"dr_no": str(i), "status": "IC", "batch_id": 1},
+                 {"dr_no": str(i), "status": "AA", "batch_id": 2, "fetched_at": BASE_TIME + dt.timedelta(minutes=minutes)}]
+    (got,) = current.status_dwell_time(raw_frame(spark, rows)).collect()
+    assert (got.status, got.changes) == ("IC", 7)
+    assert round(got.median_days * 1440, 6) == 40 and round(got.p90_days * 1440, 6) == 125
+    assert current.status_dwell_time(raw_frame(spark, [])).isEmpty()
