@@ -1,7 +1,7 @@
 """Streaming jobs over the landed incident table.
 
-Each job streams ``incident_reports`` Parquet files from the landing folder
-``tables_dir`` until no file is left (an available-now trigger, in
+Each job streams ``incident_reports`` Parquet files, or folders of such files, from the
+landing folder ``tables_dir`` until no file is left (an available-now trigger, in
 micro-batches of ``blotter.stream.max_files_per_trigger`` files when set), keeps its
 checkpoint and sink below the session's work folder, and returns the sink
 read back. Running a job again resumes from its checkpoint: files already
@@ -30,7 +30,9 @@ def _paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str]:
 def _source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files as a stream; ``blotter.stream.max_files_per_trigger`` sizes micro-batches."""
     max_files = spark.conf.get("blotter.stream.max_files_per_trigger", None)
-    return streams.landed_stream(spark, tables_dir, LANDED_FILES, int(max_files) if max_files else None)
+    # A pattern in the path, unlike a filter on file names, also reaches the files of a table stored as a folder.
+    landed = f"{tables_dir.rstrip('/')}/{LANDED_FILES}"
+    return streams.landed_stream(spark, landed, int(max_files) if max_files else None)
 
 
 def stream_clean_append(spark: SparkSession, tables_dir: str) -> DataFrame:

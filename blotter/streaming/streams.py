@@ -25,16 +25,15 @@ from ..operators import cleaning, current
 from ..schema import RAW_COLUMNS, RAW_SCHEMA
 
 
-def landed_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming DataFrame of landed rows from the Parquet files in ``folder``."""
+def landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame of landed rows from the Parquet files at ``path``.
+
+    ``path`` may be a pattern. What it matches may be files or folders of files.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def event_time(ntz_col: str) -> F.Column:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 from rows import raw_frame
 
 from blotter.operators import cleaning, current
-from blotter.streaming import streams
+from blotter.streaming import jobs, streams
 
 T0 = dt.datetime(2023, 5, 1, 8, 0, 0)
 
@@ -99,3 +102,19 @@ def test_quarantine_split_and_hourly_counts(spark, scratch):
     assert cleaned.count() == cleaning.clean_incidents(raw).count()
     hourly = {r.window_start.hour: (r.rows, r.reports) for r in streams.read_arrival_hourly_counts(spark, f"{scratch}/hourly").collect()}
     assert hourly == {8: (3, 2), 10: (3, 2), 13: (1, 1)}
+
+
+@pytest.mark.parametrize("job", [
+    "stream_arrival_hourly_counts",
+    "stream_clean_append",
+    "stream_dedup_rows",
+])
+def test_table_stored_as_a_folder_streams_like_one_file(spark, scratch, job):
+    rows = landed_batches(spark)[0]
+    rows.coalesce(1).write.parquet(f"{scratch}/folder/incident_reports.parquet")
+    part, = Path(f"{scratch}/folder/incident_reports.parquet").glob("part-*.parquet")
+    Path(f"{scratch}/file").mkdir()
+    shutil.copy(part, f"{scratch}/file/incident_reports.parquet")
+    from_folder = rowset(getattr(jobs, job)(spark, f"{scratch}/folder"))
+    assert from_folder
+    assert from_folder == rowset(getattr(jobs, job)(spark, f"{scratch}/file"))
