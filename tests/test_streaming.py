@@ -108,6 +108,7 @@ def test_quarantine_split_and_hourly_counts(spark, scratch):
     "stream_arrival_hourly_counts",
     "stream_latest_state",
     "stream_monthly_counts",
+    "stream_quarantine_split",
     "stream_clean_append",
     "stream_dedup_rows",
 ])
