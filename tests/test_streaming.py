@@ -109,6 +109,7 @@ def test_quarantine_split_and_hourly_counts(spark, scratch):
     "stream_latest_state",
     "stream_monthly_counts",
     "stream_quarantine_split",
+    "stream_occurrence_day_counts_watermark",
     "stream_clean_append",
     "stream_dedup_rows",
 ])
