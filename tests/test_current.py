@@ -11,6 +11,7 @@ from rows import BASE_TIME, raw_frame
 from blotter.operators import current, incremental
 from blotter.plans import refresh
 from blotter.schema import PORTAL_COLUMNS, RAW_COLUMNS
+from blotter.sources import tables
 
 LATER = BASE_TIME + dt.timedelta(days=3)
 
@@ -140,3 +141,17 @@ def test_latest_version_ignores_session_time_zone(spark):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert got == {"Z": "AA", "Y": "IC"}
+
+
+def test_no_task_sorts_whole_rows_of_its_part_of_the_input(spark, sf001):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        latest = current.latest_versions(tables.incident_reports(spark, sf001))
+        plan = latest._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    last_exchange = max(i for i, line in enumerate(plan) if "Exchange" in line)
+    before_exchange = [line for line in plan[last_exchange:] if "Aggregate" in line]
+    assert before_exchange
+    assert not any("date_rptd" in line for line in before_exchange)
