@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import digits_as_int, is_arrest, report_day
-from .current import version_key
+from .current import current_of
 from .dashboard import with_entry
 
 
@@ -17,8 +17,9 @@ def time_to_arrest_curve(raw: DataFrame, offenses: DataFrame) -> DataFrame:
     then, so recent cases don't lower the share (a product-limit estimate). One row per category and number
     of days after which an arrest was made: category, days, at_risk, arrests and open_share.
     """
-    cases = raw.where(F.col("dr_no").isNotNull()).groupBy("dr_no").agg(
-        F.min(version_key()).alias("v"), F.min(F.when(is_arrest(F.col("status")), F.col("fetched_at"))).alias("arrested"))
+    cases = current_of(
+        raw.where(F.col("dr_no").isNotNull()), ["dr_no"],
+        arrested=F.min(F.when(is_arrest(F.col("status")), F.col("fetched_at"))))
     cases = cases.select("v.crm_cd", "v.crm_cd_desc", report_day(F.col("v.date_rptd")).alias("reported"), "arrested").where(
         F.col("reported").isNotNull())
     named = with_entry(cases, digits_as_int(F.col("crm_cd")), F.col("crm_cd_desc"),
