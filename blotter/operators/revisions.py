@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..schema import PORTAL_COLUMNS
 from . import cleaning
-from .current import version_key
+from .current import current_of
 from .reports import COUNT
 
 
@@ -28,9 +28,9 @@ def monthly_trend_as_of(raw: DataFrame) -> DataFrame:
     """
     # A NULL counts as a value of its own, as the hash would pass over it.
     values = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\0")) for c in PORTAL_COLUMNS])
-    landed = raw.where(F.col("dr_no").isNotNull()).withColumn("hash", values).groupBy(
-        "dr_no", month_number(F.col("fetched_at")).alias("landed")).agg(
-        F.min(version_key()).alias("v"), F.min("hash").alias("low"), F.max("hash").alias("high"))
+    landed = raw.where(F.col("dr_no").isNotNull()).withColumns(
+        {"hash": values, "landed": month_number(F.col("fetched_at"))})
+    landed = current_of(landed, ["dr_no", "landed"], low=F.min("hash"), high=F.max("hash"))
     order = Window.partitionBy("dr_no").orderBy("landed")
     states = landed.select("v.*", "landed", "low", "high").withColumn("hash", values)
     repeated = (F.col("low") == F.col("high")) & F.lag("hash").over(order).eqNullSafe(F.col("low"))
