@@ -307,3 +307,17 @@ def test_status_dwell_time_matches_python(spark, sf001):
             return next(v for i, v in enumerate(d) if (i + 1) >= p * len(d) - 1e-9)
         assert got[st].changes == len(d)
         assert abs(got[st].median_days - q(0.5)) < 1e-6 and abs(got[st].p90_days - q(0.9)) < 1e-6
+
+
+def test_hotspot_rounds_leave_the_points_where_they_are(spark):
+    points = spark.range(4).selectExpr("struct('A' AS area_name) AS g", "double(id) AS x", "double(0) AS y", "1L AS n")
+    centres = spark.sql(
+        "SELECT struct('A' AS area_name) AS g, array(struct(1 AS cluster, 0D AS cx, 0D AS cy), struct(2 AS cluster, 3D AS cx, 0D AS cy)) AS centres")
+    near = spatial._nearest(points, centres.repartition(2), 3)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with centres of unknown size
+    try:
+        assert "SortMergeJoin" not in near._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {(r.x, r.cluster, r.d2) for r in near.collect()} == {(0, 1, 0), (1, 1, 1), (2, 2, 1), (3, 2, 0)}
