@@ -155,3 +155,12 @@ def test_no_task_sorts_whole_rows_of_its_part_of_the_input(spark, sf001):
     before_exchange = [line for line in plan[last_exchange:] if "Aggregate" in line]
     assert before_exchange
     assert not any("date_rptd" in line for line in before_exchange)
+
+
+def test_merging_moves_whole_rows_once(spark, scratch):
+    rows = raw_frame(spark, [{"dr_no": str(k % 5), "status": str(k), "batch_id": 1} for k in range(9)])
+    tables = rows.withColumn("versions", F.lit(1).cast("long"))
+    folded = current.fold_versions(tables)
+    assert folded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.dr_no, r.status, r.versions) for r in folded.collect()) == sorted(
+        (r.dr_no, r.status, r.versions) for r in current.latest_versions(rows).collect())
