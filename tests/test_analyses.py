@@ -321,3 +321,24 @@ def test_hotspot_rounds_leave_the_points_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert {(r.x, r.cluster, r.d2) for r in near.collect()} == {(0, 1, 0), (1, 1, 1), (2, 2, 1), (3, 2, 0)}
+
+
+def test_hotspots_settle_before_the_points_are_read_again_and_again(spark, monkeypatch):
+    # Made-up incidents, spread evenly, so that centres drift for many rounds.
+    n = 4000
+    rows = spark.range(n).selectExpr(
+        "'A' AS area_name", "2020 AS year", "format_number(37 + (id * 7919 % 1000) / 10000, '0.0000') AS lat",
+        "format_number(-121 - (id * id * 31 % 997) / 10000, '0.0000') AS lon")
+    rounds, nearest = [], spatial._nearest
+    monkeypatch.setattr(spatial, "_nearest", lambda *a: rounds.append(1) or nearest(*a))
+    found = spatial.hotspot_clusters(rows).collect()
+    assert len(rounds) <= 5
+    assert len(found) == 5 and sum(r.incidents for r in found) == n
+    sums = {r.cluster: [0, 0.0, 0.0] for r in found}
+    for p in rows.collect():
+        x, y = float(p.lat), float(p.lon)
+        own = sums[min(found, key=lambda r: (r.center_lat - x) ** 2 + (r.center_lon - y) ** 2).cluster]
+        own[0], own[1], own[2] = own[0] + 1, own[1] + x, own[2] + y
+    for r in found:
+        count, x, y = sums[r.cluster]
+        assert abs(x / count - r.center_lat) < 1e-4 and abs(y / count - r.center_lon) < 1e-4
