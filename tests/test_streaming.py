@@ -122,3 +122,11 @@ def test_table_stored_as_a_folder_streams_like_one_file(spark, scratch, job):
     from_folder = rowset(getattr(jobs, job)(spark, f"{scratch}/folder"))
     assert from_folder
     assert from_folder == rowset(getattr(jobs, job)(spark, f"{scratch}/file"))
+
+
+def test_landed_rows_without_report_numbers_give_an_empty_table_of_current_records(spark, scratch):
+    rows = landed_batches(spark)[0].where(F.col("dr_no").isNull())
+    rows.write.parquet(f"{scratch}/incident_reports.parquet")
+    got = jobs.stream_latest_state(spark, scratch)
+    assert got.columns == current.latest_versions(rows).columns
+    assert got.collect() == []
