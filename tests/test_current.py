@@ -157,6 +157,13 @@ def test_no_task_sorts_whole_rows_of_its_part_of_the_input(spark, sf001):
     assert not any("date_rptd" in line for line in before_exchange)
 
 
+def test_last_landings_are_not_broadcast_to_the_readers_of_whole_rows(spark, sf001):
+    latest = current.latest_versions(tables.incident_reports(spark, sf001))
+    latest.collect()  # the plan may change while it runs
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_merging_moves_whole_rows_once(spark, scratch):
     rows = raw_frame(spark, [{"dr_no": str(k % 5), "status": str(k), "batch_id": 1} for k in range(9)])
     tables = rows.withColumn("versions", F.lit(1).cast("long"))
