location_gap_sequence: choose the current records once

Symptom: location_gap_sequence shuffled every landed row twice, 1,082 MB written and read for 0.08 GB of input.
Evidence: The search for very busy addresses ran first and computed the current records for its count; the result then computed them again. Each run moved 433 MB of whole rows.
Fix: Busy addresses are counted in the landed rows, from the address column alone. A landed count is never below the current one, and splitting more addresses by day does not change the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1697 -> 1053 s, shuffle 11.04 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 1.14 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7492 -> 4713 s, shuffle 66.05 -> 35.35 GB, spill 0.00 -> 0.00 GB, read 12.47 -> 6.86 GB, longest task 43 -> 35 s, peak JVM execution memory of a task 471 -> 436 MB; with hot keys, at 1 GB of input CPU 1559 -> 999 s, shuffle 11.10 -> 5.91 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.15 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -55,12 +55,20 @@ def repeat_locations(current: DataFrame, min_incidents: int = 10) -> DataFrame:
     )
 
 
-def location_gap_sequence(current: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
-    """For each record at a location, the hours since the previous record there."""
+def location_gap_sequence(
+    current: DataFrame, most_rows: int = MOST_ROWS, landed: DataFrame | None = None
+) -> DataFrame:
+    """For each record at a location, the hours since the previous record there.
+
+    ``landed`` are the rows that the current records were chosen from. Very busy locations are
+    then found from their addresses alone, and the current records are computed only once.
+    """
     rows = located(current).where(
         F.col("location").isNotNull() & F.col("datetime_occurrence").isNotNull()
     ).select("location", "dr_no", "datetime_occurrence")
-    dealt = dealt_by_day(rows, "location", "datetime_occurrence", most_rows)
+    addresses = None if landed is None else landed.select(
+        normalize_location(F.col("location")).alias("location")).where(F.col("location").isNotNull())
+    dealt = dealt_by_day(rows, "location", "datetime_occurrence", most_rows, counted=addresses)
     seq = with_previous(dealt, "location", ["datetime_occurrence", "dr_no"], ["dr_no", "datetime_occurrence"])
     return seq.where(F.col("prev_dr_no").isNotNull()).select(
         "location", "dr_no", "datetime_occurrence", "prev_dr_no",

@@ -23,13 +23,18 @@ PART = "_part_of_key"
 MOST_ROWS = 1_000_000
 
 
-def dealt_by_day(df: DataFrame, key: str, at: str, most: int = MOST_ROWS) -> DataFrame:
+def dealt_by_day(
+    df: DataFrame, key: str, at: str, most: int = MOST_ROWS, counted: DataFrame | None = None
+) -> DataFrame:
     """Add the day of ``at`` to the rows of keys with more than ``most`` rows, NULL to others.
 
     There are at most (all rows / ``most``) such keys, which bounds the table broadcast here.
+    The count runs at once. Where ``df`` is costly to compute, ``counted`` is a cheaper table to
+    count instead, with each ``key`` at least as often as in ``df``.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    busy = df.groupBy(key).count().where(F.col("count") > most).select(key, F.lit(True).alias("_busy")).checkpoint()
+    keys = df if counted is None else counted
+    busy = keys.groupBy(key).count().where(F.col("count") > most).select(key, F.lit(True).alias("_busy")).checkpoint()
     if busy.isEmpty():
         return df.withColumn(PART, F.lit(None).cast("date"))
     marked = df.join(F.broadcast(busy), key, "left")

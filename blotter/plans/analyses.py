@@ -320,7 +320,8 @@ def repeat_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_gap_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each record at a location, the hours since the previous record there."""
-    return locations.location_gap_sequence(current_records(spark, tables_dir))
+    landed = tables.incident_reports(spark, tables_dir)
+    return locations.location_gap_sequence(current_records(spark, tables_dir), landed=landed)
 
 
 def near_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

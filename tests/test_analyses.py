@@ -10,9 +10,11 @@ from itertools import combinations
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from rows import raw_frame
 
 from blotter.functions import mo_code_set, normalize_label, normalize_location, occurrence_timestamp
-from blotter.operators import spatial
+from blotter.operators import locations, spatial
+from blotter.operators.current import latest_versions
 from blotter.plans import analyses, refresh
 
 
@@ -190,6 +192,26 @@ def test_location_groupings(spark, sf001, current_pd):
     assert linked == want_linked
 
 
+def test_busy_locations_are_found_without_computing_current_records(spark, sf001, monkeypatch):
+    fails = F.raise_error(F.lit("computed too early")).cast("string")
+    current = refresh.current_records(spark, sf001).withColumn("location", fails)
+    monkeypatch.setattr(analyses, "current_records", lambda *_: current)
+    assert "gap_hours" in analyses.location_gap_sequence(spark, sf001).columns
+
+
+def test_gap_sequence_with_busy_locations_counted_from_landed_rows(spark):
+    # Made-up reports: one busy address in two spellings, one that is busy only among older versions, and none.
+    places = ["1 Main  St", " 1 main st", "2 OAK AV", None, ""]
+    rows = [dict(dr_no=str(n), location=places[n % 5], date_occ=f"2021-01-{n % 9 + 1:02d}", time_occ=str(n % 4),
+                 batch_id=batch) for n in range(60) for batch in ((1, 2, 2) if n % 5 == 2 else (1,))]
+    landed = raw_frame(spark, [*rows, dict(rows[0], dr_no=None), dict(rows[1], dr_no="x", date_occ=None)])
+    current = latest_versions(landed)
+    whole = {tuple(r) for r in locations.location_gap_sequence(current).collect()}
+    assert len(whole) == 34
+    for most in (20, 30):
+        assert {tuple(r) for r in locations.location_gap_sequence(current, most, landed).collect()} == whole
+
+
 def test_near_repeat_pairs_match_all_pairs(spark, sf001, current_pd):
     got = {(r.dr_no_a, r.dr_no_b): r.distance_m for r in analyses.near_repeat_pairs(spark, sf001).collect()}
     cand = current_pd[(current_pd.desc == "RESIDENTIAL BURGLARY")].dropna(subset=["ts", "lat", "lon"])
