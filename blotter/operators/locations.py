near_duplicate_reports: describe each group where its rows meet

Symptom: near_duplicate_reports wrote 723 MB and read 1,189 MB of shuffle for 0.08 GB of input.
Evidence: The current records were computed twice, once to count the groups and once to join the counts back, and the distinct count of report numbers moved the groups a second time.
Fix: A window over location, time and offence gives the group's least and greatest report number and its size in one pass. If a location has more than a million landed rows, counted from the addresses alone, groups are still counted with partial results and joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1264 -> 940 s, shuffle 7.45 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.14 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 6474 -> 4091 s, shuffle 44.82 -> 35.03 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.86 GB, longest task 82 -> 28 s, peak JVM execution memory of a task 520 -> 436 MB; with hot keys, at 1 GB of input CPU 1288 -> 872 s, shuffle 7.49 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.15 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -24,7 +24,7 @@ from ..functions import (
     occurrence_timestamp,
 )
 from ..functions.geo import EARTH_RADIUS_M
-from .sequences import MOST_ROWS, dealt_by_day, fill_forward, with_previous
+from .sequences import MOST_ROWS, busy_keys, dealt_by_day, fill_forward, with_previous
 
 
 def located(current: DataFrame) -> DataFrame:
@@ -40,6 +40,11 @@ def located(current: DataFrame) -> DataFrame:
     )
 
 
+def addresses(landed: DataFrame) -> DataFrame:
+    """The normalised location of every landed row that has one, from that column alone."""
+    return landed.select(normalize_location(F.col("location")).alias("location")).where(F.col("location").isNotNull())
+
+
 def repeat_locations(current: DataFrame, min_incidents: int = 10) -> DataFrame:
     """Locations with at least ``min_incidents`` current records, their span and offences."""
     rows = located(current).where(F.col("location").isNotNull())
@@ -66,9 +71,8 @@ def location_gap_sequence(
     rows = located(current).where(
         F.col("location").isNotNull() & F.col("datetime_occurrence").isNotNull()
     ).select("location", "dr_no", "datetime_occurrence")
-    addresses = None if landed is None else landed.select(
-        normalize_location(F.col("location")).alias("location")).where(F.col("location").isNotNull())
-    dealt = dealt_by_day(rows, "location", "datetime_occurrence", most_rows, counted=addresses)
+    counted = None if landed is None else addresses(landed)
+    dealt = dealt_by_day(rows, "location", "datetime_occurrence", most_rows, counted=counted)
     seq = with_previous(dealt, "location", ["datetime_occurrence", "dr_no"], ["dr_no", "datetime_occurrence"])
     return seq.where(F.col("prev_dr_no").isNotNull()).select(
         "location", "dr_no", "datetime_occurrence", "prev_dr_no",
@@ -76,20 +80,29 @@ def location_gap_sequence(
     )
 
 
-def near_duplicate_reports(current: DataFrame) -> DataFrame:
-    """Different report numbers with the same location, occurrence time and offence."""
+def near_duplicate_reports(
+    current: DataFrame, most_rows: int = MOST_ROWS, landed: DataFrame | None = None
+) -> DataFrame:
+    """Different report numbers with the same location, occurrence time and offence.
+
+    ``landed`` are the rows that the current records were chosen from. If no location has more than
+    ``most_rows`` of them, no group has either, and each group is described by the task that holds its
+    rows: the current records are computed and moved once. Otherwise groups are counted with partial
+    results and joined back, so that a huge group does not have to fit one task.
+    """
     keys = ["location", "datetime_occurrence", "crm_cd_desc"]
     rows = located(current).where(
         F.col("location").isNotNull() & F.col("datetime_occurrence").isNotNull() & F.col("crm_cd_desc").isNotNull()
     ).select("dr_no", *keys)
-    groups = (
-        rows.groupBy(*keys)
-        .agg(F.min("dr_no").alias("group_id"), F.count(F.lit(1)).alias("group_size"),
-             F.count_distinct("dr_no").alias("reports"))
-        .where(F.col("reports") >= 2)
-        .drop("reports")
-    )
-    return rows.join(groups, keys).select("dr_no", "group_id", "group_size")
+    of_group = {"group_id": F.min("dr_no"), "last_id": F.max("dr_no"), "group_size": F.count(F.lit(1))}
+    several = F.col("group_id") != F.col("last_id")
+    if landed is not None and busy_keys(addresses(landed), "location", most_rows).isEmpty():
+        group = Window.partitionBy(*keys)
+        found = rows.withColumns({name: value.over(group) for name, value in of_group.items()}).where(several)
+    else:
+        groups = rows.groupBy(*keys).agg(*[value.alias(name) for name, value in of_group.items()]).where(several)
+        found = rows.join(groups, keys)
+    return found.select("dr_no", "group_id", "group_size")
 
 
 def linked_incident_groups(current: DataFrame, max_hours: float = 24.0, most_rows: int = MOST_ROWS) -> DataFrame:

@@ -23,6 +23,11 @@ PART = "_part_of_key"
 MOST_ROWS = 1_000_000
 
 
+def busy_keys(df: DataFrame, key: str, most: int = MOST_ROWS) -> DataFrame:
+    """The values of ``key`` with more than ``most`` rows; there are at most (all rows / ``most``)."""
+    return df.groupBy(key).count().where(F.col("count") > most).select(key)
+
+
 def dealt_by_day(
     df: DataFrame, key: str, at: str, most: int = MOST_ROWS, counted: DataFrame | None = None
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def dealt_by_day(
     """
     ensure_checkpoint_dir(df.sparkSession)
     keys = df if counted is None else counted
-    busy = keys.groupBy(key).count().where(F.col("count") > most).select(key, F.lit(True).alias("_busy")).checkpoint()
+    busy = busy_keys(keys, key, most).withColumn("_busy", F.lit(True)).checkpoint()
     if busy.isEmpty():
         return df.withColumn(PART, F.lit(None).cast("date"))
     marked = df.join(F.broadcast(busy), key, "left")

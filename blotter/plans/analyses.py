@@ -326,7 +326,8 @@ def location_gap_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Different report numbers with the same location, occurrence time and offence."""
-    return locations.near_duplicate_reports(current_records(spark, tables_dir))
+    landed = tables.incident_reports(spark, tables_dir)
+    return locations.near_duplicate_reports(current_records(spark, tables_dir), landed=landed)
 
 
 def linked_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

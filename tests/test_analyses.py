@@ -212,6 +212,32 @@ def test_gap_sequence_with_busy_locations_counted_from_landed_rows(spark):
         assert {tuple(r) for r in locations.location_gap_sequence(current, most, landed).collect()} == whole
 
 
+def test_near_duplicates_compute_current_records_once(spark, sf001):
+    plan = analyses.near_duplicate_reports(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan parquet") == 2  # the last landings and the whole rows
+
+
+def test_near_duplicates_match_brute_force_with_and_without_a_busy_location(spark):
+    # Made-up current records: repeated and missing report numbers, blank offences, groups of one and of many.
+    rows = [dict(dr_no=[None, "7", str(n)][min(n % 7, 2)], location=["1 MAIN ST", " 1  main st ", "2 OAK AV", "3 ELM", None, ""][n % 6],
+                 date_occ=["2021-01-01", "2021-02-30", None][n % 11 // 5], time_occ=str(n % 3), crm_cd_desc=["THEFT", "", " theft", None][n % 4])
+            for n in range(120)] + [dict(dr_no=d, location="4 FIR", date_occ="2021-01-01", time_occ="1", crm_cd_desc="ARSON") for d in ("b", "b", None)]
+    groups = defaultdict(list)
+    for r in rows:
+        if r["location"] and r["date_occ"] == "2021-01-01" and r["crm_cd_desc"] is not None:
+            place, offence = " ".join(r["location"].upper().split()), r["crm_cd_desc"].upper().strip()
+            groups[place, r["time_occ"], offence].append(r["dr_no"])
+    want = Counter()
+    for found in groups.values():
+        known = {d for d in found if d}
+        if len(known) > 1:
+            want.update((d, min(known), len(found)) for d in found)
+    assert want and len(want) < len(rows)
+    current = raw_frame(spark, rows)
+    for options in ({}, {"landed": current}, {"landed": current, "most_rows": 5}):
+        assert Counter(map(tuple, locations.near_duplicate_reports(current, **options).collect())) == want
+
+
 def test_near_repeat_pairs_match_all_pairs(spark, sf001, current_pd):
     got = {(r.dr_no_a, r.dr_no_b): r.distance_m for r in analyses.near_repeat_pairs(spark, sf001).collect()}
     cand = current_pd[(current_pd.desc == "RESIDENTIAL BURGLARY")].dropna(subset=["ts", "lat", "lon"])
