monthly_trend_as_of: choose the versions of each month once

Symptom: monthly_trend_as_of wrote 730 MB and read 1,210 MB of shuffle for 0.08 GB of input.
Evidence: The version of each report and month was chosen again for every table built on it: the changes of the counts, the months they cover and the last month with news.
Fix: The last month with news is now summed up together with the changes, and each count is carried to the next change instead of being joined to a list of months. Records are cleaned before they are ordered by report, so years and months move instead of texts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1326 -> 1005 s, shuffle 7.66 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.56 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 7536 -> 4246 s, shuffle 46.34 -> 37.68 GB, spill 0.00 -> 0.00 GB, read 10.93 -> 9.39 GB, longest task 49 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1586 -> 976 s, shuffle 7.67 -> 6.28 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.57 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 269 -> 235 MB.

@@ -30,22 +30,30 @@ def monthly_trend_as_of(raw: DataFrame) -> DataFrame:
     values = F.xxhash64(*[F.coalesce(F.col(c), F.lit("\0")) for c in PORTAL_COLUMNS])
     landed = raw.where(F.col("dr_no").isNotNull()).withColumns(
         {"hash": values, "landed": month_number(F.col("fetched_at"))})
-    landed = current_of(landed, ["dr_no", "landed"], low=F.min("hash"), high=F.max("hash"))
+    # "only" is the one value that landed in the month, NULL if there were several.
+    low, high = F.min("hash"), F.max("hash")
+    landed = current_of(landed, ["dr_no", "landed"], only=F.when(low == high, low))
+    states = landed.select("v.*", "landed", "only").withColumn("hash", values)
+    # Cleaning drops records without a day or time. With an empty day they stay, without a year, as they may be news too.
+    day = F.when(F.col("time_occ").isNotNull(), F.col("date_occ"))
+    filled = states.withColumns({"date_occ": F.coalesce(day, F.lit("")), "time_occ": F.coalesce("time_occ", F.lit(""))})
+    dated = cleaning.clean_incidents(filled, keep=["landed", "only", "hash"])
     order = Window.partitionBy("dr_no").orderBy("landed")
-    states = landed.select("v.*", "landed", "low", "high").withColumn("hash", values)
-    repeated = (F.col("low") == F.col("high")) & F.lag("hash").over(order).eqNullSafe(F.col("low"))
-    held = states.withColumns({"until": F.lead("landed").over(order), "repeated": repeated})
-    dated = cleaning.clean_incidents(held, keep=["landed", "until"]).where(F.col("year").isNotNull())
-    changes = dated.select("year", "month", F.explode(F.array(
+    # Months that only repeat what had landed before bring no new state at the end.
+    repeated = F.coalesce(F.lag("hash").over(order) == F.col("only"), F.lit(False))
+    held = dated.withColumns({"until": F.lead("landed").over(order), "news": F.when(~repeated, F.col("landed") + 1)})
+    changes = held.select("year", "month", "news", F.explode(F.array(
         F.struct((F.col("landed") + 1).alias("at"), F.lit(1).alias("n")),
         F.struct((F.col("until") + 1).alias("at"), F.lit(-1).alias("n")))).alias("c")).where(F.col("c.at").isNotNull())
-    steps = changes.groupBy("year", "month", "c.at").agg(F.sum("c.n").alias("change"))
-    # Months that only repeat what had landed before bring no new state at the end.
-    last = held.where(~F.col("repeated")).agg((F.max("landed") + 1).alias("last"))
-    # Every month from the first change on, with those in which nothing changed.
-    months = steps.groupBy("year", "month").agg(F.min("at").alias("first")).join(F.broadcast(last)).select(
-        "year", "month", F.explode(F.sequence("first", "last")).alias("at"))
+    steps = changes.groupBy("year", "month", "c.at").agg(F.sum("c.n").alias("change"), F.max("news").alias("news"))
+    # One task sees all steps here: at most one for each month of occurrence and month of landing.
+    steps = steps.withColumn("last", F.max("news").over(Window.partitionBy())).where(
+        F.col("year").isNotNull() & (F.col("at") <= F.col("last")))
     so_far = Window.partitionBy("year", "month").orderBy("at")
-    totals = months.join(steps, ["year", "month", "at"], "left").withColumn("change", F.coalesce("change", F.lit(0)))
-    return totals.withColumn(COUNT, F.sum("change").over(so_far)).where(F.col(COUNT) > 0).select(
-        first_of_month(F.col("at")).alias("as_of"), "year", "month", COUNT, "change")
+    totals = steps.withColumns({
+        COUNT: F.sum("change").over(so_far), "end": F.coalesce(F.lead("at").over(so_far) - 1, F.col("last"))})
+    # A count holds until the next step, with no change in the months between.
+    monthly = totals.where(F.col(COUNT) > 0).withColumn("as_of", F.explode(F.sequence("at", "end")))
+    return monthly.select(
+        first_of_month(F.col("as_of")).alias("as_of"), "year", "month", COUNT,
+        F.when(F.col("as_of") == F.col("at"), F.col("change")).otherwise(0).alias("change"))

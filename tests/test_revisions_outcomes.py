@@ -56,6 +56,23 @@ def test_monthly_trend_as_of(spark):
     assert got == want and len({d for d, _, _ in got}) > 12
 
 
+def test_as_of_chooses_the_versions_once(spark):
+    plan = revisions.monthly_trend_as_of(raw_frame(spark, made_up_landings(20, 2)))._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("SortMergeJoin") == 1
+
+
+def test_as_of_reaches_the_last_news_even_if_it_has_no_day(spark):
+    # Made-up landings: the last new version has no day or no time, and a later month only repeats it.
+    def landing(dr_no, month, **fields):
+        return dict(dr_no=dr_no, batch_id=month, fetched_at=dt.datetime(2021, month, 5), **fields)
+
+    dated = dict(date_occ="2021-01-02", time_occ="900")
+    for undated in (dict(time_occ="900"), dict(date_occ="2021-01-02"), dict(date_occ="2021-02-30", time_occ="900")):
+        rows = [landing("a", 1, **dated), landing("b", 4, **undated), landing("b", 6, **undated), landing("a", 7, **dated)]
+        got = sorted(tuple(r) for r in revisions.monthly_trend_as_of(raw_frame(spark, rows)).collect())
+        assert got == [(dt.date(2021, m, 1), 2021, 1, 1, int(m == 2)) for m in (2, 3, 4, 5)]
+
+
 def test_as_of_ends_with_the_current_records(spark, sf001):
     got = analyses.monthly_trend_as_of(spark, sf001).toPandas()
     last = got[got.as_of == got.as_of.max()]
