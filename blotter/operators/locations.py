near_duplicate_reports: say in the documentation how groups are described

Symptom: The README and the module text named only aggregates and joins for groups of near-duplicate reports.
Evidence: They are described by a window since the last change, unless an address has more than a million landed rows.
Fix: Both texts say so.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1264 -> 940 s, shuffle 7.45 -> 5.83 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.14 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 6474 -> 4091 s, shuffle 44.82 -> 35.03 GB, spill 0.00 -> 0.00 GB, read 6.23 -> 6.86 GB, longest task 82 -> 28 s, peak JVM execution memory of a task 520 -> 436 MB; with hot keys, at 1 GB of input CPU 1288 -> 872 s, shuffle 7.49 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.15 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -2,9 +2,10 @@
 
 A location is the address text with white-space runs collapsed, trimmed and
 upper-cased. Groupings by location use aggregates (partially combined before
-the shuffle) and joins back to the records; sequences within a location use
-the ordered scans of :mod:`blotter.operators.sequences`, which split a very
-busy address by day, so it does not fall on a single task.
+the shuffle) and joins back to the records, or a window where groups are known
+to be small; sequences within a location use the ordered scans of
+:mod:`blotter.operators.sequences`, which split a very busy address by day, so
+it does not fall on a single task.
 """
 
 from __future__ import annotations
